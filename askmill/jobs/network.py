@@ -1,5 +1,7 @@
 """The network of askers and answerers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.plans import network
@@ -26,7 +28,7 @@ def user_core_members(spark: SparkSession, source: str | Source, *, min_neighbou
     return network.core_members(forum.questions(), forum.answers(), min_neighbours)
 
 
-def user_communities(spark: SparkSession, source: str | Source, *, levels: int = 2, sweeps: int = 6) -> DataFrame:
+def user_communities(spark: SparkSession, source: str | Source, *, sweeps: Sequence[int] = (6, 4)) -> DataFrame:
     """Discover communities of users who mostly ask and answer among themselves."""
     forum = Forum(spark, source)
-    return network.communities(forum.questions(), forum.answers(), levels, sweeps)
+    return network.communities(forum.questions(), forum.answers(), sweeps)

@@ -11,7 +11,7 @@ from askmill.sources.delimited import accepted, records_of_deliveries
 from askmill.sources.schemas import POST_COLUMNS
 from askmill.sources.scratch import Checkpoint
 from askmill.sources.store import Store, present
-from askmill.sources.table import Table, month_section
+from askmill.sources.table import Table
 
 
 def merge_dump(store: Store, collection: str, dump_files: DataFrame) -> None:
@@ -37,7 +37,7 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
 def daily_score_table(spark: SparkSession, folder: str) -> Table:
     """The stored totals by user and day."""
     schema = "user_id int, day date, posts bigint, total_score bigint"
-    return Table(spark, folder, schema, ["user_id", "day"], month_section("day"))
+    return Table(spark, folder, schema, ["user_id", "day"])
 
 
 def refresh_daily_scores(totals: Table, questions: DataFrame, raw_answers: DataFrame, changes: DataFrame) -> None:

@@ -5,10 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.sources.scratch import Checkpoint, cached
-
-# K-means can settle on a poor solution, so the best of a few starts is kept.
-_STARTS = 3
+from askmill.sources.scratch import Checkpoint
 
 
 def segment_users(profiles: DataFrame, segments: int) -> DataFrame:
@@ -24,10 +21,8 @@ def segment_users(profiles: DataFrame, segments: int) -> DataFrame:
         return users.withColumn("segment", F.lit(0))
 
     point = array_to_vector(F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in measures)))
-    with cached(users.groupBy(measures).count().withColumn("features", point)) as points:
-        k_means = KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01)
-        fits = (k_means.setSeed(seed).fit(points) for seed in range(_STARTS))
-        model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    points = users.groupBy(measures).count().withColumn("features", point)
+    model = KMeans(k=segments, weightCol="count", maxIter=60, tol=0.01, seed=0).fit(points)
 
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)

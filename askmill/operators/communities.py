@@ -4,6 +4,8 @@ Plain label propagation lets a hub's label flood the graph. Modularity charges a
 vertex only joins one to which it has more edges than chance would give.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,57 +13,65 @@ from askmill.operators.graph import Adjacency, flatten_levels, merge_vertices
 from askmill.operators.skew import find_hot_keys, salted_join
 from askmill.sources.scratch import Checkpoint
 
+_ONE_RESTS_IN = 5
+_REFINING_SWEEPS = 3
+
 
-def find_communities(edges: DataFrame, levels: int, sweeps: int) -> DataFrame:
-    """``vertex, group`` for a graph with one ``source, target, weight`` row per edge and direction.
+def find_communities(edges: DataFrame, sweeps: Sequence[int]) -> DataFrame:
+    """``vertex, group`` for a stored graph with one ``source, target, weight`` row per edge and direction.
 
-    On each level vertices move between communities for a number of sweeps. The communities then become the
-    vertices of the next level, where they can merge.
+    There is one level for each entry of ``sweeps``. Vertices move between communities that many times, and
+    the communities then become the vertices of the next level, where they can merge. In the end single
+    vertices may move again, which repairs choices made while the communities were still small.
     """
-    if levels < 1:
-        raise ValueError("at least one level is needed")
-    graph = Checkpoint(edges)
-    total_weight = graph.frame.agg(F.sum("weight")).first()[0] or 1
-    found: list[Checkpoint] = []
-    for _ in range(levels):
-        if found:
-            merged = merge_vertices(graph.frame, found[-1].frame)
-            graph.advance(merged.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-        strengths = graph.frame.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("strength"))
-        state = Checkpoint(strengths.withColumn("group", F.col("vertex")))
-        with Adjacency(graph.frame.where("source != target")) as adjacency:
-            for sweep in range(sweeps):
+    total_weight = edges.agg(F.sum("weight")).first()[0] or 1
+
+    def strengths(graph: DataFrame) -> DataFrame:
+        return graph.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("strength"))
+
+    def settle(graph: DataFrame, start: DataFrame, sweep_numbers: range) -> Checkpoint:
+        state = Checkpoint(start)
+        with Adjacency(graph.where("source != target")) as adjacency:
+            for sweep in sweep_numbers:
                 state.advance(_move_vertices(adjacency, state.frame, total_weight, sweep))
-        found.append(state)
-    graph.discard()
-    return flatten_levels(found)
+        return state
+
+    graph, levels = edges, []
+    for count in sweeps:
+        if levels:
+            merged = merge_vertices(graph, levels[-1].frame, find_hot_keys(graph, "source"))
+            graph = Checkpoint(merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))).frame
+        levels.append(settle(graph, strengths(graph).withColumn("group", F.col("vertex")), range(count)))
+    coarse = strengths(edges).join(flatten_levels(levels), "vertex")
+    return settle(edges, coarse, range(1, 1 + _REFINING_SWEEPS)).frame.select("vertex", "group")
 
 
 def _move_vertices(adjacency: Adjacency, state: DataFrame, total_weight: float, sweep: int) -> DataFrame:
-    """Move half of the vertices to the neighbouring community that gains most, and leave the rest.
+    """Move vertices to the neighbouring community that gains most.
 
-    If all moved at once, neighbours would keep trading places. Two sweeps in a row give every vertex a turn.
+    If all moved at once, neighbours would keep trading places. So a different part of them rests in each
+    sweep, and in sweep 0, when all are still alone, a vertex only joins a stronger one.
     """
-
-    def has_turn(vertex: str):
-        return F.pmod(F.xxhash64(vertex, F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-
     volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
-    members = salted_join(state, volumes, find_hot_keys(state, "group"))
-    offers = (
-        adjacency.send(members.select("vertex", "group", "volume"))
-        .where(has_turn("target"))
-        .select(F.col("target").alias("source"), "group", "volume", "weight")
+    members = salted_join(state, volumes, find_hot_keys(state, "group")).drop("strength")
+    offers = adjacency.send(members).select(F.col("target").alias("vertex"), "group", "volume", "weight")
+    options = (
+        offers.unionByName(members.withColumn("weight", F.lit(0)))
+        .groupBy(F.col("vertex").alias("source"), "group", "volume")
+        .agg(F.sum("weight").alias("weight"))
     )
-    staying = members.select(F.col("vertex").alias("source"), "group", "volume", F.lit(0).alias("weight"))
-    options = offers.unionByName(staying).groupBy("source", "group", "volume").agg(F.sum("weight").alias("weight"))
     own = state.select(F.col("vertex").alias("source"), "strength", F.col("group").alias("current"))
 
     stays = F.col("group") == F.col("current")
     others_volume = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others_volume / total_weight)
+    may_move = F.pmod(F.xxhash64("vertex", F.lit(sweep)), F.lit(_ONE_RESTS_IN)) != 0
+    if sweep == 0:
+        may_move &= F.struct("best.volume", "best.group") > F.struct("strength", "vertex")
+    chosen = F.when(may_move, F.col("best.group")).otherwise(F.col("current"))
     return (
         salted_join(options, own, adjacency.hubs)
-        .groupBy(F.col("source").alias("vertex"), "strength")
-        .agg(F.max(F.struct(gain, stays, "group"))["group"].alias("group"))
+        .groupBy(F.col("source").alias("vertex"), "strength", "current")
+        .agg(F.max(F.struct(gain, stays, "group", "volume")).alias("best"))
+        .select("vertex", "strength", chosen.alias("group"))
     )

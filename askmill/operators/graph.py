@@ -5,11 +5,13 @@ and plans stay short. Values sent to one vertex are combined before the shuffle,
 hub are split over many tasks.
 """
 
+from collections import Counter
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.operators.counting import total
-from askmill.operators.skew import SLICE, find_hot_keys, salted_join
+from askmill.operators.skew import SLICE, HotKeys, find_hot_keys, salted_join
 from askmill.session import shuffle_partitions
 from askmill.sources.scratch import Checkpoint
 
@@ -18,19 +20,24 @@ _MIN_EDGES_PER_TASK = 20_000
 
 
 class Adjacency:
-    """Stored edges, partitioned and sorted once, so that iterations shuffle only what the vertices send."""
+    """Stored edges, partitioned and sorted once, so that iterations shuffle only what the vertices send.
+
+    ``constants`` holds further columns for each ``vertex``, which are attached to its outgoing edges.
+    """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, constants: DataFrame | None = None):
         self.hubs = find_hot_keys(edges, "source")
         self._key = ["source", SLICE] if self.hubs else ["source"]
+        self._edges = self.hubs.spread(edges) if self.hubs else edges
+        if constants is not None:
+            self._edges = self.send(constants)
         tasks = min(shuffle_partitions(edges.sparkSession), 2 + self.hubs.estimated_rows // _MIN_EDGES_PER_TASK)
-        spread = self.hubs.spread(edges) if self.hubs else edges
-        self._edges = spread.repartition(tasks, *self._key).sortWithinPartitions(*self._key)
+        self._edges = self._edges.repartition(tasks, *self._key).sortWithinPartitions(*self._key)
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each edge that leaves a ``vertex`` of ``values``, with that row's other columns."""
         values = values.withColumnRenamed("vertex", "source")
-        return self._edges.join(self.hubs.replicate(values) if self.hubs else values, self._key).drop(SLICE)
+        return self._edges.join(self.hubs.replicate(values) if self.hubs else values, self._key)
 
     def __enter__(self) -> "Adjacency":
         self._edges.persist()
@@ -49,33 +56,38 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``vertex, rank, incoming`` after a fixed number of iterations on distinct directed edges.
 
-    A vertex without outgoing edges shares its rank with all vertices, so the ranks always sum to 1.
+    In each iteration the share ``damping`` of a vertex's rank moves along its outgoing edges. Whatever does not
+    move, the whole rank of a vertex without such edges included, is dealt evenly to all vertices.
+
+    Every such deal spreads through the graph just as the even start does. So the loop follows only that one
+    walk and needs no global sum, and the ranks are a weighted sum of the walk's steps.
     """
-    with Checkpoint(edges) as edges, Adjacency(edges) as adjacency:
+    with Checkpoint(edges) as edges:
         ends = edges.select(F.posexplode(F.array("source", "target")).alias("is_target", "vertex"))
-        state = Checkpoint(
+        degrees = Checkpoint(
             ends.groupBy("vertex").agg(
-                F.sum(1 - F.col("is_target")).alias("outgoing"),
-                F.sum("is_target").alias("incoming"),
-                F.lit(0.0).alias("received"),
+                F.sum(1 - F.col("is_target")).alias("outgoing"), F.sum("is_target").alias("incoming")
             )
+        ).frame
+        shares = degrees.where("outgoing > 0").select(
+            F.col("vertex").alias("source"), (damping / F.col("outgoing")).alias("share")
         )
-        vertices = max(state.frame.count(), 1)
-        rank = F.lit(1 / vertices)
-        for _ in range(iterations):
-            stranded = state.frame.where(F.col("outgoing") == 0).agg(total(rank)).first()[0]
-            shares = state.frame.where(F.col("outgoing") > 0).select(
-                "vertex", (rank / F.col("outgoing")).alias("received")
-            )
-            state.advance(
-                adjacency.send(shares)
-                .select(F.col("target").alias("vertex"), "received")
-                .unionByName(state.frame.drop("received"), allowMissingColumns=True)
-                .groupBy("vertex")
-                .agg(*(total(name).alias(name) for name in ("outgoing", "incoming", "received")))
-            )
-            rank = (1 - damping + damping * stranded) / vertices + damping * F.col("received")
-    return state.frame.select("vertex", rank.alias("rank"), "incoming")
+        steps = [degrees.select("vertex", F.lit(1.0).alias("mass"), "incoming")]
+        with Adjacency(edges, shares) as adjacency:
+            for _ in range(iterations):
+                arrivals = adjacency.send(steps[-1]).groupBy(F.col("target").alias("vertex"))
+                steps.append(Checkpoint(arrivals.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))).frame)
+
+    numbered = (step.withColumn("step", F.lit(number)) for number, step in enumerate(steps))
+    walk = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    mass = Counter(dict(walk.groupBy("step").sum("mass").collect()))
+    # What each vertex was dealt so many iterations ago: always just enough to bring the total back to 1.
+    dealt: list[float] = []
+    for _ in steps:
+        on_the_way = sum(amount * mass[age] for age, amount in enumerate(dealt, start=1))
+        dealt.insert(0, (1 - on_the_way) / max(mass[0], 1))
+    rank = F.sum(F.col("mass") * F.lit(dealt)[F.col("step")])
+    return walk.groupBy("vertex").agg(rank.alias("rank"), F.max("incoming").alias("incoming"))
 
 
 def k_core(edges: DataFrame, min_neighbours: int) -> DataFrame:
@@ -103,25 +115,30 @@ def k_core(edges: DataFrame, min_neighbours: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex, group`` for the vertices of :func:`both_directions`; ``group`` is some vertex of the component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each vertex joins the neighbour with
-    the lowest hash, and the groups become the vertices of a smaller graph. The expected number of levels is
-    logarithmic in the number of vertices, however long the paths are.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each vertex takes the name of the vertex
+    with the lowest hash within two steps, which folds a hub and all its neighbours at once, and the names
+    become the vertices of a smaller graph. The expected number of levels is logarithmic in the number of
+    vertices, however long the paths are.
     """
     graph = Checkpoint(edges)
     levels: list[Checkpoint] = []
+
+    def lowest_offered(offers: DataFrame) -> DataFrame:
+        """Each edge offers its ``group`` to both of its ends."""
+        offered = offers.select(F.explode(F.array("source", "target")).alias("vertex"), "group")
+        return offered.groupBy("vertex").agg(F.min_by("group", F.xxhash64("group", F.lit(len(levels)))).alias("group"))
+
     while not levels or not graph.frame.isEmpty():
-        source_hash, target_hash = (F.xxhash64(end, F.lit(len(levels))) for end in ("source", "target"))
-        lower = F.when(source_hash < target_hash, F.col("source")).otherwise(F.col("target"))
-        chosen = F.min_by(lower, F.least(source_hash, target_hash)).alias("group")
-        levels.append(Checkpoint(graph.frame.groupBy(F.col("source").alias("vertex")).agg(chosen)))
-        graph.advance(merge_vertices(graph.frame, levels[-1].frame).where("source != target").distinct())
+        hubs = find_hot_keys(graph.frame, "source")
+        one_step = lowest_offered(graph.frame.withColumn("group", F.col("source"))).toDF("source", "group")
+        levels.append(Checkpoint(lowest_offered(salted_join(graph.frame, one_step, hubs))))
+        graph.advance(merge_vertices(graph.frame, levels[-1].frame, hubs).where("source != target").distinct())
     graph.discard()
     return flatten_levels(levels)
 
 
-def merge_vertices(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def merge_vertices(edges: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:
     """The edges of an undirected graph with each end renamed from its ``vertex`` to its ``group``."""
-    hubs = find_hot_keys(edges, "source")
     names = groups.select(F.col("vertex").alias("source"), "group")
     others = [name for name in edges.columns if name not in ("source", "target")]
     # Renaming the source and turning the edge around, twice, renames both ends.

@@ -7,6 +7,7 @@ the older rows. A table takes one writer at a time.
 
 import uuid
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,6 @@ def id_section(column: str) -> Column:
     return F.pmod(F.shiftright(F.col(column), 22), F.lit(1024))
 
 
-def month_section(column: str) -> Column:
-    """One section for each calendar month of a date."""
-    return F.year(column) * 100 + F.month(column)
-
-
 class _Write(NamedTuple):
     number: int
     kind: str
@@ -84,55 +80,53 @@ class Table:
 
     def read(self, before: str = "") -> DataFrame:
         """All rows; as they stood before the write labelled ``before``, if that has happened."""
-        return self._resolve(before, lambda rows: rows)
+        return self._overlay(*self._layers(before))
 
     def lookup(self, keys: DataFrame, before: str = "") -> DataFrame:
         """Like :meth:`read`, for the rows that match ``keys`` in all its columns, which are key columns."""
-        keys = keys.distinct()
-        wanted = F.lit(True)
-        if self._section is not None and self.exists():
-            sections = keys.select(self._section).distinct().collect()
-            wanted = F.col("section").isin([section for (section,) in sections])
+        layers = self._layers(before)
+        if self._section is not None and any(layers):
+            sections = [section for (section,) in keys.select(self._section).distinct().collect()]
+            layers = [rows and rows.where(F.col("section").isin(sections)) for rows in layers]
 
         def matching(rows: DataFrame) -> DataFrame:
-            rows = rows.where(wanted)
-            return salted_join(rows, keys, find_hot_keys(rows, *keys.columns), "left_semi", nulls_match=True)
+            hot = find_hot_keys(rows, *keys.columns)
+            return salted_join(rows, keys.distinct(), hot, "left_semi", nulls_match=True)
 
-        return self._resolve(before, matching)
+        return self._overlay(*(rows and matching(rows) for rows in layers))
 
     def superseded(self) -> list[str]:
         """Folders that reads no longer use. They are left for the table's owner to archive or delete."""
         writes = self._writes()
         return [write.folder for write in writes[: len(writes) - len(_since_replacement(writes))]]
 
-    def _resolve(self, before: str, narrow) -> DataFrame:
+    def _layers(self, before: str) -> tuple[DataFrame | None, DataFrame | None]:
+        """The rows that were added and the updates to them. Each is None if there was no such write."""
         writes = self._writes()
-        labels = [write.label for write in writes]
-        writes = _since_replacement(writes[: labels.index(before)] if before and before in labels else writes)
-        added = [write for write in writes if write.kind != "upsert"]
+        if before:
+            writes = list(takewhile(lambda write: write.label != before, writes))
+        writes = _since_replacement(writes)
         updates = [write for write in writes if write.kind == "upsert"]
+        return self._scan([write for write in writes if write not in updates]), self._scan(updates)
+
+    def _overlay(self, added: DataFrame | None, updates: DataFrame | None) -> DataFrame:
         names = self.schema.names
-        if not writes:
-            return self.spark.range(0).select(self._conform([])).limit(0)
-        if not updates:
-            return narrow(self._scan(added)).select(names)
-
-        latest = narrow(self._scan(updates))
-        if len(updates) > 1:
-            values = [name for name in latest.columns if name not in self.key]
-            newest = F.max_by(F.struct(*values), "write").alias("newest")
-            latest = latest.groupBy(self.key).agg(newest).select(*self.key, "newest.*")
+        if updates is None:
+            return added.select(names) if added else self.spark.range(0).select(self._conform([]))
+        values = [name for name in updates.columns if name not in self.key]
+        newest = F.max_by(F.struct(*values), "write").alias("newest")
+        latest = updates.groupBy(self.key).agg(newest).select(*self.key, "newest.*")
         updated = latest.where(~F.col("removed")).select(names)
-        if not added:
+        if added is None:
             return updated
-
-        older = self._scan(added)
-        marks = latest.select(*self.key, F.col("write").alias("updated_in"))
-        marked = salted_join(narrow(older), marks, find_hot_keys(older, *self.key), "left", nulls_match=True)
+        marks = updates.groupBy(self.key).agg(F.max("write").alias("updated_in"))
+        marked = salted_join(added, marks, find_hot_keys(added, *self.key), "left", nulls_match=True)
         untouched = marked.where(F.col("updated_in").isNull() | (F.col("updated_in") < F.col("write")))
         return untouched.select(names).unionByName(updated)
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def _scan(self, writes: list[_Write]) -> DataFrame | None:
+        if not writes:
+            return None
         schema = StructType(list(self.schema)).add("removed", "boolean").add("write", "string")
         reader = self.spark.read.schema(schema.add("section", "integer")).option("basePath", self.path)
         rows = reader.parquet(*(write.folder for write in writes))

@@ -6,20 +6,20 @@ from pathlib import Path
 import pytest
 
 from askmill import build_session
-from askmill.operators import skew
 from tests.awkward_forum import awkward_tables
-from tests.support import session_settings, write_forum
+from tests.support import large_scale_ways, write_forum
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[4]",
-        "spark.driver.memory": "3g",
+        "spark.master": "local[8]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("askmill tests", settings)
@@ -41,17 +41,6 @@ def awkward(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the ways of large ones: hot keys are split and nothing is broadcast by itself."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
-        yield
-
-
-@pytest.fixture
-def far_from_utc(spark):
-    """A session zone that is behind UTC by no whole number of hours, and has summer time."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+def as_if_large(spark):
+    with large_scale_ways(spark):
         yield

@@ -1,8 +1,11 @@
 """Writing small tables, and comparing results."""
 
-from contextlib import contextmanager
+import io
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from askmill.jobs.sql import definitions
+from askmill.operators import skew
 from askmill.sources.schemas import SCHEMAS
 
 DEFINITIONS = definitions()
@@ -65,7 +69,7 @@ def write_forum(folder, **tables):
 
 def rows_of(frame):
     """A DataFrame's rows as tuples, with times in UTC whatever the zone of the session or the machine."""
-    columns = [column.to_pylist() for column in frame.toArrow().columns]
+    columns = [column.to_pylist() for column in _collected(frame).columns]
     return [tuple(_plain(value) for value in row) for row in zip(*columns)]
 
 
@@ -98,8 +102,9 @@ def assert_rows(frame, expected, ordered=False):
 def assert_as_defined(frame, job, folder):
     """Check a job's result against its SQL definition, and return the number of rows."""
     columns, expected = run_sql(folder, DEFINITIONS[job])
-    assert frame.columns == columns
-    assert_rows(frame, expected, ordered=job in ORDERED)
+    result = _collected(frame)
+    assert result.column_names == columns
+    assert_rows(result, expected, ordered=job in ORDERED)
     return len(expected)
 
 
@@ -116,5 +121,36 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_scale_ways(spark):
+    """Make small tables take the ways of large ones: hot keys are split and nothing is broadcast by itself."""
+    with (
+        patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=3),
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
+
+
+def side_by_side(request, work):
+    """Run ``work(job)`` for each selected test of the requesting class, and return the futures by job.
+
+    On small tables a job mostly waits for Spark's scheduling, so running several at once saves minutes.
+    """
+    jobs = {item.callspec.params["job"]: None for item in request.session.items if item.cls is request.cls}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {job: pool.submit(work, job) for job in jobs}
+
+
+def physical_plan(frame):
+    """The plan that Spark starts from for a DataFrame, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def _collected(frame):
+    return frame if isinstance(frame, pa.Table) else frame.toArrow()
+
+
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value

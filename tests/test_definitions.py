@@ -3,27 +3,54 @@
 import pytest
 
 from askmill.jobs import all_jobs
-from tests.support import DEFINITIONS, assert_as_defined, write_forum
+from tests.support import DEFINITIONS, assert_as_defined, large_scale_ways, session_settings, side_by_side, write_forum
 
 JOBS = all_jobs()
 
 
+def run_jobs(request, spark, folder):
+    return side_by_side(request, lambda job: JOBS[job](spark, folder).toArrow())
+
+
+@pytest.fixture(scope="class")
+def on_sample(request, spark, sample):
+    return run_jobs(request, spark, sample)
+
+
+@pytest.fixture(scope="class")
+def on_awkward(request, spark, awkward):
+    """Hot keys are split, and the zone is behind UTC by no whole number of hours and has summer time."""
+    with large_scale_ways(spark), session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+        return run_jobs(request, spark, awkward)
+
+
+@pytest.fixture(scope="class")
+def empty(tmp_path_factory):
+    return write_forum(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="class")
+def on_empty(request, spark, empty):
+    return run_jobs(request, spark, empty)
+
+
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_sample_tables(spark, sample, job):
-    assert assert_as_defined(JOBS[job](spark, sample), job, sample) > 0
+class TestSampleTables:
+    def test_result(self, on_sample, sample, job):
+        assert assert_as_defined(on_sample[job].result(), job, sample) > 0
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)
-@pytest.mark.usefixtures("as_if_large", "far_from_utc")
-def test_awkward_tables_with_hot_keys_split(spark, awkward, job):
-    assert assert_as_defined(JOBS[job](spark, awkward), job, awkward) > 0
+class TestAwkwardTables:
+    def test_result(self, on_awkward, awkward, job):
+        assert assert_as_defined(on_awkward[job].result(), job, awkward) > 0
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_empty_tables(spark, tmp_path, job):
-    folder = write_forum(tmp_path)
-    result = JOBS[job](spark, folder)
-    if job in DEFINITIONS:
-        assert_as_defined(result, job, folder)
-    else:
-        assert result.count() == (31 if job == "forecast_daily_posts" else 0)
+class TestEmptyTables:
+    def test_result(self, on_empty, empty, job):
+        result = on_empty[job].result()
+        if job in DEFINITIONS:
+            assert_as_defined(result, job, empty)
+        else:
+            assert result.num_rows == (31 if job == "forecast_daily_posts" else 0)
