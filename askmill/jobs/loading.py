@@ -11,6 +11,10 @@ from askmill.sources.schemas import COLLECTIONS, SCHEMAS
 from askmill.sources.scratch import cached, new_folder
 from askmill.sources.store import Store
 
+POSTS_PER_WEEKDAY = (
+    "SELECT post_type, weekday(created_on) + 1 AS weekday, count(*) AS posts FROM clean_posts GROUP BY ALL"
+)
+
 
 def clean_questions(spark: SparkSession, source: str | Source) -> DataFrame:
     """Turn raw questions into typed rows, with null for every unreadable owner or date."""
@@ -92,3 +96,17 @@ def load_document_collections(
 def infer_collection_schema(spark: SparkSession, source: str | Source) -> DataFrame:
     """Discover the fields and types of each collection of stored JSON documents."""
     return documents.infer_fields(Forum(spark, source).raw("post_documents"))
+
+
+def inferred_schema_scan(spark: SparkSession, source: str | Source, *, collection: str = "answers") -> DataFrame:
+    """Read one collection of stored JSON documents with all the fields that it turns out to have."""
+    return documents.load_inferred(Forum(spark, source).raw("post_documents"), collection)
+
+
+def sql_over_view(spark: SparkSession, source: str | Source, *, statement: str = POSTS_PER_WEEKDAY) -> DataFrame:
+    """Run your own SQL on the views clean_questions, clean_answers and clean_posts."""
+    forum = Forum(spark, source)
+    forum.questions().createOrReplaceTempView("clean_questions")
+    forum.answers().createOrReplaceTempView("clean_answers")
+    forum.posts().createOrReplaceTempView("clean_posts")
+    return spark.sql(statement)

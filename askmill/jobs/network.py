@@ -32,3 +32,9 @@ def user_communities(spark: SparkSession, source: str | Source, *, sweeps: Seque
     """Discover communities of users who mostly ask and answer among themselves."""
     forum = Forum(spark, source)
     return network.communities(forum.questions(), forum.answers(), sweeps)
+
+
+def mutual_answer_pairs(spark: SparkSession, source: str | Source, *, min_each_way: int = 2) -> DataFrame:
+    """Find pairs of users who keep answering each other, for moderators who look for traded reputation."""
+    forum = Forum(spark, source)
+    return network.mutual_pairs(forum.questions(), forum.answers(), min_each_way)

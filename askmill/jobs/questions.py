@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.functions.links import QUESTION_URL
-from askmill.plans import questions, threads
+from askmill.plans import links, questions, threads
 from askmill.sources.forum import Forum, Source
 
 
@@ -47,3 +47,8 @@ def closed_question_chains(
 ) -> DataFrame:
     """Follow the links from closed questions to the question at which each chain ends."""
     return questions.closed_question_chains(Forum(spark, source).questions(), question_url)
+
+
+def linked_question_counts(spark: SparkSession, source: str | Source, *, question_url: str = QUESTION_URL) -> DataFrame:
+    """Count the questions that link to each question, which shows standard answers and dead links."""
+    return links.linked_question_counts(Forum(spark, source).questions(), question_url)

@@ -1 +1 @@
-SELECT * FROM domain_counts WHERE domain IN (SELECT domain_name FROM watched_domains) ORDER BY links DESC, domain
+SELECT * FROM domain_counts WHERE domain IN (SELECT domain_name FROM watched_domains)

@@ -65,6 +65,11 @@ def language_top_answerers(
     return languages.top_answerers(forum.questions(), forum.answers(), top, terms)
 
 
+def language_migration(spark: SparkSession, source: str | Source, *, terms: Sequence[str] = LANGUAGES) -> DataFrame:
+    """Show which languages askers stay with or move to from one year to the next."""
+    return languages.migration(Forum(spark, source).questions(), terms)
+
+
 def domain_counts(spark: SparkSession, source: str | Source) -> DataFrame:
     """Count the links to every domain in question bodies, most linked first."""
     return links.domain_counts(Forum(spark, source).questions())

@@ -111,7 +111,12 @@ def run_all_reports(
     reports: Sequence[str] = tuple(REPORTS),
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Save all or some of the six standard reports, skipping finished ones, and return their control totals."""
-    run = ReportRun(Forum(spark, source), output or new_folder(spark, "reports"))
-    run.run(reports, stop_after)
-    return run.summary()
+    """Save all or some of the six standard reports, skipping finished ones, and return their control totals.
+
+    The run halts after every report and starts again from what ``output`` has on record, so a later call
+    carries on from any stop, whether a crash or ``stop_after`` reports.
+    """
+    forum, output = Forum(spark, source), output or new_folder(spark, "reports")
+    for _ in reports[:stop_after]:
+        ReportRun(forum, output).run_next(reports)
+    return ReportRun(forum, output).summary()

@@ -25,3 +25,14 @@ def cohort_retention(spark: SparkSession, source: str | Source) -> DataFrame:
 def activity_rollup(spark: SparkSession, source: str | Source) -> DataFrame:
     """Summarise the forum's activity by day, month, year and overall in one table."""
     return users.activity_rollup(Forum(spark, source).posts())
+
+
+def answer_concentration(spark: SparkSession, source: str | Source) -> DataFrame:
+    """Measure for each month how much the forum's answers depend on a few users."""
+    return users.answer_concentration(Forum(spark, source).answers())
+
+
+def newcomer_return(spark: SparkSession, source: str | Source, *, within_days: int = 90) -> DataFrame:
+    """Show how the reception of a user's first question bears on whether they post again."""
+    forum = Forum(spark, source)
+    return users.newcomer_return(forum.questions(), forum.answers(), within_days)

@@ -1,5 +1,7 @@
 """Laying out cleaned posts for other readers: in buckets for joins, and in folders by year."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,17 @@ _PUBLISHED_POST = (
 
 
 def save_bucketed(posts: DataFrame, database: str, table: str, buckets: int, folder: str) -> DataFrame:
-    """Save posts as a catalog table bucketed by question id, in place of an earlier one, and read it back."""
+    """Save posts as a catalog table bucketed by question id, and read it back.
+
+    It takes the place of an earlier table of that name, whose files are left for readers that still use them.
+    """
     spark = posts.sparkSession
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", {"name": database, "folder": folder})
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, folder])
     # Gathering rows by bucket keeps each task from writing to all of them. An outsize bucket is split again.
     gathered = posts.withColumn("bucket", F.pmod(F.hash("question_id"), F.lit(buckets))).hint("rebalance", "bucket")
     writer = gathered.drop("bucket").write.bucketBy(buckets, "question_id").sortBy("question_id")
-    writer.saveAsTable(f"{database}.{table}", format="parquet", mode="overwrite", path=f"{folder}/{table}")
+    location = f"{folder}/{table}-{uuid.uuid4().hex[:12]}"
+    writer.saveAsTable(f"{database}.{table}", format="parquet", mode="overwrite", path=location)
     return spark.read.table(f"{database}.{table}")
 
 

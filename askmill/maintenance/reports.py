@@ -70,13 +70,14 @@ class ReportRun:
         """The reports that have been saved."""
         return [name for name, table in self._saved.items() if table.exists()]
 
-    def run(self, names: Sequence[str] = tuple(REPORTS), stop_after: int | None = None) -> None:
-        """Compute and save those of the named reports that are unfinished, at most ``stop_after`` of them."""
+    def run_next(self, names: Sequence[str] = tuple(REPORTS)) -> None:
+        """Compute and save the first of the named reports that is unfinished, if there is one."""
         if unknown := sorted(set(names) - set(REPORTS)):
             raise ValueError(f"unknown reports {unknown}; choose from {list(REPORTS)}")
-        finished = self.finished()
-        for name in [name for name in dict.fromkeys(names) if name not in finished][:stop_after]:
-            self._saved[name].replace(REPORTS[name].compute(*self._cleaned()))
+        for name in names:
+            if not self._saved[name].exists():
+                self._saved[name].replace(REPORTS[name].compute(*self._cleaned()))
+                return
 
     def read(self, name: str) -> DataFrame:
         """A saved report."""

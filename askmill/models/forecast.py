@@ -13,6 +13,8 @@ from askmill.sources.scratch import Checkpoint
 _HALF_LIFE_DAYS = 180
 # Growth seen over a shorter history than this is not carried forward.
 _MIN_DAYS_FOR_GROWTH = 56
+# A bulk import or a flood of spam counts as no more than this many busy days.
+_SPIKE_FACTOR = 2
 
 
 def forecast_posts(posts: DataFrame, start: date, days: int) -> DataFrame:
@@ -27,7 +29,8 @@ def forecast_posts(posts: DataFrame, start: date, days: int) -> DataFrame:
         .groupBy(F.datediff("created_on", F.lit(start)).alias("offset"))
         .agg(F.count("*").alias("posts"))
     ).frame
-    first = min(counts.agg(F.min("offset")).first()[0] or 0, 0)
+    first, busy_day = counts.where("offset < 0").agg(F.min("offset"), F.percentile_approx("posts", 0.95)).first()
+    first = first or 0
 
     offset = F.col("offset")
     years = offset / 365 if -first >= _MIN_DAYS_FOR_GROWTH else F.lit(0.0)
@@ -46,6 +49,8 @@ def forecast_posts(posts: DataFrame, start: date, days: int) -> DataFrame:
         regression = GeneralizedLinearRegression(
             family="poisson", labelCol="posts", weightCol="weight", predictionCol="forecast", regParam=1e-4, tol=1e-3
         )
-        history = calendar.where(offset < 0).withColumn("weight", F.pow(2.0, offset / _HALF_LIFE_DAYS))
+        history = calendar.where(offset < 0).withColumns(
+            {"posts": F.least("posts", F.lit(_SPIKE_FACTOR * busy_day)), "weight": F.pow(2.0, offset / _HALF_LIFE_DAYS)}
+        )
         future = regression.fit(history).transform(future)
     return future.select(F.date_add(F.lit(start), offset).alias("day"), "posts", "forecast").orderBy("day")

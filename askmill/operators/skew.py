@@ -5,7 +5,7 @@ have an aggregate on one side, which rules that out, so they find their hot keys
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -94,15 +94,21 @@ def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner", nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    hot: HotKeys,
+    how: str = "inner",
+    *,
+    also_on: Sequence[str] = (),
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join skewed ``rows`` on ``hot.key`` to a ``lookup`` that has few rows per key.
+    """Join skewed ``rows`` to a ``lookup`` that has few rows per key, on ``hot.key`` and ``also_on``.
 
     Without hot keys this is a plain join. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
-    on = hot.key
+    on = [*hot.key, *also_on]
     if hot:
         rows, lookup, on = hot.spread(rows), hot.replicate(lookup), [*on, SLICE]
     joined = null_safe_join(rows, lookup, on, how) if nulls_match else rows.join(lookup, on, how)

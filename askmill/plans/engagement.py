@@ -74,9 +74,13 @@ def active_users(
 ) -> DataFrame:
     """The ids of active users, in order: once if prolific and once more per burst, unless ``distinct``."""
     owned = drop_missing(answers, "user_id")
-    users = prolific_answerers(owned, rules).select("user_id")
-    users = users.unionByName(same_day_bursts(questions, owned, rules).select("user_id"))
-    return (users.distinct() if distinct else users).orderBy("user_id")
+    reasons = prolific_answerers(owned, rules).unionByName(
+        same_day_bursts(questions, owned, rules), allowMissingColumns=True
+    )
+    if distinct:
+        return reasons.select("user_id").distinct().orderBy("user_id")
+    # Sorting by question too lets one user's bursts spread over several partitions.
+    return reasons.orderBy("user_id", "question_id").select("user_id")
 
 
 def activity_milestones(questions: DataFrame, answers: DataFrame, rules: ActivityRules = RULES) -> DataFrame:
@@ -117,4 +121,4 @@ def _with_same_day_copies(questions: DataFrame, answers: DataFrame, how: str) ->
     key = ["question_id", "created_on"]
     asked = drop_missing(questions, "created_on").groupBy(key).agg(F.count("*").alias("copies"))
     dated = drop_missing(answers, "created_on").select(*key, "user_id", "score")
-    return salted_join(dated, asked, find_hot_keys(answers, *key), how)
+    return salted_join(dated, asked, find_hot_keys(answers, "question_id"), how, also_on=["created_on"])

@@ -153,3 +153,25 @@ def top_answerers(
     )
     ranked = top_per_group(totals, ["language"], [F.desc("total_score"), "user_id"], top)
     return ranked.select("language", "place", "user_id", "answers", "total_score")
+
+
+def migration(questions: DataFrame, terms: Sequence[str] = LANGUAGES) -> DataFrame:
+    """How many askers had each main language in one year and each in the next.
+
+    A user's main language is the one that most of their question rows of that year mention, the first by code
+    point on ties. ``share`` is out of the users who came from that language and asked in both years.
+    """
+    year_before = Window.partitionBy("user_id").orderBy("year").rangeBetween(-1, -1)
+    return (
+        drop_missing(questions, "user_id", "created_on")
+        .select("user_id", F.year("created_on").alias("year"), F.explode(languages_named(terms)).alias("language"))
+        .groupBy("user_id", "year", "language")
+        .count()
+        .groupBy("user_id", "year")
+        .agg(F.min_by("language", F.struct(-F.col("count"), "language")).alias("to_language"))
+        .withColumn("from_language", F.max("to_language").over(year_before))
+        .where(F.col("from_language").isNotNull())
+        .groupBy("year", "from_language", "to_language")
+        .agg(F.count("*").alias("users"))
+        .withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("year", "from_language")))
+    )

@@ -1,4 +1,4 @@
-"""The sites that questions link to."""
+"""The sites, and the other questions, that questions link to."""
 
 import math
 from fractions import Fraction
@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.links import extract_domains, extract_hosts
+from askmill.functions.links import QUESTION_URL, extract_domains, extract_hosts, linked_questions
 from askmill.operators.counting import count_items, count_items_and_rows
 from askmill.operators.itemsets import frequent_sets
 from askmill.sources.scratch import Checkpoint
@@ -25,7 +25,7 @@ def top_domains(questions: DataFrame, top: int) -> DataFrame:
 def domain_lookup(questions: DataFrame, watched: DataFrame) -> DataFrame:
     """The links to each domain in ``watched.domain_name``. Domains that are never linked are absent."""
     names = watched.select(F.col("domain_name").alias("domain"))
-    return _links_per_domain(questions).join(names, "domain", "left_semi").orderBy(F.desc("links"), "domain")
+    return _links_per_domain(questions).join(names, "domain", "left_semi")
 
 
 def host_counts(questions: DataFrame) -> DataFrame:
@@ -54,5 +54,23 @@ def frequent_domain_sets(questions: DataFrame, min_questions: int, min_support:
     )
 
 
+def linked_question_counts(questions: DataFrame, question_url: str = QUESTION_URL) -> DataFrame:
+    """For each question id that other questions link, how many do and how many of those are closed.
+
+    Much-linked questions are the forum's standard answers. ``dead`` marks an id that no question has.
+    """
+    links = (
+        questions.select("question_id", "closed_on", F.explode(linked_questions(F.col("body"), question_url)))
+        .toDF("source", "closed_on", "question_id")
+        .where("source != question_id")
+        .groupBy("question_id", "source")
+        .agg(F.count("closed_on").alias("closings"))
+        .groupBy("question_id")
+        .agg(F.count("*").alias("linked_from"), F.count_if(F.col("closings") > 0).alias("from_closed"))
+    )
+    known = questions.groupBy("question_id").agg(F.lit(False).alias("dead"))
+    return links.join(known, "question_id", "left").fillna({"dead": True})
+
+
 def _links_per_domain(questions: DataFrame) -> DataFrame:
     return count_items(questions, extract_domains(F.col("body")), "domain", "links")

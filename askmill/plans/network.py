@@ -30,6 +30,17 @@ def help_links(questions: DataFrame, answers: DataFrame) -> DataFrame:
     return pairs.where("source != target").groupBy("source", "target").agg(F.count("*").alias("questions"))
 
 
+def mutual_pairs(questions: DataFrame, answers: DataFrame, min_each_way: int) -> DataFrame:
+    """The pairs of users who have each answered at least ``min_each_way`` of the other's questions."""
+    is_forward, count = F.col("target") < F.col("source"), F.col("questions")
+    return (
+        help_links(questions, answers)
+        .groupBy(F.least("source", "target").alias("user_a"), F.greatest("source", "target").alias("user_b"))
+        .agg(F.sum(F.when(is_forward, count)).alias("a_helped_b"), F.sum(F.when(~is_forward, count)).alias("b_helped_a"))
+        .where((F.col("a_helped_b") >= min_each_way) & (F.col("b_helped_a") >= min_each_way))
+    )
+
+
 def authority_rank(questions: DataFrame, answers: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each linked user's PageRank, which flows from askers to answerers, and the askers they have helped."""
     links = help_links(questions, answers).drop("questions")

@@ -56,6 +56,5 @@ def collapse_repeats(raw: DataFrame) -> DataFrame:
     distinct = raw.groupBy(raw.columns).agg(F.count("*").alias("copies"))
     # Counting ``copies``, not rows, lets both sides of the join share one shuffle of the collection.
     versions = distinct.groupBy("id").agg(F.count_if(F.col("copies") > 0).alias("versions"))
-    conflicts = versions.where(F.when(F.col("id").isNotNull(), F.col("versions")) > 1)
-    flagged = salted_join(distinct, conflicts, find_hot_keys(raw, "id"), "left", nulls_match=True)
-    return flagged.fillna({"versions": 1})
+    flagged = salted_join(distinct, versions.where("versions > 1"), find_hot_keys(raw, "id"), "left", nulls_match=True)
+    return flagged.withColumn("versions", F.when(F.col("id").isNotNull(), F.col("versions"))).fillna({"versions": 1})

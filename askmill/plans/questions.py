@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.links import QUESTION_URL, linked_question
-from askmill.operators.cleaning import compute_once, drop_missing
+from askmill.operators.cleaning import drop_missing
 from askmill.operators.ordered import top_per_group, totals_before
 from askmill.operators.pointers import follow_pointers
 from askmill.operators.skew import find_hot_keys, salted_join
+from askmill.sources.scratch import Checkpoint
 
 
 def asking_times(questions: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def closure_by_month(questions: DataFrame) -> DataFrame:
     rows = questions.select(
         F.trunc("created_on", "month").alias("month"), seconds_between("created_at", "closed_at").alias("wait")
     )
-    tallies = compute_once(drop_missing(rows, "month").groupBy("month", "wait").count(), "wait")
+    tallies = Checkpoint(drop_missing(rows, "month").groupBy("month", "wait").count()).frame
     counts_as_wait = F.col("wait") >= 0
 
     def rows_where(condition: Column) -> Column:
@@ -105,8 +106,9 @@ def closure_by_month(questions: DataFrame) -> DataFrame:
         rows_where(F.col("wait").isNotNull()).alias("closed"),
         rows_where(counts_as_wait).alias("waits"),
     )
+    waits = tallies.where(counts_as_wait)
     percentiles = (
-        totals_before(tallies.where(counts_as_wait), find_hot_keys(rows, "month"), ["wait"], {"shorter": F.col("count")})
+        totals_before(waits, find_hot_keys(waits, "month"), ["wait"], {"shorter": F.col("count")})
         .join(F.broadcast(months.select("month", "waits")), "month")
         .groupBy("month")
         .agg(wait_at(50).alias("median_seconds"), wait_at(90).alias("p90_seconds"))

@@ -15,6 +15,7 @@ from askmill.operators.cleaning import compute_once, drop_missing
 from askmill.operators.counting import total
 from askmill.operators.ordered import top_per_group
 from askmill.operators.skew import find_hot_keys, salted_join
+from askmill.sources.scratch import Checkpoint
 
 
 def of_users(posts: DataFrame, users: Sequence[int]) -> DataFrame:
@@ -94,11 +95,11 @@ def monthly_leaderboard(posts: DataFrame, top: int) -> DataFrame:
     No month is ever ranked whole: a previous place is one more than the number of users who were ahead.
     The broadcast sides hold ``top`` rows per calendar month.
     """
-    totals = (
+    totals = Checkpoint(
         drop_missing(posts, "user_id", "created_on")
         .groupBy(F.trunc("created_on", "month").alias("month"), "user_id")
         .agg(total("score").alias("total_score"))
-    )
+    ).frame
     leaders = top_per_group(totals, ["month"], [F.desc("total_score"), "user_id"], top)
     wanted = leaders.select(F.add_months("month", -1).alias("month"), "user_id")
     earlier = totals.join(F.broadcast(wanted), ["month", "user_id"]).toDF("month", "leader", "leader_score")

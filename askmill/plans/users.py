@@ -9,8 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmill.operators.cleaning import drop_missing
+from askmill.operators.cleaning import all_posts, drop_missing
 from askmill.operators.counting import total
+from askmill.operators.skew import find_hot_keys, grid_join
+from askmill.plans.questions import seconds_between
+from askmill.sources.scratch import Checkpoint
 
 _ADDITIVE = ("questions", "answers", "question_score", "answer_score")
 
@@ -69,17 +72,103 @@ def cohort_retention(posts: DataFrame) -> DataFrame:
 
 
 def activity_rollup(posts: DataFrame) -> DataFrame:
-    """Posts, exact distinct users and points for each day, month and year, and over all time."""
-    per_user = (
+    """Posts, exact distinct users and points for each day, month and year, and over all time.
+
+    A user is counted on their first active day of each period. That makes distinct users add up like the other
+    measures, so the longer periods are summed from one row per day.
+    """
+    day, previous = F.col("day"), F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
+    is_first_in = {
+        "day": F.lit(True),
+        "month": previous.isNull() | (previous < F.trunc(day, "month")),
+        "year": previous.isNull() | (previous < F.trunc(day, "year")),
+        "all": previous.isNull(),
+    }
+    days = (
         _user_days(drop_missing(posts, "created_on"))
-        .select("*", periods_of("day", ("day", "month", "year", "all")))
-        .groupBy("grain", "period_start", "user_id")
-        .agg(*_sums(_ADDITIVE))
+        .withColumns({f"new_in_{grain}": F.when(first, F.col("user_id")) for grain, first in is_first_in.items()})
+        .groupBy("day")
+        .agg(*_sums(_ADDITIVE), F.array(*(F.count(f"new_in_{grain}") for grain in is_first_in)).alias("new_users"))
+    )
+    grains = list(is_first_in)
+    return (
+        days.select("*", periods_of("day", grains))
+        .groupBy("grain", "period_start")
+        .agg(
+            *_sums(("questions", "answers")),
+            F.sum(F.map_from_arrays(F.lit(grains), "new_users")[F.col("grain")]).alias("users"),
+            F.sum(F.col("question_score") + F.col("answer_score")).alias("total_score"),
+        )
+    )
+
+
+def answer_concentration(answers: DataFrame) -> DataFrame:
+    """How much each month's answers depend on few users.
+
+    ``gini`` is 0 if all answerers gave equally many and nears 1 if one gave nearly all. ``half_from`` is the
+    smallest number of users who together gave half. Both come from how many users gave each number of
+    answers, and n answers allow at most sqrt(2n) different numbers, so no month's users are ever sorted.
+    """
+    sizes = (
+        drop_missing(answers, "user_id", "created_on")
+        .groupBy(F.trunc("created_on", "month").alias("month"), "user_id")
+        .agg(F.count("*").alias("each"))
+        .groupBy("month", "each")
+        .agg(F.count("*").alias("users"), F.sum("each").alias("given"))
+    )
+    month = Window.partitionBy("month")
+    busier = month.orderBy(F.desc("each"))
+    ranked = sizes.withColumns(
+        {
+            "answers": F.sum("given").over(month),
+            "users_ahead": F.sum("users").over(busier) - F.col("users"),
+            "given_ahead": F.sum("given").over(busier) - F.col("given"),
+        }
+    )
+    short_of_half = F.col("answers") / 2 - F.col("given_ahead")
+    half_from = F.when(short_of_half > 0, F.col("users_ahead") + F.ceil(short_of_half / F.col("each")))
+    area = F.sum(F.col("users") * (F.col("given_ahead") + F.col("given") / 2)) / F.sum("users") / F.col("answers")
+    return ranked.groupBy("month", "answers").agg(
+        F.sum("users").alias("answerers"), F.max(half_from).alias("half_from"), (2 * area - 1).alias("gini")
+    )
+
+
+def newcomer_return(questions: DataFrame, answers: DataFrame, within_days: int) -> DataFrame:
+    """Whether users come back after their first question, by its year and by how it was received.
+
+    The ``reception`` is ``closed``, else ``answered`` if another user answered within 24 hours, else ``ignored``.
+    A user has returned if they post on one of the next ``within_days`` days. Those whose time to do so has not
+    run out by the day of the forum's latest question are left out.
+    """
+    asked = drop_missing(questions.where(F.col("question_id").isNotNull()), "user_id", "created_at")
+    first = F.min(F.struct("created_at", "question_id", F.col("closed_on").isNull().alias("open"), "created_on"))
+    debuts = Checkpoint(
+        asked.groupBy("user_id")
+        .agg(first.alias("first"))
+        .select("user_id", "first.*")
+        .toDF("asker_id", "asked_at", "question_id", "open", "asked_on")
+        .where(F.date_add("asked_on", within_days) <= questions.agg(F.max("created_on")).scalar())
+    ).frame
+
+    replies = answers.select("question_id", "user_id", "created_at")
+    helped = (
+        grid_join(replies, debuts, find_hot_keys(replies, "question_id"), find_hot_keys(debuts, "question_id"))
+        .where(seconds_between("asked_at", "created_at").between(0, 86_400))
+        .where(~F.col("user_id").eqNullSafe(F.col("asker_id")))
+        .groupBy("asker_id")
+        .agg(F.lit(True).alias("answered"))
     )
-    return per_user.groupBy("grain", "period_start").agg(
-        *_sums(("questions", "answers")),
-        F.count("user_id").alias("users"),
-        F.sum(F.col("question_score") + F.col("answer_score")).alias("total_score"),
+    days = drop_missing(all_posts(questions, answers), "user_id", "created_on").select("user_id", "created_on")
+    is_return = F.datediff("created_on", "asked_on").between(1, within_days)
+    returned = debuts.join(days.distinct(), (F.col("user_id") == F.col("asker_id")) & is_return, "left_semi")
+
+    reception = F.when(~F.col("open"), "closed").when(F.col("answered"), "answered").otherwise("ignored")
+    return (
+        debuts.join(helped, "asker_id", "left")
+        .join(returned.select("asker_id", F.lit(True).alias("returned")), "asker_id", "left")
+        .groupBy(F.year("asked_on").alias("year"), reception.alias("reception"))
+        .agg(F.count("*").alias("askers"), F.count("returned").alias("returned"))
+        .withColumn("return_share", F.col("returned") / F.col("askers"))
     )
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.documents import document_field, json_kind, parse_document
-from askmill.operators.cleaning import compute_once
+from askmill.operators.cleaning import compute_once, drop_missing
 from askmill.sources.schemas import COLLECTIONS, POST_FIELDS
 
+MAX_INFERRED_COLUMNS = 1_000
+
 
 def parse_posts(documents: DataFrame) -> DataFrame:
     """Add a post's columns and ``readable``, which is false for broken text.
@@ -53,3 +55,24 @@ def infer_fields(documents: DataFrame) -> DataFrame:
     return kinds.groupBy("collection_name", "field_name").agg(
         field_type.alias("field_type"), filled.alias("filled")
     )
+
+
+def load_inferred(documents: DataFrame, collection: str) -> DataFrame:
+    """A collection's readable documents with a column for every field that :func:`infer_fields` finds.
+
+    Objects and arrays come as JSON text. Spark ignores case in column names, so a name that differs from an
+    earlier one only by case gets underscores appended.
+    """
+    documents = documents.where(F.col("collection_name") == collection)
+    fields = infer_fields(documents).select("field_name", "field_type").take(MAX_INFERRED_COLUMNS + 1)
+    if len(fields) > MAX_INFERRED_COLUMNS:
+        raise ValueError(f"{collection} has over {MAX_INFERRED_COLUMNS} fields; load it under the declared schema")
+
+    columns = {"doc_id": F.col("doc_id")}
+    for field_name, field_type in sorted(fields):
+        name = field_name
+        while name.lower() in map(str.lower, columns):
+            name += "_"
+        columns[name] = F.col("values")[field_name].cast("string" if field_type in ("struct", "array") else field_type)
+    parsed = documents.withColumn("values", parse_document(F.col("doc_json")).cast("map<string, variant>"))
+    return drop_missing(parsed, "values").select(*(column.alias(name) for name, column in columns.items()))

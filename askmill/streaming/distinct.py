@@ -5,9 +5,12 @@ spreads over many blocks, and copies collapse before the shuffle. The sizes of t
 which the counts that a batch touches are summed again.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askmill.operators.skew import HotKeys, find_hot_keys, salted_join
 from askmill.plans.engagement import WELL_ANSWERED_OVER
 from askmill.sources.table import id_section
 from askmill.streaming.job import StreamJob
@@ -50,8 +53,7 @@ class WellAnswered(StreamJob):
                 .agg(F.sum("answers").alias("answers"))
                 .where(F.col("answers") > self.more_than)
             )
-            stored = self.questions.select("question_id").join(touched, "question_id").distinct()
-            with self.staged(stored) as qualified:
+            with self.staged(touched) as candidates, self.staged(self._of_stored_questions(candidates)) as qualified:
                 announced = self.notices.lookup(qualified.select("question_id"))
                 self.notices.append(qualified.join(announced, "question_id", "left_anti"), label)
                 self.counts.upsert(qualified, label)
@@ -59,6 +61,13 @@ class WellAnswered(StreamJob):
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _of_stored_questions(self, counts: DataFrame) -> DataFrame:
+        return salted_join(self.questions.select("question_id"), counts, self._hot_questions).distinct()
+
+    @cached_property
+    def _hot_questions(self) -> HotKeys:
+        return find_hot_keys(self.questions, "question_id")
+
 
 class HourlyChanges(StreamJob):
     """Changes per UTC hour and kind, each counted once, and how many of them arrived late."""

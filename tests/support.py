@@ -24,7 +24,6 @@ ORDERED = {
     "daily_user_score",
     "daily_user_score_lookup",
     "domain_counts",
-    "domain_lookup",
     "host_counts",
     "preview_questions",
     "prolific_answerers",
