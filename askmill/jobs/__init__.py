@@ -10,7 +10,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from askmill.jobs import engagement, estimates, loading, models, network, questions, scores, streams, text, upkeep, users
+from askmill.jobs import (
+    engagement,
+    estimates,
+    loading,
+    models,
+    network,
+    questions,
+    scores,
+    streams,
+    text,
+    upkeep,
+    users,
+)
 
 MODULES = (loading, upkeep, text, scores, engagement, users, questions, network, estimates, streams, models)
 

@@ -4,7 +4,8 @@ WITH days AS (
         sum(coalesce(sum(score), 0)) OVER so_far AS points,
         count(asked) AS same_day
     FROM typed_answers
-    LEFT JOIN (SELECT DISTINCT question_id, created_on, true AS asked FROM typed_questions) USING (question_id, created_on)
+    LEFT JOIN (SELECT DISTINCT question_id, created_on, true AS asked FROM typed_questions)
+        USING (question_id, created_on)
     WHERE user_id IS NOT NULL AND created_on IS NOT NULL
     GROUP BY user_id, created_on
     WINDOW so_far AS (PARTITION BY user_id ORDER BY created_on)

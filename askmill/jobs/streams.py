@@ -115,7 +115,12 @@ def stream_prolific_answerers(
 
 
 def stream_answer_sessions(
-    spark: SparkSession, source: str | Source, *, output: str | None = None, pace: Pace = CATCH_UP, gap_minutes: int = 30
+    spark: SparkSession,
+    source: str | Source,
+    *,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    gap_minutes: int = 30,
 ) -> DataFrame:
     """Group each user's arriving answers into sittings that are separated by pauses."""
     return _run(AnswerSessions(spark, _folder(spark, output), gap_minutes), source, pace, "answers")

@@ -38,9 +38,9 @@ class ResumableImport:
 
     def __init__(self, store: Store):
         self.store = store
-        listing = "file_id bigint, file_name string, status string"
-        self._claims = Table(store.spark, f"{store.folder}/import_claims", f"{listing}, batch string")
-        self.ledger = Table(store.spark, f"{store.folder}/import_ledger", f"{listing}, accepted bigint, rejected bigint")
+        spark, listing = store.spark, "file_id bigint, file_name string, status string"
+        self._claims = Table(spark, f"{store.folder}/import_claims", f"{listing}, batch string")
+        self.ledger = Table(spark, f"{store.folder}/import_ledger", f"{listing}, accepted bigint, rejected bigint")
 
     def run(self, dump_files: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Import every file that the ledger does not list."""

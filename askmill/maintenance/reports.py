@@ -87,7 +87,9 @@ class ReportRun:
         """The row count and control total of each finished report, from what was saved."""
         rows = [
             self.read(name).agg(
-                F.lit(name).alias("report"), F.count("*").alias("row_count"), total(report.control_column).alias("total")
+                F.lit(name).alias("report"),
+                F.count("*").alias("row_count"),
+                total(report.control_column).alias("total"),
             )
             for name, report in REPORTS.items()
         ]

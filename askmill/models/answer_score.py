@@ -31,7 +31,8 @@ def answer_examples(answers: DataFrame, texts: DataFrame) -> DataFrame:
         .dropna(subset=["created_at", "score"])
     )
     delay = seconds_between("asked_at", "created_at")
-    timed = salted_join(distinct, texts.select("question_id", "asked_at"), find_hot_keys(answers, "question_id"), "left")
+    asked = texts.select("question_id", "asked_at")
+    timed = salted_join(distinct, asked, find_hot_keys(answers, "question_id"), "left")
     return timed.withColumns(
         {
             "log_delay": F.when(delay >= 0, F.log1p(delay)).otherwise(0.0),
@@ -57,7 +58,9 @@ def train(examples: DataFrame, texts: DataFrame, folder: str) -> None:
         .agg(F.avg(F.col("label") - F.col("timing_effect") - F.col("author_effect")).alias("label"))
         .join(texts.select("question_id", "text"), "question_id")
     )
-    words = LinearRegression(predictionCol="text_effect", regParam=0.02, elasticNetParam=0.5, solver="l-bfgs", maxIter=6)
+    words = LinearRegression(
+        predictionCol="text_effect", regParam=0.02, elasticNetParam=0.5, solver="l-bfgs", maxIter=6
+    )
     pipeline = Pipeline(stages=[tokenizer(), word_presence(min_share=0.005), words])
     pipeline.fit(training_rows(unexplained, "question_id")).save(f"{folder}/text")
 

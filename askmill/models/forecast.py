@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from askmill.operators.cleaning import drop_missing
 from askmill.sources.scratch import Checkpoint
 
-_HALF_LIFE_DAYS = 180
+_HALF_LIFE_YEARS = 0.5
 # Growth seen over a shorter history than this is not carried forward.
 _MIN_DAYS_FOR_GROWTH = 56
-# A bulk import or a flood of spam counts as no more than this many busy days.
+# The growth curve is level before this, so that a post misdated by centuries cannot make it overflow.
+_MAX_YEARS_OF_GROWTH = 5
+# A bulk import or a flood of spam counts as no more than this many busy days, and no forecast is higher.
 _SPIKE_FACTOR = 2
 
 
@@ -23,34 +25,38 @@ def forecast_posts(posts: DataFrame, start: date, days: int) -> DataFrame:
     The posts are counted by day in one pass. A Poisson regression on those counts, in which recent days weigh
     more and days without posts count as 0, gives a growth rate and a factor for each weekday.
     """
-    spark = posts.sparkSession
+    offset = F.col("offset")
     counts = Checkpoint(
         drop_missing(posts, "created_on")
         .groupBy(F.datediff("created_on", F.lit(start)).alias("offset"))
         .agg(F.count("*").alias("posts"))
     ).frame
-    first, busy_day = counts.where("offset < 0").agg(F.min("offset"), F.percentile_approx("posts", 0.95)).first()
-    first = first or 0
-
-    offset = F.col("offset")
-    years = offset / 365 if -first >= _MIN_DAYS_FOR_GROWTH else F.lit(0.0)
-    weekdays = ((F.pmod(offset, F.lit(7)) == weekday).cast("double") for weekday in range(7))
+    first, busy_day = counts.where(offset < 0).agg(F.min(offset), F.percentile_approx("posts", 0.95)).first()
     calendar = (
-        spark.range(first, days)
+        posts.sparkSession.range(first or 0, days)
         .select(F.col("id").cast("int").alias("offset"))
         .join(counts, "offset", "left")
         .fillna({"posts": 0})
-        .withColumn("features", array_to_vector(F.array(years, *weekdays)))
     )
-    future = calendar.where(offset >= 0)
-    if first == 0:
-        future = future.withColumn("forecast", F.lit(0.0))
+    if first is None:
+        future = calendar.withColumn("forecast", F.lit(0.0))
     else:
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="posts", weightCol="weight", predictionCol="forecast", regParam=1e-4, tol=1e-3
-        )
-        history = calendar.where(offset < 0).withColumns(
-            {"posts": F.least("posts", F.lit(_SPIKE_FACTOR * busy_day)), "weight": F.pow(2.0, offset / _HALF_LIFE_DAYS)}
-        )
-        future = regression.fit(history).transform(future)
+        future = _extrapolate(calendar, with_growth=-first >= _MIN_DAYS_FOR_GROWTH, ceiling=_SPIKE_FACTOR * busy_day)
     return future.select(F.date_add(F.lit(start), offset).alias("day"), "posts", "forecast").orderBy("day")
+
+
+def _extrapolate(calendar: DataFrame, with_growth: bool, ceiling: int) -> DataFrame:
+    """Fit the days with a negative ``offset``, and return the others with their ``forecast``."""
+    offset = F.col("offset")
+    growth = F.greatest(offset / 365, F.lit(-_MAX_YEARS_OF_GROWTH)) if with_growth else F.lit(0.0)
+    weekdays = ((F.pmod(offset, F.lit(7)) == weekday).cast("double") for weekday in range(7))
+    days = calendar.withColumns(
+        {
+            "features": array_to_vector(F.array(growth, *weekdays)),
+            "label": F.least("posts", F.lit(ceiling)),
+            "weight": F.pow(2.0, offset / 365 / _HALF_LIFE_YEARS),
+        }
+    )
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-4, tol=1e-3)
+    predicted = regression.fit(days.where(offset < 0)).transform(days.where(offset >= 0))
+    return predicted.withColumn("forecast", F.least("prediction", F.lit(float(ceiling))))

@@ -36,7 +36,10 @@ def mutual_pairs(questions: DataFrame, answers: DataFrame, min_each_way: int) ->
     return (
         help_links(questions, answers)
         .groupBy(F.least("source", "target").alias("user_a"), F.greatest("source", "target").alias("user_b"))
-        .agg(F.sum(F.when(is_forward, count)).alias("a_helped_b"), F.sum(F.when(~is_forward, count)).alias("b_helped_a"))
+        .agg(
+            F.sum(F.when(is_forward, count)).alias("a_helped_b"),
+            F.sum(F.when(~is_forward, count)).alias("b_helped_a"),
+        )
         .where((F.col("a_helped_b") >= min_each_way) & (F.col("b_helped_a") >= min_each_way))
     )
 

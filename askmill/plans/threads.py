@@ -37,7 +37,8 @@ def bucketed_pairs(questions: DataFrame, answers: DataFrame, buckets: int) -> Da
     hot_answers, hot_questions = find_hot_keys(answers, *key), find_hot_keys(questions, *key)
     answers, questions = _answer_side(answers, key), _question_side(questions, key)
     if hot_answers.estimated_rows + hot_questions.estimated_rows > buckets * MAX_ROWS_PER_BUCKET:
-        return grid_join(_unbucketed(answers), _unbucketed(questions), hot_answers, hot_questions).select(*_PAIR_COLUMNS)
+        pairs = grid_join(_unbucketed(answers), _unbucketed(questions), hot_answers, hot_questions)
+        return pairs.select(*_PAIR_COLUMNS)
 
     is_hot = hot_answers.is_hot | hot_questions.is_hot
     pairs = answers.where(~is_hot).join(questions.where(~is_hot).hint("merge"), key)

@@ -23,7 +23,8 @@ class SameDayBursts(StreamJob):
         self.rules = rules
         tally = "question_id bigint, created_on date, post_type string, user_id int, posts bigint"
         self._tallies = self.table("tallies", tally, ["question_id"], id_section("question_id"))
-        self.bursts = self.table("bursts", "user_id int, question_id bigint, answers bigint", ["user_id", "question_id"])
+        burst = "user_id int, question_id bigint, answers bigint"
+        self.bursts = self.table("bursts", burst, ["user_id", "question_id"])
 
     def transform(self, questions: DataFrame, answers: DataFrame) -> DataFrame:
         posts = all_posts(questions.drop("user_id"), answers).where(F.col("question_id").isNotNull())

@@ -77,7 +77,9 @@ class HourlyChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_minutes: int):
         super().__init__(spark, folder)
         self.late_after_minutes = late_after_minutes
-        schema = "hour_start timestamp, change_kind string, changes bigint, late_changes bigint, last_received_at timestamp"
+        schema = (
+            "hour_start timestamp, change_kind string, changes bigint, late_changes bigint, last_received_at timestamp"
+        )
         self.hours = self.table("hours", schema, ["hour_start", "change_kind"])
         week = F.pmod(F.floor(F.unix_seconds("hour_start") / _SECONDS_PER_WEEK), F.lit(1024))
         self._blocks = self.table("blocks", f"{schema}, block bigint", [*self.hours.key, "block"], week)

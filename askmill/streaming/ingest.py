@@ -16,7 +16,8 @@ class DocumentIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         post = "doc_id string, question_id bigint, user_id int, created_on date, created_at timestamp, score int"
-        self.questions = self.table("questions", f"{post}, closed_on date, closed_at timestamp, title string, body string")
+        question = f"{post}, closed_on date, closed_at timestamp, title string, body string"
+        self.questions = self.table("questions", question)
         self.answers = self.table("answers", f"{post}, answer_id bigint")
         self.quarantine = self.table("quarantine", f"{SCHEMAS['post_documents']}, reason string")
 

@@ -70,7 +70,10 @@ class ProlificAnswerers(StreamJob):
 def _contributions(raw_answers: DataFrame, sign: int) -> DataFrame:
     score = F.col("score").cast("long")
     return clean_answers(raw_answers).select(
-        "user_id", F.lit(sign).alias("answers"), F.when(score.isNotNull(), sign).alias("scored"), (score * sign).alias("points")
+        "user_id",
+        F.lit(sign).alias("answers"),
+        F.when(score.isNotNull(), sign).alias("scored"),
+        (score * sign).alias("points"),
     )
 
 

@@ -22,20 +22,21 @@ ODD_TIMES += ["0000-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "1969-12-31T23:59:
 ODD_TIMES += ["2007-12-31T23:59:59Z", "2008-01-01T00:00:00Z", "2009-01-01T23:59:59Z", "2009-01-02T00:00:00Z"]
 ODD_SCORES = [None, None, 2**31 - 1, -(2**31), 500, 501]
 ODD_TEXTS = [None, "", "NA", " padded ", "12345", '"', '""', 'a,"b"\tc', "\r", "a\r\nb\rc\n", "back\\", '\\"', "#x"]
-ODD_TEXTS += ["😀" * 20, "😀" * 21, "～", "nul\0byte", "line separator"]
+ODD_TEXTS += ["😀" * 20, "😀" * 21, "～", "nul\0byte", "a\N{LINE SEPARATOR}b"]
 PHRASES = ["Java", "Javascript", "JavaScript", "Python", "C++", "C/C++,", "C++C#", "C#5", "Go", "Good", "éGoé", "_Go"]
 PHRASES += ["Ruby", "PHP5", "PHP", "XHTML", "CSSQL", "NoSQL", "SQL", "x.KlomError_2", "Errors", "Exception", "😀Go"]
 PHRASES += ["http://a.example/x", "https://b.example/", "http://c.example/", "http://d.example/", "http:///x"]
-PHRASES += ['<a href="http://bare.example">x</a>', "http://cut.example\n/", "http://cr.example\r/", "HTTP://UP.example/"]
+PHRASES += ['<a href="http://bare.example">x</a>', "http://cut.example\n/", "http://cr.example\r/"]
 PHRASES += ["https://u:p@WWW.www.Host.example.:80?q", "http://É.example/", "http://www./", "http://http://e.example/"]
-PHRASES += ["a.b", "a+b", "(x)", "[y]", "\\Q\\E", "数据库", "plain", "\n", '"quoted, text"']
+PHRASES += ["HTTP://UP.example/", "a.b", "a+b", "(x)", "[y]", "\\Q\\E", "数据库", "plain", "\n", '"quoted, text"']
 TERMS = ["JavaScript", "Java", "Javascript", "", None, "C++", "C", "a.b", "(x)", "[y", "\\E", "\\Q\\E", "数据", "数据库"]
 TERMS += ["SQL", "NoSQL", "Java", "😀G", "😀", "^", "-", "&&", " plain", "\n"]
 BROKEN_DOCUMENTS = [None, "", "null", "[]", '[{"Id":1}]', "7", '{"Id":1', '{"Id":1} x', '{"Id":1}{"Id":2}']
 BROKEN_DOCUMENTS += ['{"Id":1},{"Id":2}', '{"Id":1}]', "{'Id':1}"]
 ODD_DOCUMENTS = ["{}", ' {"Id": 5}\n', '{"id":1,"Id":2}', '{"Id":1.0,"Score":1e2,"ParentId":"3"}', '{"Gone":null}']
 ODD_DOCUMENTS += ['{"Id":9223372036854775807,"Score":2147483648,"OwnerUserId":3000000000}', '{"Score":true}']
-ODD_DOCUMENTS += ['{"Inner":{"Id":9},"Tags":[1],"Title":42,"Body":"\\u00e9\\n\\ud83d\\ude00"}', '{"a.b":1,"Open":false}']
+ODD_DOCUMENTS += ['{"Inner":{"Id":9},"Tags":[1],"Title":42,"Body":"\\u00e9\\n\\ud83d\\ude00"}']
+ODD_DOCUMENTS += ['{"a.b":1,"Open":false}']
 
 
 def awkward_tables(seed=0):
@@ -136,5 +137,7 @@ def _documents(draw):
 
 
 def _bound(draw):
-    odd = [None, "", "30-02-2008", "01-01-08", "2008-01-01", "1/1/2008", "01-01-2008\n", "1-1-0000", "1-1-0001", "31-12-9999"]
-    return _pick(draw, "31-01-2008", odd, draw.choice(["1-1-2008", "30-1-2008", "01-02-2008", "2-01-2009", "5-12-2010"]))
+    odd = [None, "", "30-02-2008", "01-01-08", "2008-01-01", "1/1/2008", "01-01-2008\n"]
+    odd += ["1-1-0000", "1-1-0001", "31-12-9999"]
+    usual = draw.choice(["1-1-2008", "30-1-2008", "01-02-2008", "2-01-2009", "5-12-2010"])
+    return _pick(draw, "31-01-2008", odd, usual)

@@ -93,9 +93,7 @@ def assert_rows(frame, expected, ordered=False):
     actual, expected = rows_of(frame), list(expected)
     if not ordered:
         actual, expected = in_any_order(actual), in_any_order(expected)
-    assert actual == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row) for row in expected
-    ]
+    assert actual == [tuple(map(_tolerant, row)) for row in expected]
 
 
 def assert_as_defined(frame, job, folder):
@@ -153,3 +151,7 @@ def _collected(frame):
 
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
+def _tolerant(value):
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value

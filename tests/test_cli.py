@@ -5,7 +5,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from askmill import Forum, Source
 from askmill.cli import build_parser, main
-from askmill.jobs import all_jobs
+from askmill.jobs import all_jobs, loading
 from askmill.sources.delimited import write_dump
 from tests.support import answer, assert_rows, question, write_forum
 
@@ -60,6 +60,15 @@ def test_posts_from_json_lines_with_mixed_owners(spark, tmp_path):
     assert_rows(answers.select("answer_id", "user_id"), [(1, 83), (2, None)])
 
 
+def test_documents_under_their_inferred_schema(spark, tmp_path):
+    # The last document is cut short on purpose.
+    texts = ['{"Id":1,"Owner":83,"Weight":1,"a.b":true}', '{"Id":2,"Owner":"NA","Weight":0.5,"id":[1]}', '{"Id":3']
+    folder = write_forum(tmp_path, post_documents=[(f"d{n}", "answers", text) for n, text in enumerate(texts)])
+    loaded = loading.inferred_schema_scan(spark, folder)
+    assert loaded.columns == ["doc_id", "Id", "Owner", "Weight", "a.b", "id_"]
+    assert_rows(loaded, [("d0", 1, "83", 1.0, True, None), ("d1", 2, "NA", 0.5, None, "[1]")])
+
+
 def test_posts_from_a_delimited_dump(spark, folder):
     write_dump(Forum(spark, folder).raw("questions"), "questions", f"{folder}/questions.tsv", "tsv")
     assert_rows(Forum(spark, Source(folder, format="tsv")).raw("questions"), [QUESTION])
@@ -77,7 +86,8 @@ def test_posts_from_a_connector_that_takes_collection_names(spark):
         """Stands in for the connector of a document database."""
 
         def reader(self, schema):
-            return Reader({"Id": 1, "Title": self.options["collection"], "Body": self.options["database"]}, schema.names)
+            document = {"Id": 1, "Title": self.options["collection"], "Body": self.options["database"]}
+            return Reader(document, schema.names)
 
     spark.dataSource.register(DocumentStore)
     source = Source(format="DocumentStore", options={"database": "forum"}, location_option="collection")

@@ -39,7 +39,10 @@ def test_delay_quantiles(spark):
 
 
 def test_heavy_domains_among_many_rare_ones(spark):
-    host = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 IN (1, 2, 4) THEN '' WHEN id % 300 = 5 THEN 'light' ELSE string(id) END"
+    host = (
+        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 IN (1, 2, 4) THEN '' "
+        "WHEN id % 300 = 5 THEN 'light' ELSE string(id) END"
+    )
     questions = spark.range(0, 600_000, numPartitions=6).selectExpr(f"concat('http://', {host}, '/') AS body")
     found = sorted(rows_of(sketches.heavy_domains(questions, 0.01)))
     assert found == [("", pytest.approx(6000, abs=600), 600_000), ("hot", pytest.approx(200_000, abs=600), 600_000)]
@@ -53,7 +56,7 @@ def test_heavy_domains_of_the_sample(spark, sample):
 
 
 def test_audience_overlap(spark):
-    questions = spark.sql("SELECT * FROM VALUES (0, 'Go'), (1, 'Go SQL'), (2, 'SQL'), (3, 'PHP') AS q (question_id, body)")
+    questions = spark.sql("VALUES (0, 'Go'), (1, 'Go SQL'), (2, 'SQL'), (3, 'PHP') AS q (question_id, body)")
     answers = spark.range(400_000).select(
         (F.col("id") % 4).alias("question_id"), F.col("id").cast("int").alias("user_id"), F.lit(0).alias("score")
     )

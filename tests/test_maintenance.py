@@ -133,7 +133,8 @@ def test_bucketed_tables_join_without_a_shuffle_unless_buckets_are_too_full(spar
 
 def test_a_resumed_run_of_reports_does_only_what_is_left(spark, awkward, tmp_path):
     output = str(tmp_path / "reports")
-    started = upkeep.run_all_reports(spark, awkward, output=output, reports=["top_domains", "active_users"], stop_after=1)
+    chosen = ["top_domains", "active_users"]
+    started = upkeep.run_all_reports(spark, awkward, output=output, reports=chosen, stop_after=1)
     assert_rows(started.select("report"), [("top_domains",)])
     saved = files_in(f"{output}/top_domains") | files_in(f"{output}/cleaned")
     resumed = upkeep.run_all_reports(spark, str(tmp_path / "source-is-gone"), output=output)

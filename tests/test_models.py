@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from askmill import Forum, Source
-from askmill.jobs import models
+from askmill.jobs import all_jobs, models
 from askmill.models.forecast import forecast_posts
-from tests.support import question, rows_of, write_forum
+from tests.support import large_scale_ways, question, rows_of, side_by_side, write_forum
 
 
-def test_closed_questions_get_higher_probabilities(spark, sample):
-    scored = models.predict_question_closure(spark, sample).toPandas()
+def test_closed_questions_get_higher_probabilities_from_a_saved_model(spark, sample, tmp_path):
+    models.predict_question_closure(spark, sample, output=str(tmp_path / "model"))
+    scored = models.predict_question_closure(spark, sample, output=str(tmp_path / "model"), train=False).toPandas()
     closed, still_open = (scored.probability[scored.closed == state].to_numpy() for state in (True, False))
     assert scored.probability.between(0, 1).all() and scored.question_id.is_unique
     assert (closed[:, None] > still_open).mean() > 0.8
@@ -92,3 +93,17 @@ def test_planted_topics_are_recovered(spark, tmp_path):
     topics = models.question_topics(spark, folder, count=3).toPandas()
     assert sorted("".join({word[0] for word in words}) for _, words in topics.groupby("topic").word) == ["x", "y", "z"]
     assert set(topics.questions) == {300}
+
+
+@pytest.fixture(scope="class")
+def on_awkward(request, spark, awkward):
+    with large_scale_ways(spark):
+        return side_by_side(request, lambda job: getattr(models, job)(spark, awkward).toArrow())
+
+
+@pytest.mark.parametrize("job", [name for name, job in all_jobs().items() if job.__module__ == models.__name__])
+class TestAwkwardTables:
+    def test_faults_and_extremes_give_finite_results(self, on_awkward, job):
+        result = on_awkward[job].result().to_pandas()
+        assert len(result) > 0
+        assert np.isfinite(result.select_dtypes("number")).all(axis=None)
