@@ -60,7 +60,7 @@ def resume_dump_import(
 ) -> DataFrame:
     """Load each delivered dump file once, carrying on after any stop, and return the ledger of files.
 
-    A first import stops after ``trial_files`` files, so that a wrong setting shows within moments. A second
+    A first import stops after about ``trial_files`` files, so that a wrong setting shows early. A second
     one takes up the rest from what the store has on record, as every later run does.
     """
     dump_files = Forum(spark, source).raw("dump_files")

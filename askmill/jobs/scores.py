@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.functions.fields import day_first_parameter
-from askmill.maintenance.reports import SCORE_END, SCORE_START, SCORE_USERS
 from askmill.plans import scores
+from askmill.plans.scores import RANGE_END, RANGE_START, WATCHED_USERS
 from askmill.sources.forum import Forum, Source
 
 
@@ -33,7 +33,7 @@ def daily_user_score_lookup(
 
 
 def user_score_in_range(
-    spark: SparkSession, source: str | Source, *, start: str = SCORE_START, end: str = SCORE_END
+    spark: SparkSession, source: str | Source, *, start: str = RANGE_START, end: str = RANGE_END
 ) -> DataFrame:
     """Total every user's question score between two day-month-year dates, both included."""
     bounds = day_first_parameter(start), day_first_parameter(end)
@@ -44,9 +44,9 @@ def user_score_lookup(
     spark: SparkSession,
     source: str | Source,
     *,
-    start: str = SCORE_START,
-    end: str = SCORE_END,
-    users: Sequence[int] = SCORE_USERS,
+    start: str = RANGE_START,
+    end: str = RANGE_END,
+    users: Sequence[int] = WATCHED_USERS,
 ) -> DataFrame:
     """Total the named users' question score between two day-month-year dates, both included."""
     bounds = day_first_parameter(start), day_first_parameter(end)

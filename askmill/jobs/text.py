@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askmill.functions.terms import LANGUAGES
 from askmill.functions.text import PythonExtractor, extract_error_names, python_extractor
-from askmill.maintenance.reports import TOP_DOMAINS
 from askmill.plans import languages, links, text
 from askmill.plans.engagement import WELL_ANSWERED_OVER
 from askmill.sources.forum import Forum, Source
@@ -75,7 +74,7 @@ def domain_counts(spark: SparkSession, source: str | Source) -> DataFrame:
     return links.domain_counts(Forum(spark, source).questions())
 
 
-def top_domains(spark: SparkSession, source: str | Source, *, top: int = TOP_DOMAINS) -> DataFrame:
+def top_domains(spark: SparkSession, source: str | Source, *, top: int = links.TOP_DOMAINS) -> DataFrame:
     """Rank the domains most often linked from question bodies."""
     return links.top_domains(Forum(spark, source).questions(), top)
 

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askmill.operators.skew import find_hot_keys, salted_join
 from askmill.sources.delimited import accepted, records_of_deliveries
 from askmill.sources.schemas import COLLECTIONS, POST_COLUMNS
 from askmill.sources.scratch import cached
 from askmill.sources.store import Store
 from askmill.sources.table import Table
 
-# The most files whose work a stop can undo.
+# A stop undoes at most one batch. A very large backlog makes the batches larger, not ever more numerous.
 FILES_PER_BATCH = 100_000
+_MAX_BATCHES = 50
 
 
 def load_records(records: DataFrame, store: Store, label: str = "") -> None:
@@ -44,18 +46,27 @@ class ResumableImport:
 
     def run(self, dump_files: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Import every file that the ledger does not list."""
-        while self.run_batch(dump_files, files_per_batch):
-            pass
+        size = files_per_batch
+        while left := self.run_batch(dump_files, size):
+            size = max(size, left // _MAX_BATCHES)
 
-    def run_batch(self, dump_files: DataFrame, max_files: int) -> bool:
-        """Finish the open batch or import the next ``max_files`` files. Tell whether there was work to do."""
+    def run_batch(self, dump_files: DataFrame, size: int) -> int:
+        """Finish the open batch, or import about ``size`` further files. Return the number of files left."""
         label = f"import-{len(self.ledger.labels()) + 1}"
         if label not in self._claims.labels():
-            with cached(self._next_files(dump_files, max_files)) as files:
-                if files.isEmpty():
-                    return False
-                self._claims.append(self._with_status(files).withColumn("batch", F.lit(label)), label)
-
+            pending = self._pending(dump_files)
+            backlog = pending.count()
+            if backlog == 0:
+                return 0
+            if backlog > size:
+                # The cut is compared as a double, which is how the estimate holds it.
+                (cut,) = pending.approxQuantile("file_id", [size / backlog], 1e-5)
+                pending = pending.where(F.col("file_id").cast("double") <= cut)
+            self._claims.append(self._with_status(pending).withColumn("batch", F.lit(label)), label)
+        self._load(dump_files, label)
+        return self._pending(dump_files).count()
+
+    def _load(self, dump_files: DataFrame, label: str) -> None:
         claim = self._claims.read().where(F.col("batch") == label)
         first_id, last_id = claim.agg(F.min("file_id"), F.max("file_id")).first()
         to_load = dump_files.where(F.col("file_id").between(first_id, last_id)).join(
@@ -67,11 +78,10 @@ class ResumableImport:
                 F.count_if(F.col("problem").isNull()).alias("accepted"), F.count("problem").alias("rejected")
             )
             self.ledger.append(claim.join(counts, "file_id", "left").fillna(0), label)
-        return True
 
-    def _next_files(self, dump_files: DataFrame, max_files: int) -> DataFrame:
+    def _pending(self, dump_files: DataFrame) -> DataFrame:
         listed = dump_files.select("file_id", "file_name", "collection_name")
-        return listed.join(self.ledger.read(), "file_id", "left_anti").orderBy("file_id").limit(max_files)
+        return listed.join(self.ledger.read(), "file_id", "left_anti")
 
     def _with_status(self, files: DataFrame) -> DataFrame:
         is_known = F.col("collection_name").isin(*COLLECTIONS)
@@ -82,4 +92,5 @@ class ResumableImport:
             .join(self.ledger.read().where(F.col("status") == "loaded"), "file_name", "left_anti")
         )
         status = F.when(~is_known, "skipped").when(F.col("file_id") == F.col("first_id"), "loaded").otherwise("repeat")
-        return files.join(first_deliveries, "file_name", "left").withColumn("status", status)
+        compared = salted_join(files, first_deliveries, find_hot_keys(files, "file_name"), "left")
+        return compared.withColumn("status", status)

@@ -14,11 +14,6 @@ from askmill.plans import engagement, languages, links, scores
 from askmill.sources.forum import Forum
 from askmill.sources.table import Table
 
-# The standard reports' parameters: the length of the domain ranking, and the period and users to look up.
-TOP_DOMAINS = 20
-SCORE_START, SCORE_END = "01-01-2008", "01-01-2009"
-SCORE_USERS = (1580, 4101, 18051, 18866, 2376109)
-
 
 @dataclass(frozen=True)
 class Report:
@@ -30,8 +25,8 @@ class Report:
 
 
 def _user_score_lookup(questions: DataFrame, _: DataFrame) -> DataFrame:
-    start, end = day_first_parameter(SCORE_START), day_first_parameter(SCORE_END)
-    return scores.user_score_in_range(scores.of_users(questions, SCORE_USERS), start, end)
+    start, end = day_first_parameter(scores.RANGE_START), day_first_parameter(scores.RANGE_END)
+    return scores.user_score_in_range(scores.of_users(questions, scores.WATCHED_USERS), start, end)
 
 
 REPORTS = {
@@ -39,7 +34,7 @@ REPORTS = {
         lambda questions, _: languages.language_mentions(questions), "language string, mentions bigint", "mentions"
     ),
     "top_domains": Report(
-        lambda questions, _: links.top_domains(questions, TOP_DOMAINS), "domain string, links bigint", "links"
+        lambda questions, _: links.top_domains(questions, links.TOP_DOMAINS), "domain string, links bigint", "links"
     ),
     "daily_user_score": Report(
         lambda questions, answers: scores.daily_user_score(all_posts(questions, answers)),

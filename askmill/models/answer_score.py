@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.models.texts import tokenizer, training_rows, word_presence
+from askmill.models.texts import fit_on_words, training_rows, word_presence
 from askmill.operators.skew import find_hot_keys, salted_join
 from askmill.plans.questions import seconds_between
 
@@ -61,8 +61,7 @@ def train(examples: DataFrame, texts: DataFrame, folder: str) -> None:
     words = LinearRegression(
         predictionCol="text_effect", regParam=0.02, elasticNetParam=0.5, solver="l-bfgs", maxIter=6
     )
-    pipeline = Pipeline(stages=[tokenizer(), word_presence(min_share=0.005), words])
-    pipeline.fit(training_rows(unexplained, "question_id")).save(f"{folder}/text")
+    fit_on_words(unexplained, word_presence(min_share=0.005), words).save(f"{folder}/text")
 
 
 def predict(examples: DataFrame, texts: DataFrame, folder: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Will a question be closed? A logistic regression on the words of its title and body."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.models.texts import tokenizer, training_rows, word_presence
+from askmill.models.texts import fit_on_words, word_presence
 
 PREDICTION_SCHEMA = "question_id bigint, closed boolean, probability double"
 
@@ -16,8 +16,7 @@ def train(texts: DataFrame, folder: str) -> None:
     examples = texts.select("question_id", "text", F.col("closed").cast("double").alias("label"))
     # Few words bear on closing. The elastic net drops the rest.
     classifier = LogisticRegression(family="binomial", regParam=0.02, elasticNetParam=0.5, maxIter=12)
-    pipeline = Pipeline(stages=[tokenizer(), word_presence(min_share=0.005), classifier])
-    pipeline.fit(training_rows(examples, "question_id")).save(folder)
+    fit_on_words(examples, word_presence(min_share=0.005), classifier).save(folder)
 
 
 def predict(texts: DataFrame, folder: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.terms import LANGUAGES, term_pattern
-from askmill.models.texts import tokenizer, training_rows, word_presence
+from askmill.models.texts import fit_on_words, word_presence
 
 PREDICTION_SCHEMA = "question_id bigint, stated_language string, predicted_language string"
 
@@ -20,15 +20,14 @@ def train(texts: DataFrame, folder: str, terms: Sequence[str] = LANGUAGES) -> No
     labels = StringIndexer(inputCol="stated_language", outputCol="label")
     # The complement form is not drawn towards the languages that have most questions.
     classifier = NaiveBayes(modelType="complement")
-    pipeline = Pipeline(stages=[labels, tokenizer(), word_presence(min_share=0.0005), classifier])
-    pipeline.fit(_without_names(training_rows(stated, "question_id"), terms)).save(folder)
+    fit_on_words(_without_names(stated, terms), labels, word_presence(min_share=0.0005), classifier).save(folder)
 
 
 def predict(texts: DataFrame, folder: str, terms: Sequence[str] = LANGUAGES) -> DataFrame:
     """Each question's ``predicted_language`` under the saved model, beside the one that it states."""
-    labels, *stages = PipelineModel.load(folder).stages
+    tokenizer, labels, *stages = PipelineModel.load(folder).stages
     language = F.lit(list(labels.labels))[F.col("prediction").cast("int")]
-    scored = PipelineModel(stages).transform(_without_names(texts, terms))
+    scored = PipelineModel([tokenizer, *stages]).transform(_without_names(texts, terms))
     return scored.select("question_id", "stated_language", language.alias("predicted_language"))
 
 

@@ -80,6 +80,7 @@ def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys:
         .select(F.xxhash64(*key).alias("hash"))
         .rollup("hash")
         .agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
+        .where(F.col("hash").isNull() | (F.col("rows") > MIN_HOT_ROWS))
         .orderBy(F.desc("rows"))
         .take(2 * partitions + 1)
     )

@@ -1 +1,4 @@
-"""The forum analyses, as functions from DataFrames to DataFrames."""
+"""The forum analyses, as functions from DataFrames to DataFrames.
+
+Most only build a plan. Those that look for hot keys, iterate or reuse a large step run Spark jobs when called.
+"""

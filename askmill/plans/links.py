@@ -11,6 +11,8 @@ from askmill.operators.counting import count_items, count_items_and_rows
 from askmill.operators.itemsets import frequent_sets
 from askmill.sources.scratch import Checkpoint
 
+TOP_DOMAINS = 20
+
 
 def domain_counts(questions: DataFrame) -> DataFrame:
     """The links to each domain, most linked first and then by name."""

@@ -10,6 +10,8 @@ from askmill.functions.terms import LANGUAGES, extract_terms
 from askmill.functions.text import Extractor, shorten
 from askmill.operators.counting import count_items
 
+_MAX_PREVIEW_TASKS = 8_192
+
 
 def question_matches(questions: DataFrame, terms: Sequence[str] = LANGUAGES) -> DataFrame:
     """Every language and domain found in each question row, numbered from 1 per ``kind`` in text order."""
@@ -33,5 +35,7 @@ def extractor_counts(questions: DataFrame, extractor: Extractor) -> DataFrame:
 def preview(questions: DataFrame, top: int, width: int) -> DataFrame:
     """The highest-scoring question rows, with title and body cut to ``width`` characters for display."""
     ties = (F.asc_nulls_last(name) for name in ("question_id", "title", "body"))
-    best = questions.select("question_id", "score", "title", "body").orderBy(F.desc("score"), *ties).limit(top)
+    # Each task hands in its own best rows, bodies included, so a scan of very many files is gathered first.
+    rows = questions.select("question_id", "score", "title", "body").coalesce(_MAX_PREVIEW_TASKS)
+    best = rows.orderBy(F.desc("score"), *ties).limit(top)
     return best.withColumns({name: shorten(F.col(name), width) for name in ("title", "body")})

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askmill.operators.skew import find_hot_keys, salted_join
-from askmill.sources.files import finished_folders
+from askmill.sources.files import finished_folders, size_in_bytes
 
-# Writes after which the table is rewritten as one, which bounds the work of reading it.
+# After every so many writes a keyed table is rewritten as one, if they add up to a share of its size that is worth
+# it. That keeps rewriting proportional to writing. The last limit bounds the number of folders that a read lists.
 COMPACT_AFTER = 32
+_COMPACT_AT_SHARE = 0.25
+_MAX_LIVE_WRITES = 1_024
 
 
 def id_section(column: str) -> Column:
@@ -84,16 +87,17 @@ class Table:
 
     def lookup(self, keys: DataFrame, before: str = "") -> DataFrame:
         """Like :meth:`read`, for the rows that match ``keys`` in all its columns, which are key columns."""
-        layers = self._layers(before)
-        if self._section is not None and any(layers):
-            sections = [section for (section,) in keys.select(self._section).distinct().collect()]
-            layers = [rows and rows.where(F.col("section").isin(sections)) for rows in layers]
 
-        def matching(rows: DataFrame) -> DataFrame:
+        def matching(rows: DataFrame | None) -> DataFrame | None:
+            if rows is None:
+                return None
+            if self._section is not None:
+                sections = keys.select(self._section).distinct().collect()
+                rows = rows.where(F.col("section").isin([section for (section,) in sections]))
             hot = find_hot_keys(rows, *keys.columns)
             return salted_join(rows, keys.distinct(), hot, "left_semi", nulls_match=True)
 
-        return self._overlay(*(rows and matching(rows) for rows in layers))
+        return self._overlay(*map(matching, self._layers(before)))
 
     def superseded(self) -> list[str]:
         """Folders that reads no longer use. They are left for the table's owner to archive or delete."""
@@ -112,7 +116,7 @@ class Table:
     def _overlay(self, added: DataFrame | None, updates: DataFrame | None) -> DataFrame:
         names = self.schema.names
         if updates is None:
-            return added.select(names) if added else self.spark.range(0).select(self._conform([]))
+            return self.spark.range(0).select(self._conform([])) if added is None else added.select(names)
         values = [name for name in updates.columns if name not in self.key]
         newest = F.max_by(F.struct(*values), "write").alias("newest")
         latest = updates.groupBy(self.key).agg(newest).select(*self.key, "newest.*")
@@ -136,7 +140,7 @@ class Table:
         writes = self._writes()
         if label and any(write.label == label for write in writes):
             return
-        if kind != "replace" and self.key and len(_since_replacement(writes)) >= COMPACT_AFTER:
+        if kind != "replace" and self.key and self._is_due_for_compaction(_since_replacement(writes)):
             self.replace(self.read())
             writes = self._writes()
 
@@ -152,6 +156,12 @@ class Table:
             f"{self.path}/write={number:09d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
         )
 
+    def _is_due_for_compaction(self, live: list[_Write]) -> bool:
+        if not live or len(live) % COMPACT_AFTER:
+            return False
+        oldest, *newer = (size_in_bytes(self.spark, write.folder) for write in live)
+        return sum(newer) >= _COMPACT_AT_SHARE * oldest or len(live) >= _MAX_LIVE_WRITES
+
     def _conform(self, present: list[str]) -> list[Column]:
         return [
             (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)

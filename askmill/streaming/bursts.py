@@ -31,19 +31,21 @@ class SameDayBursts(StreamJob):
         return drop_missing(posts, "created_on").select("question_id", "created_on", "post_type", "user_id")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        key = ["question_id", "created_on"]
         with self.staged(batch.groupBy(batch.columns).agg(F.count("*").alias("posts"))) as arrived:
+            earlier = self._tallies.lookup(arrived.select("question_id"), before=label)
+            self.bursts.upsert(self._bursts_in(earlier.unionByName(arrived)), label)
             self._tallies.append(arrived, label)
-            tallies = self._tallies.lookup(arrived.select("question_id"))
-            asked = tallies.where("post_type = 'question'").groupBy(key).agg(F.sum("posts").alias("copies"))
-            answered = tallies.where("post_type = 'answer'")
-            bursts = (
-                salted_join(answered, asked, find_hot_keys(answered, *key))
-                .groupBy("user_id", "question_id")
-                .agg(F.sum(F.col("posts") * F.col("copies")).alias("answers"))
-                .where(F.col("answers") > self.rules.burst_over)
-            )
-            self.bursts.upsert(bursts, label)
 
     def result(self) -> DataFrame:
         return self.bursts.read()
+
+    def _bursts_in(self, tallies: DataFrame) -> DataFrame:
+        key = ["question_id", "created_on"]
+        asked = tallies.where("post_type = 'question'").groupBy(key).agg(F.sum("posts").alias("copies"))
+        answered = tallies.where("post_type = 'answer'")
+        return (
+            salted_join(answered, asked, find_hot_keys(answered, *key))
+            .groupBy("user_id", "question_id")
+            .agg(F.sum(F.col("posts") * F.col("copies")).alias("answers"))
+            .where(F.col("answers") > self.rules.burst_over)
+        )

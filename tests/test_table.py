@@ -68,6 +68,14 @@ def test_compaction_keeps_rows_and_labels_and_deletes_nothing(table, rows, monke
     assert [Path(folder).is_dir() for folder in table.superseded()] == [True, True]
 
 
+def test_small_updates_do_not_get_a_large_table_rewritten(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AFTER", 2)
+    table.replace(spark.range(2000).selectExpr("id * 10 AS key", "sha1(string(id)) AS value"))
+    for number in range(2):
+        table.upsert(rows(f"({number}, 'new')"))
+    assert table.superseded() == []
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_is_tidied(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = Checkpoint(spark.range(3)).frame
