@@ -15,6 +15,7 @@ from askmill.session import build_session
 from askmill.sources.forum import Source
 from askmill.sources.scratch import tidy_scratch
 
+_ROWS = 20
 # Jobs whose input is worth a look before their result.
 _SHOWN_FIRST = {scores.daily_user_score: scores.union_post_scores}
 
@@ -32,9 +33,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if options.save:
             result.write.format(options.save_format).option("header", "true").save(options.save)
             return
+        rows = options.rows or max(_ROWS, getattr(options, "top", 0))
         if options.job in _SHOWN_FIRST:
-            _SHOWN_FIRST[options.job](spark, source).show(options.rows, options.cell_width)
-        result.show(options.rows, options.cell_width)
+            _SHOWN_FIRST[options.job](spark, source).show(rows, options.cell_width)
+        result.show(rows, options.cell_width)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -64,7 +66,7 @@ def _shared_options() -> argparse.ArgumentParser:
     reading.add_argument("--option", **pairs, help="option for the reader of posts")
     reading.add_argument("--location-option", default="path", help="a connector's option for a collection's name")
     result = shared.add_argument_group("result")
-    result.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
+    result.add_argument("--rows", type=int, help=f"rows to print (default: {_ROWS}, or --top if that is more)")
     result.add_argument("--cell-width", type=int, default=60, help="characters to print of a cell, 0 for all")
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder instead")
     result.add_argument("--save-format", default="parquet", help="format for --save (default: parquet)")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # What stands before a question's id in a link within the forum.
 QUESTION_URL = "https://forum.example/questions/"
 
+# What follows a link's scheme: up to the next slash, and up to the first character that no host name has.
 _DOMAIN = r"https?://([^/\n]*+)/"
 _AUTHORITY = r"""(?i)https?://([^ \t\r\n/?#'"<>()]*+)"""
 

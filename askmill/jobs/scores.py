@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.functions.fields import day_first_parameter
+from askmill.operators.cleaning import may_belong_to, may_fall_within
 from askmill.plans import scores
-from askmill.plans.scores import RANGE_END, RANGE_START, WATCHED_USERS
+from askmill.plans.scores import FOLLOWED_USERS, RANGE_END, RANGE_START, WATCHED_USERS
 from askmill.sources.forum import Forum, Source
 
 
@@ -26,10 +27,11 @@ def daily_user_score(spark: SparkSession, source: str | Source) -> DataFrame:
 
 
 def daily_user_score_lookup(
-    spark: SparkSession, source: str | Source, *, users: Sequence[int] = (26, 83)
+    spark: SparkSession, source: str | Source, *, users: Sequence[int] = FOLLOWED_USERS
 ) -> DataFrame:
     """Show the daily scores of the named users."""
-    return scores.daily_user_score(scores.of_users(Forum(spark, source).posts(), users))
+    posts = Forum(spark, source).posts(may_belong_to(users))
+    return scores.daily_user_score(scores.of_users(posts, users))
 
 
 def user_score_in_range(
@@ -37,7 +39,7 @@ def user_score_in_range(
 ) -> DataFrame:
     """Total every user's question score between two day-month-year dates, both included."""
     bounds = day_first_parameter(start), day_first_parameter(end)
-    return scores.user_score_in_range(Forum(spark, source).questions(), *bounds)
+    return scores.user_score_in_range(Forum(spark, source).questions(may_fall_within(*bounds)), *bounds)
 
 
 def user_score_lookup(
@@ -50,7 +52,8 @@ def user_score_lookup(
 ) -> DataFrame:
     """Total the named users' question score between two day-month-year dates, both included."""
     bounds = day_first_parameter(start), day_first_parameter(end)
-    return scores.user_score_in_range(scores.of_users(Forum(spark, source).questions(), users), *bounds)
+    questions = Forum(spark, source).questions(may_fall_within(*bounds) & may_belong_to(users))
+    return scores.user_score_in_range(scores.of_users(questions, users), *bounds)
 
 
 def score_request_totals(spark: SparkSession, source: str | Source) -> DataFrame:

@@ -1,12 +1,14 @@
 """Checking, merging and publishing the collections."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.maintenance import merges, publishing
 from askmill.maintenance.reports import REPORTS, ReportRun
+from askmill.operators.cleaning import may_fall_within
 from askmill.plans import changes, quality, scores, threads
 from askmill.sources.forum import Forum, Source
 from askmill.sources.schemas import COLLECTIONS, QUESTION_COLUMNS
@@ -87,10 +89,11 @@ def publish_posts_by_year(
 
     Where the posts are already published, only ``refresh_year`` is written.
     """
-    posts, output = Forum(spark, source).posts(), output or new_folder(spark, "posts")
+    forum, output = Forum(spark, source), output or new_folder(spark, "posts")
     if not publishing.is_published(spark, output):
-        publishing.publish_by_year(posts, output)
-    publishing.replace_year(posts, output, refresh_year)
+        publishing.publish_by_year(forum.posts(), output)
+    that_year = may_fall_within(date(refresh_year, 1, 1), date(refresh_year, 12, 31))
+    publishing.replace_year(forum.posts(that_year), output, refresh_year)
     return publishing.yearly_summary(publishing.read_published(spark, output))
 
 

@@ -62,7 +62,7 @@ class ResumableImport:
                 # The cut is compared as a double, which is how the estimate holds it.
                 (cut,) = pending.approxQuantile("file_id", [size / backlog], 1e-5)
                 pending = pending.where(F.col("file_id").cast("double") <= cut)
-            self._claims.append(self._with_status(pending).withColumn("batch", F.lit(label)), label)
+            self._claims.append(self._with_status(pending, backlog).withColumn("batch", F.lit(label)), label)
         self._load(dump_files, label)
         return self._pending(dump_files).count()
 
@@ -83,7 +83,7 @@ class ResumableImport:
         listed = dump_files.select("file_id", "file_name", "collection_name")
         return listed.join(self.ledger.read(), "file_id", "left_anti")
 
-    def _with_status(self, files: DataFrame) -> DataFrame:
+    def _with_status(self, files: DataFrame, backlog: int) -> DataFrame:
         is_known = F.col("collection_name").isin(*COLLECTIONS)
         first_deliveries = (
             files.where(is_known)
@@ -92,5 +92,5 @@ class ResumableImport:
             .join(self.ledger.read().where(F.col("status") == "loaded"), "file_name", "left_anti")
         )
         status = F.when(~is_known, "skipped").when(F.col("file_id") == F.col("first_id"), "loaded").otherwise("repeat")
-        compared = salted_join(files, first_deliveries, find_hot_keys(files, "file_name"), "left")
+        compared = salted_join(files, first_deliveries, find_hot_keys(files, "file_name", known_rows=backlog), "left")
         return compared.withColumn("status", status)

@@ -1,10 +1,18 @@
 """From raw collections to typed posts. Every analysis reads owners and dates through these functions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.fields import parse_post_date, parse_post_time, parse_user_id
 
+# With more users than this, parsing an owner is cheaper than searching it for each of them.
+_MAX_USERS_TO_PUSH_DOWN = 20
+
 
 def clean_questions(raw: DataFrame, *keep: str) -> DataFrame:
     """Typed questions, one for each raw row, after any columns named in ``keep``.
@@ -45,6 +53,22 @@ def all_posts(questions: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def may_fall_within(start: date, end: date) -> Column:
+    """A test of raw posts that all those dated from ``start`` through ``end`` pass.
+
+    Valid times sort as text just as they do in time. So unlike a test of the parsed date this one reaches the
+    files, whose statistics let Spark skip other periods unread.
+    """
+    return F.col("creationdate").between(f"{start.isoformat()}T00:00:00Z", f"{end.isoformat()}T23:59:59Z")
+
+
+def may_belong_to(users: Sequence[int]) -> Column:
+    """A test of raw posts that all those of the users pass, however their ids are padded. It reaches the files."""
+    if not 0 < len(users) <= _MAX_USERS_TO_PUSH_DOWN:
+        return F.lit(True)
+    return reduce(or_, (F.col("owneruserid").contains(str(abs(user))) for user in users))
+
+
 def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, with later filters on ``columns`` kept from computing them again.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.operators.graph import Adjacency, flatten_levels, merge_vertices
-from askmill.operators.skew import find_hot_keys, salted_join
+from askmill.operators.skew import HotKeys, find_hot_keys, salted_join
 from askmill.sources.scratch import Checkpoint
 
 _ONE_RESTS_IN = 5
@@ -31,9 +31,11 @@ def find_communities(edges: DataFrame, sweeps: Sequence[int]) -> DataFrame:
 
     def settle(graph: DataFrame, start: DataFrame, sweep_numbers: range) -> Checkpoint:
         state = Checkpoint(start)
+        vertices = state.frame.count()
         with Adjacency(graph.where("source != target")) as adjacency:
             for sweep in sweep_numbers:
-                state.advance(_move_vertices(adjacency, state.frame, total_weight, sweep))
+                large = find_hot_keys(state.frame, "group", known_rows=vertices)
+                state.advance(_move_vertices(adjacency, state.frame, large, total_weight, sweep))
         return state
 
     graph, levels = edges, []
@@ -46,14 +48,16 @@ def find_communities(edges: DataFrame, sweeps: Sequence[int]) -> DataFrame:
     return settle(edges, coarse, range(1, 1 + _REFINING_SWEEPS)).frame.select("vertex", "group")
 
 
-def _move_vertices(adjacency: Adjacency, state: DataFrame, total_weight: float, sweep: int) -> DataFrame:
+def _move_vertices(
+    adjacency: Adjacency, state: DataFrame, large_groups: HotKeys, total_weight: float, sweep: int
+) -> DataFrame:
     """Move vertices to the neighbouring community that gains most.
 
     If all moved at once, neighbours would keep trading places. So a different part of them rests in each
     sweep, and in sweep 0, when all are still alone, a vertex only joins a stronger one.
     """
     volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
-    members = salted_join(state, volumes, find_hot_keys(state, "group")).drop("strength")
+    members = salted_join(state, volumes, large_groups).drop("strength")
     offers = adjacency.send(members).select(F.col("target").alias("vertex"), "group", "volume", "weight")
     options = (
         offers.unionByName(members.withColumn("weight", F.lit(0)))

@@ -24,7 +24,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     while unfinished not in (0, before):
         going = chains.frame.where(~F.col("done"))
         onward = chains.frame.select(F.struct("end", "hops", "done").alias("on"), F.col("source").alias("end"))
-        extended = salted_join(going, onward, find_hot_keys(going, "end"), "left").select(
+        extended = salted_join(going, onward, find_hot_keys(going, "end", known_rows=unfinished), "left").select(
             "source",
             "target",
             F.coalesce("on.end", "end").alias("end"),

@@ -17,9 +17,10 @@ from askmill.operators.ordered import top_per_group
 from askmill.operators.skew import find_hot_keys, salted_join
 from askmill.sources.scratch import Checkpoint
 
-# The day-month-year period and the users of the standard score report.
+# The day-month-year period of the standard score report, its users, and the users followed day by day.
 RANGE_START, RANGE_END = "01-01-2008", "01-01-2009"
 WATCHED_USERS = (1580, 4101, 18051, 18866, 2376109)
+FOLLOWED_USERS = (26, 83)
 
 
 def of_users(posts: DataFrame, users: Sequence[int]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from askmill.functions.delimited import split_fields, split_records, unquote
 from askmill.functions.fields import parse_integer
 from askmill.operators.cleaning import compute_once
-from askmill.sources.schemas import COLLECTION_FIELDS, COLLECTIONS, POST_COLUMNS, POST_FIELDS
+from askmill.sources.schemas import COLLECTION_FIELDS, COLLECTIONS, POST_COLUMNS, POST_FIELDS, spelled_schema
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 
@@ -26,6 +26,7 @@ def csv_options(file_type: str) -> dict[str, str]:
         "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
@@ -39,8 +40,9 @@ def write_dump(raw: DataFrame, collection: str, folder: str, file_type: str = "c
 
 def read_dump(spark: SparkSession, collection: str, folder: str, file_type: str = "csv") -> DataFrame:
     """Read what :func:`write_dump` wrote, under the declared schema. Any malformed record is an error."""
-    schema = ", ".join(f"{field.lower()} {POST_FIELDS[field]}" for field in COLLECTION_FIELDS[collection])
-    return spark.read.options(**csv_options(file_type)).csv(folder, schema, lineSep="\n", mode="FAILFAST")
+    reader = spark.read.options(**csv_options(file_type))
+    rows = reader.csv(folder, spelled_schema(collection), lineSep="\n", mode="FAILFAST")
+    return rows.toDF(*(name.lower() for name in rows.columns))
 
 
 def records_of_files(spark: SparkSession, location: str, file_type: str, collection: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from askmill.operators.cleaning import all_posts, clean_answers, clean_questions
 from askmill.sources.delimited import SEPARATORS, csv_options
 from askmill.sources.documents import readable_posts
 from askmill.sources.files import is_file
-from askmill.sources.schemas import COLLECTION_FIELDS, COLLECTIONS, POST_FIELDS, SCHEMAS, column_types, ddl
+from askmill.sources.schemas import COLLECTION_FIELDS, COLLECTIONS, SCHEMAS, column_types, spelled_schema
 from askmill.sources.store import Store
 
 
@@ -54,17 +54,19 @@ class Forum:
         self.spark = spark
         self.source = source if isinstance(source, Source) else Source(str(source))
 
-    def questions(self) -> DataFrame:
-        """The cleaned questions."""
-        return clean_questions(self.raw("questions"))
+    def questions(self, raw_filter: Column | None = None) -> DataFrame:
+        """The cleaned questions. A ``raw_filter`` on the uncleaned columns can spare reading and parsing."""
+        raw = self.raw("questions")
+        return clean_questions(raw if raw_filter is None else raw.where(raw_filter))
 
-    def answers(self) -> DataFrame:
-        """The cleaned answers."""
-        return clean_answers(self.raw("answers"))
+    def answers(self, raw_filter: Column | None = None) -> DataFrame:
+        """The cleaned answers, filtered like :meth:`questions`."""
+        raw = self.raw("answers")
+        return clean_answers(raw if raw_filter is None else raw.where(raw_filter))
 
-    def posts(self) -> DataFrame:
+    def posts(self, raw_filter: Column | None = None) -> DataFrame:
         """The cleaned questions and answers in one table."""
-        return all_posts(self.questions(), self.answers())
+        return all_posts(self.questions(raw_filter), self.answers(raw_filter))
 
     def raw(self, table: str) -> DataFrame:
         """A table as it is kept."""
@@ -100,5 +102,5 @@ class Forum:
             reader = reader.format("csv").options(**csv_options(source.format), mode="FAILFAST")
         else:
             reader = reader.format(source.format)
-        as_spelled = ddl({name: POST_FIELDS[name] for name in fields})
-        return reader.schema(as_spelled).options(**options).load().select(*fields).toDF(*column_types(fields))
+        rows = reader.schema(spelled_schema(table)).options(**options).load()
+        return rows.select(*fields).toDF(*column_types(fields))

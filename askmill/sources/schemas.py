@@ -30,6 +30,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
+def spelled_schema(collection: str) -> str:
+    """A collection's schema under the names that dump files and stored documents use."""
+    return ddl({field: POST_FIELDS[field] for field in COLLECTION_FIELDS[collection]})
+
+
 POST_COLUMNS = column_types(POST_FIELDS)
 QUESTION_COLUMNS = column_types(COLLECTION_FIELDS["questions"])
 ANSWER_COLUMNS = column_types(COLLECTION_FIELDS["answers"])

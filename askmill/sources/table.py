@@ -6,7 +6,7 @@ the older rows. A table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -83,54 +83,54 @@ class Table:
 
     def read(self, before: str = "") -> DataFrame:
         """All rows; as they stood before the write labelled ``before``, if that has happened."""
-        return self._overlay(*self._layers(before))
+        return self._overlay(self._live_writes(before), self._scan)
 
     def lookup(self, keys: DataFrame, before: str = "") -> DataFrame:
         """Like :meth:`read`, for the rows that match ``keys`` in all its columns, which are key columns."""
+        writes, in_sections = self._live_writes(before), F.lit(True)
+        if writes and self._section is not None:
+            sections = keys.select(self._section).distinct().collect()
+            in_sections = F.col("section").isin([section for (section,) in sections])
 
-        def matching(rows: DataFrame | None) -> DataFrame | None:
-            if rows is None:
-                return None
-            if self._section is not None:
-                sections = keys.select(self._section).distinct().collect()
-                rows = rows.where(F.col("section").isin([section for (section,) in sections]))
+        def scan_matches(some_writes: list[_Write]) -> DataFrame:
+            rows = self._scan(some_writes).where(in_sections)
             hot = find_hot_keys(rows, *keys.columns)
             return salted_join(rows, keys.distinct(), hot, "left_semi", nulls_match=True)
 
-        return self._overlay(*map(matching, self._layers(before)))
+        return self._overlay(writes, scan_matches)
 
     def superseded(self) -> list[str]:
         """Folders that reads no longer use. They are left for the table's owner to archive or delete."""
         writes = self._writes()
         return [write.folder for write in writes[: len(writes) - len(_since_replacement(writes))]]
 
-    def _layers(self, before: str) -> tuple[DataFrame | None, DataFrame | None]:
-        """The rows that were added and the updates to them. Each is None if there was no such write."""
-        writes = self._writes()
-        if before:
-            writes = list(takewhile(lambda write: write.label != before, writes))
-        writes = _since_replacement(writes)
-        updates = [write for write in writes if write.kind == "upsert"]
-        return self._scan([write for write in writes if write not in updates]), self._scan(updates)
+    def _live_writes(self, before: str) -> list[_Write]:
+        return _since_replacement(list(takewhile(lambda write: not before or write.label != before, self._writes())))
 
-    def _overlay(self, added: DataFrame | None, updates: DataFrame | None) -> DataFrame:
+    def _overlay(self, writes: list[_Write], scan: Callable[[list[_Write]], DataFrame]) -> DataFrame:
+        """Each key's newest update, and the added rows that no later update has replaced."""
         names = self.schema.names
-        if updates is None:
-            return self.spark.range(0).select(self._conform([])) if added is None else added.select(names)
-        values = [name for name in updates.columns if name not in self.key]
-        newest = F.max_by(F.struct(*values), "write").alias("newest")
-        latest = updates.groupBy(self.key).agg(newest).select(*self.key, "newest.*")
+        additions = [write for write in writes if write.kind != "upsert"]
+        upserts = [write for write in writes if write.kind == "upsert"]
+        if not upserts:
+            return scan(additions).select(names) if additions else self.spark.range(0).select(self._conform([]))
+
+        latest = updates = scan(upserts)
+        if len(upserts) > 1:
+            values = [name for name in updates.columns if name not in self.key]
+            newest = F.max_by(F.struct(*values), "write").alias("newest")
+            latest = updates.groupBy(self.key).agg(newest).select(*self.key, "newest.*")
         updated = latest.where(~F.col("removed")).select(names)
-        if added is None:
+        if not additions:
             return updated
+
+        added = scan(additions)
         marks = updates.groupBy(self.key).agg(F.max("write").alias("updated_in"))
         marked = salted_join(added, marks, find_hot_keys(added, *self.key), "left", nulls_match=True)
         untouched = marked.where(F.col("updated_in").isNull() | (F.col("updated_in") < F.col("write")))
         return untouched.select(names).unionByName(updated)
 
-    def _scan(self, writes: list[_Write]) -> DataFrame | None:
-        if not writes:
-            return None
+    def _scan(self, writes: list[_Write]) -> DataFrame:
         schema = StructType(list(self.schema)).add("removed", "boolean").add("write", "string")
         reader = self.spark.read.schema(schema.add("section", "integer")).option("basePath", self.path)
         rows = reader.parquet(*(write.folder for write in writes))

@@ -34,8 +34,9 @@ class ProlificAnswerers(StreamJob):
     def seed(self, raw_answers: DataFrame) -> None:
         """Start from these answers, unless that has been done."""
         self.store.seed("answers", raw_answers)
-        self._totals.replace(_sum_by_user(_contributions(self.store.raw("answers"), 1)), "seed")
-        self.prolific.replace(self._totals.read().withColumn("total_score", _score()).where(self._qualifies()), "seed")
+        if not self.prolific.exists():
+            self._totals.replace(_sum_by_user(_contributions(self.store.raw("answers"), 1)))
+            self.prolific.replace(self._totals.read().withColumn("total_score", _score()).where(self._qualifies()))
 
     def transform(self, changes: DataFrame) -> DataFrame:
         return changes.drop("changed_at", "received_at")

@@ -5,6 +5,7 @@ The malformed dump files here are made up for the tests.
 
 import json
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -145,3 +146,12 @@ def test_a_resumed_run_of_reports_does_only_what_is_left(spark, awkward, tmp_pat
 def test_an_unknown_report_is_refused(spark, awkward):
     with pytest.raises(ValueError, match="unknown reports"):
         upkeep.run_all_reports(spark, awkward, reports=["gossip"])
+
+
+@pytest.mark.parametrize("file_type", ["csv", "tsv"])
+def test_every_short_string_of_special_characters_survives_a_dump(spark, tmp_path, file_type):
+    characters = 'a ,\t"\\\r\n#\0\N{BYTE ORDER MARK}😀'
+    texts = ["".join(chosen) for length in (1, 2, 3) for chosen in product(characters, repeat=length)]
+    questions = [(None, text, "NA", None, None, text, text) for text in texts] + [(None,) * 7]
+    folder = write_forum(tmp_path, questions=questions)
+    assert_rows(loading.delimited_round_trip(spark, folder, file_type=file_type), questions)

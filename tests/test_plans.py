@@ -51,3 +51,9 @@ def test_a_document_is_parsed_once_and_only_in_the_named_collections(spark, samp
 @pytest.mark.parametrize("job", ["top_domains", "preview_questions"])
 def test_rankings_are_not_sorted_whole(spark, sample, job):
     assert "TakeOrderedAndProject" in physical_plan(JOBS[job](spark, sample))
+
+
+def test_dates_and_users_are_pushed_down_as_text(spark, sample):
+    pushed = physical_plan(JOBS["user_score_lookup"](spark, sample)).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(creationdate,2008-01-01T00:00:00Z)" in pushed
+    assert "StringContains(owneruserid,1580)" in pushed
