@@ -34,7 +34,8 @@ def _match_by_join(texts: DataFrame, terms: DataFrame, lengths: list[int]) -> Da
     stretches = numbered.withColumn("length", F.explode(F.lit(lengths))).select(
         "text_id", F.posexplode(F.regexp_extract_all("text", stretch, 1)).alias("start", "term")
     )
-    hits = salted_join(stretches, terms, find_hot_keys(stretches, "term"))
+    # Spark sizes the stretches by the texts they come from, and might wrongly think them fit to broadcast.
+    hits = salted_join(stretches, terms.hint("shuffle_hash"), find_hot_keys(stretches, "term"))
     in_text_order = F.sort_array(F.collect_list(F.struct("start", "term_order", "term")))
 
     def take_if_free(taken: Column, hit: Column) -> Column:

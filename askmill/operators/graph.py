@@ -31,7 +31,7 @@ class Adjacency:
         self._edges = self.hubs.spread(edges) if self.hubs else edges
         if constants is not None:
             self._edges = self.send(constants)
-        tasks = min(shuffle_partitions(edges.sparkSession), 2 + self.hubs.estimated_rows // _MIN_EDGES_PER_TASK)
+        tasks = min(shuffle_partitions(edges.sparkSession), 2 + edges.count() // _MIN_EDGES_PER_TASK)
         self._edges = self._edges.repartition(tasks, *self._key).sortWithinPartitions(*self._key)
 
     def send(self, values: DataFrame) -> DataFrame:
@@ -128,8 +128,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offered = offers.select(F.explode(F.array("source", "target")).alias("vertex"), "group")
         return offered.groupBy("vertex").agg(F.min_by("group", F.xxhash64("group", F.lit(len(levels)))).alias("group"))
 
-    while (edges_left := graph.frame.count()) or not levels:
-        hubs = find_hot_keys(graph.frame, "source", known_rows=edges_left)
+    while not levels or not graph.frame.isEmpty():
+        hubs = find_hot_keys(graph.frame, "source")
         one_step = lowest_offered(graph.frame.withColumn("group", F.col("source"))).toDF("source", "group")
         levels.append(Checkpoint(lowest_offered(salted_join(graph.frame, one_step, hubs))))
         graph.advance(merge_vertices(graph.frame, levels[-1].frame, hubs).where("source != target").distinct())

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.session import shuffle_partitions
+from askmill.session import is_small, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 # Smaller groups are cheaper to leave whole, whatever their share of the rows.
@@ -67,16 +67,16 @@ class HotKeys:
         return F.when(self.is_hot, F.map_from_arrays(hashes, counts)[self._hash()]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, *key: str, known_rows: int | None = None) -> HotKeys:
+def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys:
     """Estimate from a sample which keys, null included, fill more than half of an average partition.
 
-    This runs one small job on the key columns, unless ``known_rows`` says that there are too few rows to
-    matter. Fewer than two keys per shuffle partition can be that frequent, which bounds what is collected.
+    This runs one small job on the key columns, unless a single task could take all the rows anyway. Fewer
+    than two keys per shuffle partition can be that frequent, which bounds what is collected.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     keys = rows.select(*key)
-    if known_rows is not None and known_rows <= MIN_HOT_ROWS:
-        return HotKeys(dict(keys.dtypes), {}, known_rows)
+    if is_small(rows):
+        return HotKeys(dict(keys.dtypes), {}, estimated_rows=0)
     counts = (
         keys.sample(SAMPLE_FRACTION, seed=0)
         .select(F.xxhash64(*key).alias("hash"))

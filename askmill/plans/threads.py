@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from askmill.operators.cleaning import drop_missing
 from askmill.operators.ordered import totals_before
 from askmill.operators.skew import find_hot_keys, grid_join, salted_join
+from askmill.session import shuffle_partitions
 
 # A bucketed join runs one task per bucket. With more rows than this in each, a shuffle is the lesser evil.
 MAX_ROWS_PER_BUCKET = 50_000_000
@@ -36,12 +37,14 @@ def bucketed_pairs(questions: DataFrame, answers: DataFrame, buckets: int) -> Da
     key = ["question_id"]
     hot_answers, hot_questions = find_hot_keys(answers, *key), find_hot_keys(questions, *key)
     answers, questions = _answer_side(answers, key), _question_side(questions, key)
-    if hot_answers.estimated_rows + hot_questions.estimated_rows > buckets * MAX_ROWS_PER_BUCKET:
-        pairs = grid_join(_unbucketed(answers), _unbucketed(questions), hot_answers, hot_questions)
-        return pairs.select(*_PAIR_COLUMNS)
-
+    overfull = hot_answers.estimated_rows + hot_questions.estimated_rows > buckets * MAX_ROWS_PER_BUCKET
     is_hot = hot_answers.is_hot | hot_questions.is_hot
-    pairs = answers.where(~is_hot).join(questions.where(~is_hot).hint("merge"), key)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        rows = rows.where(~is_hot)
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *key) if overfull else rows
+
+    pairs = ordinary(answers).join(ordinary(questions).hint("merge"), key)
     if hot_answers or hot_questions:
         hot_pairs = grid_join(answers.where(is_hot), questions.where(is_hot), hot_answers, hot_questions)
         pairs = pairs.unionByName(hot_pairs)
@@ -100,8 +103,3 @@ def _answer_side(answers: DataFrame, key: list[str]) -> DataFrame:
     return answers.select(
         *key, "answer_id", F.col("user_id").alias("answerer_id"), F.col("created_on").alias("answered_on")
     )
-
-
-def _unbucketed(rows: DataFrame) -> DataFrame:
-    """The same rows with a computed key, which keeps Spark from joining them bucket by bucket."""
-    return rows.withColumn("question_id", F.col("question_id") + 0)

@@ -71,7 +71,10 @@ class Forum:
     def raw(self, table: str) -> DataFrame:
         """A table as it is kept."""
         if self.source.format_of(table) == "store":
-            return Store(self.spark, self.source.folder).raw(table)
+            store = Store(self.spark, self.source.folder)
+            if not store.table(table).exists():
+                raise ValueError(f"there are no stored {table} in {self.source.folder}")
+            return store.raw(table)
         return self._load(self.spark.read, table, self.source.location_of(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:

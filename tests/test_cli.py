@@ -48,6 +48,10 @@ class TestCommands:
         with pytest.raises(SystemExit, match="day-month-year"):
             main(["user-score-lookup", "--source", folder, "--start", "2008-01-01"])
 
+    def test_a_folder_that_is_no_store_stops_the_job(self, folder):
+        with pytest.raises(SystemExit, match="no stored questions"):
+            main(["top-domains", "--source", folder, "--format", "store"])
+
     def test_a_missing_location_stops_the_job(self):
         with pytest.raises(SystemExit, match="no location is given for the table questions"):
             main(["top-domains"])

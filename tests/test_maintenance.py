@@ -16,7 +16,16 @@ from askmill.maintenance.imports import stored_posts
 from askmill.plans import threads
 from askmill.sources.store import Store
 from tests.crashes import crashing_after_writes, restart_until_done
-from tests.support import answer, assert_as_defined, assert_rows, deliver, physical_plan, question, write_forum
+from tests.support import (
+    answer,
+    assert_as_defined,
+    assert_rows,
+    deliver,
+    physical_plan,
+    question,
+    session_settings,
+    write_forum,
+)
 
 NOW = datetime(2011, 1, 1)
 
@@ -125,10 +134,11 @@ def test_bucketed_tables_join_without_a_shuffle_unless_buckets_are_too_full(spar
     def run(buckets):
         return upkeep.bucketed_question_answer_join(spark, sample, output=str(tmp_path), database="qa", buckets=buckets)
 
-    assert "Exchange" not in physical_plan(run(2))
-    monkeypatch.setattr(threads, "MAX_ROWS_PER_BUCKET", 10)
-    replaced = run(3)
-    assert "Bucketed: true" not in physical_plan(replaced)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in physical_plan(run(2))
+        monkeypatch.setattr(threads, "MAX_ROWS_PER_BUCKET", 10)
+        replaced = run(3)
+        assert "Bucketed: true" not in physical_plan(replaced)
     assert_as_defined(replaced, "bucketed_question_answer_join", sample)
 
 

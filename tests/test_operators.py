@@ -24,6 +24,7 @@ def rows(spark):
 
 def test_a_sample_finds_the_hot_key_and_even_its_copies_spread(spark):
     rows = spark.range(0, 600_000, numPartitions=32).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert not find_hot_keys(rows.limit(1000), "key")
     hot = find_hot_keys(rows, "key")
     assert_rows(rows.where(hot.is_hot).distinct(), [(-1,)])
     largest = hot.spread(rows).groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
@@ -31,7 +32,7 @@ def test_a_sample_finds_the_hot_key_and_even_its_copies_spread(spark):
 
 
 def test_even_keys_take_a_plain_join(spark):
-    rows = spark.range(100_000).toDF("key")
+    rows = spark.range(600_000).toDF("key")
     assert SLICE not in physical_plan(salted_join(rows, rows, find_hot_keys(rows, "key")))
 
 
