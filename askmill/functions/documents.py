@@ -1,11 +1,13 @@
 """Reading JSON documents whose fields need not keep to one type."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant if it is exactly one complete JSON object, else null.
+    """The text as a variant if it is exactly one complete JSON object without repeated names, else null.
 
     Spark's JSON readers stop after the first value and overlook whatever follows. The text is therefore
     parsed as the first element of an array whose second is its own hash: only a text that ends where its
@@ -20,16 +22,15 @@ def parse_document(text: Column) -> Column:
     return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
 
 
-def document_field(document: Column, name: str, data_type: str) -> Column:
-    """A top-level field as ``string``, ``int`` or ``bigint``.
+def integer_field(document: Column, name: str, data_type: str) -> Column:
+    """A top-level field of a parsed document, if it is a JSON integer that fits ``data_type``."""
+    value = F.variant_get(document, f'$["{name}"]', "variant")
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
 
-    Text takes numbers too, as their digits. The integer types take only JSON integers that fit.
-    """
-    path = f'$["{name}"]'
-    value = F.try_variant_get(document, path, data_type)
-    if data_type == "string":
-        return value
-    return F.when(F.schema_of_variant(F.variant_get(document, path, "variant")) == "BIGINT", value)
+
+def text_fields(text: Column, names: Iterable[str]) -> Column:
+    """A struct of a document's named top-level fields as text. An integer of any length gives its digits."""
+    return F.from_json(text, ", ".join(f"`{name}` string" for name in names))
 
 
 def json_kind(value: Column) -> Column:

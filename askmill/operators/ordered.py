@@ -14,7 +14,7 @@ from askmill.operators.skew import HotKeys, find_hot_keys, salted_join
 from askmill.session import shuffle_partitions
 from askmill.sources.scratch import Checkpoint
 
-_BLOCK = "_block"
+BLOCK = "_block"
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], top: int) -> DataFrame:
@@ -51,18 +51,18 @@ def totals_before(
     if not hot:
         return rows.withColumns(whole)
 
-    block_key = [*hot.key, _BLOCK]
-    blocks = _cut_into_blocks(rows.where(hot.is_hot), hot.key, order)
+    block_key = [*hot.key, BLOCK]
+    blocks = cut_into_blocks(rows.where(hot.is_hot), hot.key, order)
     offsets = (
         blocks.groupBy(block_key)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .withColumns(sums(Window.partitionBy(*hot.key).orderBy(_BLOCK), {n: F.col(n) for n in amounts}))
+        .withColumns(sums(Window.partitionBy(*hot.key).orderBy(BLOCK), {n: F.col(n) for n in amounts}))
     )
     inside = sums(Window.partitionBy(*block_key).orderBy(*order), amounts)
     split = _attach(blocks, offsets, block_key, F.struct(*amounts)).withColumns(
         {name: F.col("_carried")[name] + total for name, total in inside.items()}
     )
-    return rows.where(~hot.is_hot).withColumns(whole).unionByName(split.drop(_BLOCK, "_carried"))
+    return rows.where(~hot.is_hot).withColumns(whole).unionByName(split.drop(BLOCK, "_carried"))
 
 
 def totals_strictly_before(
@@ -95,27 +95,27 @@ def with_neighbour(
     if not hot:
         return rows.withColumn(name, whole)
 
-    block_key = [*hot.key, _BLOCK]
-    blocks = _cut_into_blocks(rows.where(hot.is_hot), hot.key, [order])
+    block_key = [*hot.key, BLOCK]
+    blocks = cut_into_blocks(rows.where(hot.is_hot), hot.key, [order])
     edges = blocks.groupBy(block_key).agg(edge(value, order).alias(value))
-    across = shift(value).over(Window.partitionBy(*hot.key).orderBy(_BLOCK))
+    across = shift(value).over(Window.partitionBy(*hot.key).orderBy(BLOCK))
     inside = Window.partitionBy(*block_key).orderBy(order)
-    at_edge = shift(_BLOCK).over(inside).isNull()
+    at_edge = shift(BLOCK).over(inside).isNull()
     split = _attach(blocks, edges, block_key, across).withColumn(
         name, F.when(at_edge, F.col("_carried")).otherwise(shift(value).over(inside))
     )
-    return rows.where(~hot.is_hot).withColumn(name, whole).unionByName(split.drop(_BLOCK, "_carried"))
+    return rows.where(~hot.is_hot).withColumn(name, whole).unionByName(split.drop(BLOCK, "_carried"))
 
 
-def _cut_into_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number about equally large, consecutive ranges of the rows. Even a run of ties can be cut.
+def cut_into_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number, as ``BLOCK``, about equally large consecutive ranges of the rows. Even a run of ties can be cut.
 
     Range bounds come from sampling, so the outcome is written down before it is used twice.
     """
     with Checkpoint(rows) as stable:
         numbered = stable.withColumn("_row", F.monotonically_increasing_id())
         ranges = numbered.repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order, "_row")
-        return Checkpoint(ranges.withColumn(_BLOCK, F.spark_partition_id()).drop("_row")).frame
+        return Checkpoint(ranges.withColumn(BLOCK, F.spark_partition_id()).drop("_row")).frame
 
 
 def _attach(blocks: DataFrame, summary: DataFrame, block_key: list[str], carried: Column) -> DataFrame:

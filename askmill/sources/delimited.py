@@ -46,7 +46,10 @@ def read_dump(spark: SparkSession, collection: str, folder: str, file_type: str
 
 
 def records_of_files(spark: SparkSession, location: str, file_type: str, collection: str) -> DataFrame:
-    """Checked records of files of any size on disk. They share one header, whose order is free."""
+    """Checked records of files of any size on disk. They share one header, whose order is free.
+
+    In a file whose lines end in CRLF, Spark's reader turns a CRLF within quotes into a plain LF.
+    """
     if collection not in COLLECTIONS:
         raise ValueError(f"the collection must be one of {', '.join(COLLECTIONS)}")
     reader = spark.read.options(**csv_options(file_type), columnPruning="false")
@@ -91,7 +94,7 @@ def records_of_deliveries(dump_files: DataFrame) -> DataFrame:
         .where(F.col("record_number") > 0)
         .drop("records", "header")
         # One task finds a file's record ends; the finer work on a large file is shared.
-        .hint("rebalance")
+        .repartition("file_id", "record_number")
         .withColumn("fields", by_file_type(split_fields, F.col("record")))
     )
     texts = (

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.documents import document_field, json_kind, parse_document
+from askmill.functions.documents import integer_field, json_kind, parse_document, text_fields
 from askmill.operators.cleaning import compute_once, drop_missing
 from askmill.sources.schemas import COLLECTIONS, POST_FIELDS
 
@@ -17,10 +17,14 @@ def parse_posts(documents: DataFrame) -> DataFrame:
 
     A field of the wrong type is null, and the document's other fields survive.
     """
-    parsed = compute_once(documents.withColumn("document", parse_document(F.col("doc_json"))), "document")
-    document = F.col("document")
-    fields = {name.lower(): document_field(document, name, kind) for name, kind in POST_FIELDS.items()}
-    return parsed.withColumns({**fields, "readable": document.isNotNull()}).drop("document")
+    text, document = F.col("doc_json"), F.col("document")
+    texts = text_fields(text, (name for name, kind in POST_FIELDS.items() if kind == "string"))
+    parsed = compute_once(documents.withColumn("document", parse_document(text)), "document").withColumn("texts", texts)
+    fields = {
+        name.lower(): F.col("texts")[name] if kind == "string" else integer_field(document, name, kind)
+        for name, kind in POST_FIELDS.items()
+    }
+    return parsed.withColumns({**fields, "readable": document.isNotNull()}).drop("document", "texts")
 
 
 def readable_posts(documents: DataFrame) -> DataFrame:

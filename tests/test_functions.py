@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from askmill.functions.delimited import split_fields, split_records, unquote
-from askmill.functions.documents import document_field, parse_document
+from askmill.functions.documents import integer_field, parse_document, text_fields
 from askmill.functions.fields import day_first_parameter, parse_day_first_date, parse_post_date, parse_user_id
 from askmill.functions.links import extract_domains, extract_hosts, linked_question
 from askmill.functions.terms import extract_terms
@@ -136,7 +136,12 @@ def test_integer_fields_of_documents(spark):
     refused = ['{"n":1.0}', '{"n":"1"}', '{"n":true}', '{"n":2147483648}', '{"N":1}', '{"m":{"n":1}}']
     broken = ['{"n":1', '{"n":1,}', '{"n":1} x', '{"n":1}{}', '{"n":1},"0"]', '[{"n":1}]', '{"n":1,"m":NaN}']
     cases = {' {"n":-3,"m":"NA"}\n': -3} | dict.fromkeys(refused + broken)
-    check(spark, lambda text: document_field(parse_document(text), "n", "int"), cases)
+    check(spark, lambda text: integer_field(parse_document(text), "n", "int"), cases)
+
+
+def test_text_fields_of_documents(spark):
+    cases = {'{"t":83}': "83", f'{{"t":{10**45}}}': str(10**45), '{"t":"NA"}': "NA", '{"t":""}': "", '{"t":null}': None}
+    check(spark, lambda text: text_fields(text, ["t"])["t"], cases | {'{"é":"😀","t":-7}': "-7", '{"T":"x"}': None})
 
 
 def fields_of_file(text, separator=","):

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from askmill import Forum
 from askmill.operators.dictionary import match_dictionary
-from askmill.operators.ordered import top_per_group, totals_before, totals_strictly_before, with_neighbour
+from askmill.operators.ordered import (
+    BLOCK,
+    cut_into_blocks,
+    top_per_group,
+    totals_before,
+    totals_strictly_before,
+    with_neighbour,
+)
 from askmill.operators.skew import SLICE, find_hot_keys, grid_join, null_safe_join, salted_join
 from tests.support import assert_rows, physical_plan, rows_of, session_settings
 
@@ -31,6 +38,12 @@ def test_a_sample_finds_the_hot_key_and_even_its_copies_spread(spark):
     assert largest < 200_000 / 3
 
 
+def test_even_exact_copies_are_cut_into_blocks(spark):
+    copies = spark.range(4000).selectExpr("1 AS key", "2 AS time")
+    sizes = rows_of(cut_into_blocks(copies, ["key"], ["time"]).groupBy(BLOCK).count())
+    assert max(size for _, size in sizes) < 1500
+
+
 def test_even_keys_take_a_plain_join(spark):
     rows = spark.range(600_000).toDF("key")
     assert SLICE not in physical_plan(salted_join(rows, rows, find_hot_keys(rows, "key")))
