@@ -24,7 +24,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     options = build_parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(f"askmill {options.command}", dict(options.conf))
-    source = Source(options.source, dict(options.table), options.format, dict(options.option), options.location_option)
+    source = Source(
+        folder=options.source,
+        locations=dict(options.table),
+        format=options.format,
+        options=dict(options.option),
+        location_option=options.location_option,
+        drop_anonymous=options.drop_anonymous,
+    )
     with tidy_scratch(spark):
         try:
             result = options.job(spark, source, **_job_arguments(options.job, options))
@@ -65,6 +72,7 @@ def _shared_options() -> argparse.ArgumentParser:
     reading.add_argument("--format", default="parquet", help="of posts: parquet, json, csv, tsv, store, a connector")
     reading.add_argument("--option", **pairs, help="option for the reader of posts")
     reading.add_argument("--location-option", default="path", help="a connector's option for a collection's name")
+    reading.add_argument("--drop-anonymous", action="store_true", help="leave ownerless posts out of the analysis")
     result = shared.add_argument_group("result")
     result.add_argument("--rows", type=int, help=f"rows to print (default: {_ROWS}, or --top if that is more)")
     result.add_argument("--cell-width", type=int, default=60, help="characters to print of a cell, 0 for all")

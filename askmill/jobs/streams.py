@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.functions.terms import LANGUAGES
-from askmill.operators.cleaning import clean_answers, clean_questions
 from askmill.plans.engagement import RULES, WELL_ANSWERED_OVER, ActivityRules
 from askmill.sources.forum import Forum, Source
 from askmill.sources.scratch import new_folder
@@ -18,8 +17,6 @@ from askmill.streaming.prolific import ProlificAnswerers
 from askmill.streaming.sessions import AnswerSessions
 from askmill.streaming.totals import DailyUserScore, DomainWindows, LanguageMentions
 
-_CLEANERS = {"questions": clean_questions, "answers": clean_answers}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -143,10 +140,5 @@ def _folder(spark: SparkSession, output: str | None) -> str:
 
 
 def _run(job: StreamJob, source: str | Source, pace: Pace, *tables: str) -> DataFrame:
-    """Run the job on the named tables as streams. Questions and answers reach it cleaned."""
     forum = Forum(job.spark, source)
-    streams = []
-    for table in tables:
-        raw = forum.stream(table, pace.files_per_batch)
-        streams.append(_CLEANERS[table](raw) if table in _CLEANERS else raw)
-    return job.run(*streams, every=pace.every)
+    return job.run(*(forum.stream(table, pace.files_per_batch) for table in tables), every=pace.every)

@@ -61,7 +61,7 @@ def refresh_daily_user_score(spark: SparkSession, source: str | Source, *, outpu
     totals = merges.daily_score_table(spark, output or new_folder(spark, "daily-scores"))
     if not totals.exists():
         totals.replace(scores.sum_by_day(scores.dated_scores(forum.posts())))
-    merges.refresh_daily_scores(totals, forum.questions(), forum.raw("answers"), forum.raw("answer_changes"))
+    merges.refresh_daily_scores(totals, forum.questions(), forum.answers(), forum.raw("answer_changes"))
     return totals.read().drop("posts")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.operators.cleaning import all_posts, clean_answers
+from askmill.operators.cleaning import all_posts, clean_answers, compute_once
 from askmill.operators.skew import find_hot_keys, null_safe_join, salted_join
-from askmill.plans.changes import apply_changes, latest_per_id, not_yet_applied, winning_changes
+from askmill.plans.changes import latest_per_id, not_yet_applied, winning_changes
 from askmill.plans.scores import dated_scores, sum_by_day
 from askmill.sources.delimited import accepted, records_of_deliveries
 from askmill.sources.schemas import POST_COLUMNS
@@ -40,17 +40,24 @@ def daily_score_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, folder, schema, ["user_id", "day"])
 
 
-def refresh_daily_scores(totals: Table, questions: DataFrame, raw_answers: DataFrame, changes: DataFrame) -> None:
-    """Correct the stored totals for changes to ``raw_answers``.
+def refresh_daily_scores(totals: Table, questions: DataFrame, answers: DataFrame, changes: DataFrame) -> None:
+    """Correct the stored totals for raw ``changes`` to the cleaned ``answers``.
 
     A change touches the user's day that the answer leaves and the one that it enters. Only those are summed
     again, from the posts themselves, so the outcome does not depend on how often the refresh has run.
     """
     changes = changes.where(F.col("id").isNotNull())
-    left = salted_join(raw_answers, changes.select("id").distinct(), find_hot_keys(raw_answers, "id"), "left_semi")
-    versions = clean_answers(left.unionByName(changes.select(raw_answers.columns)))
+    changed_ids = changes.select(F.col("id").alias("answer_id")).distinct()
+    hot_ids = find_hot_keys(answers, "answer_id")
+    versions = salted_join(answers, changed_ids, hot_ids, "left_semi").unionByName(clean_answers(changes))
     with Checkpoint(dated_scores(versions).select(totals.key).distinct()) as touched:
-        hot = find_hot_keys(dated_scores(all_posts(questions, clean_answers(raw_answers))), *totals.key)
-        scores = dated_scores(all_posts(questions, clean_answers(apply_changes(raw_answers, changes))))
-        recomputed = sum_by_day(salted_join(scores, touched, hot, "left_semi", nulls_match=True))
+
+        def on_touched_days(posts: DataFrame, *others: str) -> DataFrame:
+            hot = find_hot_keys(posts, "user_id", "created_on")
+            scores = compute_once(posts.select(*hot.key, "score", *others), *hot.key)
+            return salted_join(scores, touched.toDF(*hot.key), hot, "left_semi", nulls_match=True)
+
+        unchanged = salted_join(on_touched_days(answers, "answer_id"), changed_ids, hot_ids, "left_anti")
+        changed = clean_answers(present(winning_changes(changes))).select(unchanged.columns)
+        recomputed = sum_by_day(dated_scores(all_posts(on_touched_days(questions), unchanged.unionByName(changed))))
         totals.upsert(null_safe_join(touched, recomputed, totals.key, "left"), remove=F.col("posts").isNull())

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.operators.ordered import with_neighbour
-from askmill.operators.skew import find_hot_keys, salted_join
+from askmill.operators.skew import find_hot_keys
 from askmill.sources.schemas import ANSWER_COLUMNS
-from askmill.sources.store import present
 
 
 def latest_per_id(rows: DataFrame, values: list[str], newness: Column) -> DataFrame:
@@ -25,13 +24,6 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest_per_id(changes.withColumn("deleted", _is_delete()), values, F.col("change_id"))
 
 
-def apply_changes(raw_answers: DataFrame, changes: DataFrame) -> DataFrame:
-    """The raw answers after the changes: a winning change replaces or removes all rows of its id."""
-    winners = winning_changes(changes)
-    untouched = salted_join(raw_answers, winners.select("id"), find_hot_keys(raw_answers, "id"), "left_anti")
-    return untouched.unionByName(present(winners).select(raw_answers.columns))
-
-
 def not_yet_applied(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The :func:`winning_changes` that are newer than the ``change_id`` of every stored row of their id."""
     last_applied = stored.groupBy("id").agg(F.max("change_id").alias("last_applied"))

@@ -6,10 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
+    # These three cut the time spent on building and compiling plans, which loops and streams pay again and again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from askmill.operators.cleaning import all_posts, clean_answers, clean_questions
+from askmill.operators.cleaning import all_posts, clean_answers, clean_questions, drop_missing
 from askmill.sources.delimited import SEPARATORS, csv_options
 from askmill.sources.documents import readable_posts
 from askmill.sources.files import is_file
@@ -24,6 +24,8 @@ class Source:
     ``json`` for one stored document per line, ``csv`` or ``tsv`` for dumps with header lines, ``store`` for
     a folder that this library's imports wrote, or the name of any Spark data source. A connector that is
     given a collection's name, not a path, gets it in the option that ``location_option`` names.
+
+    With ``drop_anonymous``, cleaning leaves out the posts without an owner, so that no analysis sees them.
     """
 
     folder: str | None = None
@@ -31,6 +33,7 @@ class Source:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     location_option: str = "path"
+    drop_anonymous: bool = False
 
     def format_of(self, table: str) -> str:
         """The format in which the table is kept."""
@@ -56,13 +59,11 @@ class Forum:
 
     def questions(self, raw_filter: Column | None = None) -> DataFrame:
         """The cleaned questions. A ``raw_filter`` on the uncleaned columns can spare reading and parsing."""
-        raw = self.raw("questions")
-        return clean_questions(raw if raw_filter is None else raw.where(raw_filter))
+        return self._clean("questions", self.raw("questions"), raw_filter)
 
     def answers(self, raw_filter: Column | None = None) -> DataFrame:
         """The cleaned answers, filtered like :meth:`questions`."""
-        raw = self.raw("answers")
-        return clean_answers(raw if raw_filter is None else raw.where(raw_filter))
+        return self._clean("answers", self.raw("answers"), raw_filter)
 
     def posts(self, raw_filter: Column | None = None) -> DataFrame:
         """The cleaned questions and answers in one table."""
@@ -78,7 +79,7 @@ class Forum:
         return self._load(self.spark.read, table, self.source.location_of(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its present files and of those that arrive later, however old."""
+        """A table as a stream of its present files and of those that arrive later. Posts come cleaned."""
         if self.source.format_of(table) == "store":
             raise ValueError("a store is updated in place and cannot be read as a stream")
         location = self.source.location_of(table)
@@ -86,10 +87,17 @@ class Forum:
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             parent, slash, name = location.rpartition("/")
             location = f"{parent}{slash}{{{name}}}"
+        # By default Spark would pass over a new file whose modification time is a week behind the others.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._load(reader, table, location)
+        rows = self._load(reader, table, location)
+        return self._clean(table, rows) if table in COLLECTIONS else rows
+
+    def _clean(self, collection: str, raw: DataFrame, raw_filter: Column | None = None) -> DataFrame:
+        clean = clean_questions if collection == "questions" else clean_answers
+        posts = clean(raw if raw_filter is None else raw.where(raw_filter))
+        return drop_missing(posts, "user_id") if self.source.drop_anonymous else posts
 
     def _load(self, reader, table: str, location: str) -> DataFrame:
         if table not in COLLECTIONS:

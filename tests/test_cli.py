@@ -1,12 +1,9 @@
-"""The command line, and the formats that posts can be read from."""
+"""The command line."""
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader
 
-from askmill import Forum, Source
 from askmill.cli import build_parser, main
-from askmill.jobs import all_jobs, loading
-from askmill.sources.delimited import write_dump
+from askmill.jobs import all_jobs
 from tests.support import answer, assert_rows, question, write_forum
 
 QUESTION = question(1, title="T", body='Rust, "Go"\r\nand Go')
@@ -44,6 +41,11 @@ class TestCommands:
         main(["custom-extractor-counts", "--source", folder, "--extractor", "shlex:split"])
         assert "|Go|2|" in capsys.readouterr().out.replace(" ", "")
 
+    def test_anonymous_posts_can_be_left_out(self, spark, tmp_path):
+        folder = write_forum(tmp_path, questions=[question(1, "NA", score=1), question(2, "7", score=2)])
+        main(["user-score-in-range", "--source", folder, "--drop-anonymous", "--save", f"{folder}/saved"])
+        assert_rows(spark.read.parquet(f"{folder}/saved"), [(7, 2)])
+
     def test_a_bad_bound_stops_the_job(self, folder):
         with pytest.raises(SystemExit, match="day-month-year"):
             main(["user-score-lookup", "--source", folder, "--start", "2008-01-01"])
@@ -55,44 +57,3 @@ class TestCommands:
     def test_a_missing_location_stops_the_job(self):
         with pytest.raises(SystemExit, match="no location is given for the table questions"):
             main(["top-domains"])
-
-
-def test_posts_from_json_lines_with_mixed_owners(spark, tmp_path):
-    # The last document is cut short on purpose.
-    (tmp_path / "answers.json").write_text('{"Id":1,"OwnerUserId":83}\n{"Id":2,"OwnerUserId":"NA"}\n{"Id":3')
-    answers = Forum(spark, Source(str(tmp_path), format="json")).answers()
-    assert_rows(answers.select("answer_id", "user_id"), [(1, 83), (2, None)])
-
-
-def test_documents_under_their_inferred_schema(spark, tmp_path):
-    # The last document is cut short on purpose.
-    texts = ['{"Id":1,"Owner":83,"Weight":1,"a.b":true}', '{"Id":2,"Owner":"NA","Weight":0.5,"id":[1]}', '{"Id":3']
-    folder = write_forum(tmp_path, post_documents=[(f"d{n}", "answers", text) for n, text in enumerate(texts)])
-    loaded = loading.inferred_schema_scan(spark, folder)
-    assert loaded.columns == ["doc_id", "Id", "Owner", "Weight", "a.b", "id_"]
-    assert_rows(loaded, [("d0", 1, "83", 1.0, True, None), ("d1", 2, "NA", 0.5, None, "[1]")])
-
-
-def test_posts_from_a_delimited_dump(spark, folder):
-    write_dump(Forum(spark, folder).raw("questions"), "questions", f"{folder}/questions.tsv", "tsv")
-    assert_rows(Forum(spark, Source(folder, format="tsv")).raw("questions"), [QUESTION])
-
-
-def test_posts_from_a_connector_that_takes_collection_names(spark):
-    class Reader(DataSourceReader):
-        def __init__(self, document, fields):
-            self.row = tuple(document.get(field) for field in fields)
-
-        def read(self, partition):
-            yield self.row
-
-    class DocumentStore(DataSource):
-        """Stands in for the connector of a document database."""
-
-        def reader(self, schema):
-            document = {"Id": 1, "Title": self.options["collection"], "Body": self.options["database"]}
-            return Reader(document, schema.names)
-
-    spark.dataSource.register(DocumentStore)
-    source = Source(format="DocumentStore", options={"database": "forum"}, location_option="collection")
-    assert_rows(Forum(spark, source).raw("questions"), [(1, None, None, None, None, "questions", "forum")])

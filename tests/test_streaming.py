@@ -6,7 +6,6 @@ import pytest
 
 from askmill import Forum
 from askmill.jobs import all_jobs, streams
-from askmill.operators.cleaning import clean_questions
 from askmill.streaming.distinct import WellAnswered
 from askmill.streaming.prolific import ProlificAnswerers
 from askmill.streaming.totals import LanguageMentions
@@ -93,7 +92,7 @@ def test_a_delete_delists_a_user_and_outlasts_an_older_late_update(spark, tmp_pa
 def test_a_running_stream_can_be_read(spark, tmp_path):
     folder = write_forum(tmp_path, questions=[question(1, body="Go")])
     job = LanguageMentions(spark, f"{folder}/output")
-    query = job.start(clean_questions(Forum(spark, folder).stream("questions")), every="1 second")
+    query = job.start(Forum(spark, folder).stream("questions"), every="1 second")
     try:
         query.processAllAvailable()
         assert query.isActive
