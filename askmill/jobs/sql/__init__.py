@@ -1,30 +1,31 @@
 """DuckDB SQL that states what each job with an exact result returns under its default parameters.
 
-The statements favour plainness over speed and share no logic with the Spark code, so the tests hold one
-against the other. They read by name the raw tables, one another and the subqueries in ``views``.
+The statements favour plainness over speed and share no code with the jobs, so the tests hold one against the
+other. They read by name the raw tables, one another and the subqueries in ``views``.
 """
 
 import re
+from functools import cache
 from importlib import resources
-from importlib.resources.abc import Traversable
 
 
 def definitions() -> dict[str, str]:
     """A self-contained statement for each job that has one."""
-    folder = resources.files(__name__)
-    jobs = _statements(folder)
-    views = {**_statements(folder / "views"), **jobs}
-    return {name: _with_views(sql, views) for name, sql in jobs.items()}
+    return {name: self_contained(sql) for name, sql in _statements().items()}
 
 
-def _statements(folder: Traversable) -> dict[str, str]:
-    files = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
-
-
-def _with_views(sql: str, views: dict[str, str]) -> str:
-    used = [name for name in views if re.search(rf"\b(?:FROM|JOIN) {name}\b", sql)]
+def self_contained(sql: str) -> str:
+    """The statement, preceded by the definitions and views that it reads."""
+    known = {**_statements("views"), **_statements()}
+    used = [name for name in known if re.search(rf"\b(?:FROM|JOIN) {name}\b", sql)]
     if not used:
         return sql
-    named = ",\n".join(f"{name} AS (\n{_with_views(views[name], views)})" for name in used)
+    named = ",\n".join(f"{name} AS (\n{self_contained(known[name])})" for name in used)
     return f"WITH {named}\nSELECT * FROM (\n{sql})\n"
+
+
+@cache
+def _statements(*subfolder: str) -> dict[str, str]:
+    files = resources.files(__name__).joinpath(*subfolder).iterdir()
+    texts = {file.name: file.read_text(encoding="utf-8") for file in files if file.name.endswith(".sql")}
+    return {name.removesuffix(".sql"): texts[name] for name in sorted(texts)}

@@ -36,7 +36,7 @@ BROKEN_DOCUMENTS += ['{"Id":1},{"Id":2}', '{"Id":1}]', "{'Id':1}"]
 ODD_DOCUMENTS = ["{}", ' {"Id": 5}\n', '{"id":1,"Id":2}', '{"Id":1.0,"Score":1e2,"ParentId":"3"}', '{"Gone":null}']
 ODD_DOCUMENTS += ['{"Id":9223372036854775807,"Score":2147483648,"OwnerUserId":3000000000}', '{"Score":true}']
 ODD_DOCUMENTS += ['{"Inner":{"Id":9},"Tags":[1],"Title":42,"Body":"\\u00e9\\n\\ud83d\\ude00"}']
-ODD_DOCUMENTS += ['{"a.b":1,"Open":false}']
+ODD_DOCUMENTS += ['{"a.b":1,"Open":false}', '{"OwnerUserId":83.0,"":"unnamed"}', '{"OwnerUserId":-7 }']
 
 
 def awkward_tables(seed=0):

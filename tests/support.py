@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from askmill.jobs.sql import definitions
+from askmill.jobs.sql import definitions, self_contained
 from askmill.operators import skew
 from askmill.sources.schemas import SCHEMAS
 
@@ -78,13 +78,13 @@ def in_any_order(rows):
 
 
 def run_sql(folder, sql):
-    """The column names and rows of a DuckDB statement on the raw tables in a folder."""
+    """The column names and rows of a DuckDB statement on the raw tables in a folder and the definitions."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             location = Path(folder) / f"{table}.parquet"
             files = location / "*.parquet" if location.is_dir() else location
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        result = connection.execute(sql)
+        result = connection.execute(self_contained(sql))
         return [column[0] for column in result.description], result.fetchall()
 
 
@@ -98,7 +98,7 @@ def assert_rows(frame, expected, ordered=False):
 
 def assert_as_defined(frame, job, folder):
     """Check a job's result against its SQL definition, and return the number of rows."""
-    columns, expected = run_sql(folder, DEFINITIONS[job])
+    columns, expected = run_sql(folder, f"SELECT * FROM {job}")
     result = _collected(frame)
     assert result.column_names == columns
     assert_rows(result, expected, ordered=job in ORDERED)

@@ -1,11 +1,14 @@
-"""Estimates stay within their error bounds on tables that are large enough to overflow the sketches."""
+"""Estimates are exact on small awkward tables, and within their bounds on tables that overflow the sketches."""
+
+import math
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from askmill.jobs import estimates
 from askmill.plans import sketches
-from tests.support import DEFINITIONS, assert_rows, question, rows_of, run_sql, write_forum
+from tests.support import assert_rows, question, rows_of, run_sql, write_forum
 
 
 def test_distinct_posters(spark):
@@ -48,11 +51,11 @@ def test_heavy_domains_among_many_rare_ones(spark):
     assert found == [("", pytest.approx(6000, abs=600), 600_000), ("hot", pytest.approx(200_000, abs=600), 600_000)]
 
 
-def test_heavy_domains_of_the_sample(spark, sample):
-    exact = dict(run_sql(sample, DEFINITIONS["domain_counts"])[1])
+def test_heavy_domains_of_awkward_tables(spark, awkward):
+    exact = dict(run_sql(awkward, "SELECT * FROM domain_counts")[1])
     total = sum(exact.values())
     expected = [(domain, links, total) for domain, links in exact.items() if links >= 0.0075 * total]
-    assert_rows(estimates.approx_heavy_domains(spark, sample), expected)
+    assert_rows(estimates.approx_heavy_domains(spark, awkward), expected)
 
 
 def test_audience_overlap(spark):
@@ -66,3 +69,37 @@ def test_audience_overlap(spark):
         ("Go", "SQL", either, pytest.approx(100_000, abs=9000)),
         ("PHP", "SQL", either, 0),
     ]
+
+
+def test_distinct_posters_of_awkward_tables(spark, awkward):
+    sql = """SELECT grain, if(grain = 'all', NULL, date_trunc(replace(grain, 'all', 'year'), created_on)::DATE),
+                 count(*), count(DISTINCT user_id)
+             FROM (SELECT *, unnest(['month', 'year', 'all']) AS grain FROM owned_post_scores)
+             WHERE created_on IS NOT NULL GROUP BY ALL"""
+    assert_rows(estimates.approx_distinct_posters(spark, awkward), run_sql(awkward, sql)[1])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_delay_quantiles_of_awkward_tables(spark, awkward):
+    sql = """SELECT year(asked_at), list_sort(list(date_diff('second', asked_at, created_at)))
+             FROM first_answer_delay JOIN typed_answers USING (question_id)
+             WHERE created_at >= asked_at GROUP BY ALL"""
+    expected = [
+        (year, percent, len(delays), delays[math.ceil(len(delays) * percent / 100) - 1])
+        for year, delays in run_sql(awkward, sql)[1]
+        for percent in (50, 90, 99)
+    ]
+    assert_rows(estimates.approx_answer_delay_quantiles(spark, awkward), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_audience_overlap_of_awkward_tables(spark, awkward):
+    sql = """SELECT language, list(user_id)
+             FROM (SELECT question_id, unnest(languages) AS language FROM typed_questions)
+             JOIN typed_answers USING (question_id) WHERE user_id IS NOT NULL GROUP BY ALL"""
+    audience = {language: set(users) for language, users in run_sql(awkward, sql)[1]}
+    expected = [
+        (a, b, len(audience[a] | audience[b]), len(audience[a] & audience[b]))
+        for a, b in combinations(sorted(audience), 2)
+    ]
+    assert_rows(estimates.approx_language_audience_overlap(spark, awkward), expected)

@@ -48,10 +48,12 @@ def test_planted_communities_are_found_despite_a_hub(spark, tmp_path):
     circles = [range(start, start + 15) for start in (100, 200, 300, 400)]
     ties = [pair for circle in circles for pair in combinations(circle, 2) if draw.random() < 0.7]
     ties += [(user, 999) for circle in circles for user in circle]
+    odd_questions = [question(None, "100"), question(-1, "NA"), question(-2, "200"), question(-2, "200")]
+    odd_answers = [answer(1, None, "300"), answer(2, -1, "300"), answer(3, -2, " 200 "), answer(None, 0, None)]
     folder = write_forum(
         tmp_path,
-        questions=[question(number, str(asker)) for number, (asker, _) in enumerate(ties)],
-        answers=[answer(number, number, str(answerer)) for number, (_, answerer) in enumerate(ties)],
+        questions=[question(number, str(asker)) for number, (asker, _) in enumerate(ties)] + odd_questions,
+        answers=[answer(number, number, str(answerer)) for number, (_, answerer) in enumerate(ties)] + odd_answers,
     )
     found = {user: rest for user, *rest in rows_of(user_communities(spark, folder))}
     assert [{found[user][0] for user in circle} for circle in circles] == [{100}, {200}, {300}, {400}]
