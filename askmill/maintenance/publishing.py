@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askmill.operators.cleaning import drop_missing
 from askmill.sources.files import exists, touch
 
 _POST_TYPES = ("question", "answer")
@@ -42,14 +43,17 @@ def is_published(spark: SparkSession, folder: str) -> bool:
 
 
 def replace_year(posts: DataFrame, folder: str, year: int) -> None:
-    """Publish one year again, even if it has lost all its posts of one type."""
-    spark = posts.sparkSession
-    of_year = posts.where(F.year("created_on") == year)
-    _write_years(of_year, folder)
+    """Publish one year again and leave the others untouched.
+
+    It refuses if the posts have nothing for one of the year's published folders. That usually means a wrong
+    source, and removing published data is left to its owner.
+    """
+    of_year = drop_missing(posts, "created_on").where(F.year("created_on") == year)
     for post_type in _POST_TYPES:
         partition = f"{folder}/post_type={post_type}/year={year}"
-        if exists(spark, partition) and of_year.where(F.col("post_type") == post_type).isEmpty():
-            of_year.select("question_id").limit(0).write.parquet(partition, mode="overwrite")
+        if exists(posts.sparkSession, partition) and of_year.where(F.col("post_type") == post_type).isEmpty():
+            raise ValueError(f"there is no {post_type} from {year}; if that is right, remove {partition} first")
+    _write_years(of_year, folder)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askmill.functions.periods import seconds_between
 from askmill.models.texts import fit_on_words, training_rows, word_presence
 from askmill.operators.skew import find_hot_keys, salted_join
-from askmill.plans.questions import seconds_between
 
 PREDICTION_SCHEMA = "answer_id bigint, score int, predicted_score double"
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.links import extract_domains
+from askmill.functions.periods import month_number
 from askmill.functions.terms import LANGUAGES, extract_terms
 from askmill.operators.cleaning import drop_missing
 from askmill.operators.counting import count_items, count_items_and_rows, ordered_pairs, total
@@ -61,8 +62,7 @@ def monthly_trend(questions: DataFrame, terms: Sequence[str] = LANGUAGES) -> Dat
     dated = drop_missing(questions, "created_on").withColumn("month", F.trunc("created_on", "month"))
     found = F.array_append(extract_terms(F.coalesce("body", F.lit("")), terms), F.lit(None))
     counts = count_items_and_rows(dated, found, "language", "mentions", "questions", by=("month",))
-    month_number = F.year("month") * 12 + F.month("month")
-    month_before = Window.partitionBy("language").orderBy(month_number).rangeBetween(-1, -1)
+    month_before = Window.partitionBy("language").orderBy(month_number("month")).rangeBetween(-1, -1)
     return (
         counts.withColumn("share", F.col("questions") / F.max("questions").over(Window.partitionBy("month")))
         .where(F.col("language").isNotNull())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.links import QUESTION_URL, linked_question
+from askmill.functions.periods import seconds_between
 from askmill.operators.cleaning import drop_missing
 from askmill.operators.ordered import top_per_group, totals_before
 from askmill.operators.pointers import follow_pointers
@@ -137,8 +138,3 @@ def closed_question_chains(questions: DataFrame, question_url: str = QUESTION_UR
         F.col("hops").cast("int"),
         status.alias("status"),
     )
-
-
-def seconds_between(start: str, end: str) -> Column:
-    """The seconds from one timestamp column to another."""
-    return F.unix_seconds(end) - F.unix_seconds(start)

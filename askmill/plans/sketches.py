@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.links import extract_domains
+from askmill.functions.periods import periods_of, utc_year
 from askmill.functions.terms import LANGUAGES
 from askmill.operators.cleaning import drop_missing
 from askmill.operators.counting import ordered_pairs
 from askmill.plans.languages import answers_by_language
 from askmill.plans.questions import answer_delays
-from askmill.plans.users import periods_of
 
 MONTHLY_SUMMARY_SCHEMA = "month date, posts bigint, users_sketch binary"
 
@@ -43,11 +43,10 @@ def distinct_posters(summaries: DataFrame) -> DataFrame:
 
 def answer_delay_quantiles(questions: DataFrame, answers: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Approximate percentiles of the delay from question to answer, by the UTC year of the question."""
-    year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("asked_at") / 86_400)))
     delays = F.percentile_approx("delay_seconds", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
         answer_delays(questions, answers)
-        .groupBy(year.alias("year"))
+        .groupBy(utc_year("asked_at").alias("year"))
         .agg(F.count("*").alias("answers"), delays.alias("delay_seconds"))
         .withColumn("percent", F.lit(list(percents)))
         .select("year", "answers", F.inline(F.arrays_zip("percent", "delay_seconds")))

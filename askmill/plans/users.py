@@ -5,14 +5,15 @@ user is therefore bounded by the calendar, however many posts one account has.
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from askmill.functions.periods import month_number, periods_of, seconds_between
 from askmill.operators.cleaning import all_posts, drop_missing
 from askmill.operators.counting import total
 from askmill.operators.skew import find_hot_keys, grid_join
-from askmill.plans.questions import seconds_between
 from askmill.sources.scratch import Checkpoint
 
 _ADDITIVE = ("questions", "answers", "question_score", "answer_score")
@@ -56,7 +57,7 @@ def posting_streaks(posts: DataFrame) -> DataFrame:
 
 def cohort_retention(posts: DataFrame) -> DataFrame:
     """For the users who first posted in each month, how many of them posted in each later month."""
-    months_since = F.months_between("month", "cohort_month").cast("int")
+    months_since = month_number("month") - month_number("cohort_month")
     # Every member posts in the cohort's own month, so the largest count is the cohort's size.
     cohort_users = F.max("active_users").over(Window.partitionBy("cohort_month"))
     return (
@@ -84,19 +85,19 @@ def activity_rollup(posts: DataFrame) -> DataFrame:
         "year": previous.isNull() | (previous < F.trunc(day, "year")),
         "all": previous.isNull(),
     }
+    new_users = F.create_map(*chain(*((F.lit(grain), F.count(f"new_in_{grain}")) for grain in is_first_in)))
     days = (
         _user_days(drop_missing(posts, "created_on"))
         .withColumns({f"new_in_{grain}": F.when(first, F.col("user_id")) for grain, first in is_first_in.items()})
         .groupBy("day")
-        .agg(*_sums(_ADDITIVE), F.array(*(F.count(f"new_in_{grain}") for grain in is_first_in)).alias("new_users"))
+        .agg(*_sums(_ADDITIVE), new_users.alias("new_users"))
     )
-    grains = list(is_first_in)
     return (
-        days.select("*", periods_of("day", grains))
+        days.select("*", periods_of("day", list(is_first_in)))
         .groupBy("grain", "period_start")
         .agg(
             *_sums(("questions", "answers")),
-            F.sum(F.map_from_arrays(F.lit(grains), "new_users")[F.col("grain")]).alias("users"),
+            F.sum(F.col("new_users")[F.col("grain")]).alias("users"),
             F.sum(F.col("question_score") + F.col("answer_score")).alias("total_score"),
         )
     )
@@ -172,18 +173,6 @@ def newcomer_return(questions: DataFrame, answers: DataFrame, within_days: int)
     )
 
 
-def periods_of(day: str, grains: Sequence[str]) -> Column:
-    """A generator of ``grain, period_start`` for the periods that contain the date; ``all`` has no start."""
-    starts = {
-        "day": F.col(day),
-        "month": F.trunc(day, "month"),
-        "year": F.trunc(day, "year"),
-        "all": F.lit(None).cast("date"),
-    }
-    periods = (F.struct(F.lit(grain).alias("grain"), starts[grain].alias("period_start")) for grain in grains)
-    return F.inline(F.array(*periods))
-
-
 def _user_days(posts: DataFrame) -> DataFrame:
     is_question = F.col("post_type") == "question"
     return posts.groupBy("user_id", F.col("created_on").alias("day")).agg(

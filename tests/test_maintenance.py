@@ -99,16 +99,21 @@ def test_a_refresh_writes_only_touched_totals_and_follows_a_growing_feed(spark,
     assert_rows(rewritten.select("user_id", "day").distinct(), [(2, date(2008, 6, day)) for day in (1, 2, 3)])
 
 
-def test_replacing_a_year_leaves_the_others_and_can_empty_a_folder(spark, tmp_path):
-    in_2009 = "2009-05-05T00:00:00Z"
-    output = str(tmp_path / "posts")
-    first = write_forum(tmp_path / "first", questions=[question(1)], answers=[answer(1, 1, created=in_2009)])
-    upkeep.publish_posts_by_year(spark, first, output=output)
-    untouched = files_in(f"{output}/post_type=question/year=2008")
-    second = write_forum(tmp_path / "second", questions=[question(2, created=in_2009)])
-    summary = upkeep.publish_posts_by_year(spark, second, output=output)
-    assert_rows(summary.select("post_type", "year", "posts"), [("question", 2008, 1), ("question", 2009, 1)])
-    assert files_in(f"{output}/post_type=question/year=2008") == untouched
+def test_replacing_a_year_leaves_the_others_and_never_just_empties_a_folder(spark, tmp_path):
+    def publish(name, questions):
+        folder = write_forum(tmp_path / name, questions=questions)
+        return upkeep.publish_posts_by_year(spark, folder, output=str(tmp_path / "posts")).select("year", "posts")
+
+    in_2009 = question(2, created="2009-05-05T00:00:00Z")
+    publish("first", [question(1), in_2009])
+    untouched = files_in(tmp_path / "posts/post_type=question/year=2008")
+    assert_rows(publish("second", [in_2009] * 3), [(2008, 1), (2009, 3)])
+    assert files_in(tmp_path / "posts/post_type=question/year=2008") == untouched
+
+    published = files_in(tmp_path / "posts")
+    with pytest.raises(ValueError, match="no question from 2009"):
+        publish("wrong", [question(1)])
+    assert files_in(tmp_path / "posts") == published
 
 
 def test_quarantined_answers_keep_their_raw_values(spark, tmp_path):
