@@ -72,6 +72,9 @@ class TestWithHotKeys:
         expected = rows_of(null_safe_join(rows, lookup, ["key"], "inner"))
         assert_rows(salted_join(rows, lookup, hot, nulls_match=True), expected)
 
+    def test_a_repeated_task_deals_rows_alike_in_whatever_order_they_come(self, rows, hot):
+        assert_rows(hot.spread(rows.sortWithinPartitions(F.desc("id"))), rows_of(hot.spread(rows)))
+
     def test_grid_join(self, spark, rows, hot):
         other = spark.range(60).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN 3 ELSE id END AS key", "id AS other")
         assert_rows(grid_join(rows, other, hot, find_hot_keys(other, "key")), rows_of(rows.join(other, "key")))

@@ -1,17 +1,28 @@
 """Streams reach the batch result in any order of arrival, across stops and crashes."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
 from askmill import Forum
 from askmill.jobs import all_jobs, streams
+from askmill.sources import table
 from askmill.streaming.distinct import WellAnswered
 from askmill.streaming.prolific import ProlificAnswerers
 from askmill.streaming.totals import LanguageMentions
 from tests.awkward_forum import awkward_tables
 from tests.crashes import crashing_after_writes, restart_until_done
-from tests.support import answer, assert_as_defined, assert_rows, deliver, question, side_by_side, write_forum
+from tests.support import (
+    answer,
+    assert_as_defined,
+    assert_rows,
+    deliver,
+    large_scale_ways,
+    question,
+    side_by_side,
+    write_forum,
+)
 
 STREAMED_TABLES = {
     "stream_prolific_answerers": ["answer_changes"],
@@ -28,24 +39,27 @@ STREAMED_TABLES = {
 
 @pytest.fixture(scope="class")
 def interrupted(request, spark, tmp_path_factory):
-    """Each stream gets a third of its shuffled rows, stops, and crashes after every write of its next batch."""
+    """Each stream gets its shuffled rows in four batches, stops after the first and crashes in the third.
+
+    It crashes after every write of that batch, which also compacts its tables. Hot keys are split throughout.
+    """
     root = tmp_path_factory.mktemp("streams")
 
     def work(job):
         tables, streamed = awkward_tables(seed=1), STREAMED_TABLES[job]
-        folder = write_forum(root / job, **{**tables, **{name: tables[name][0::3] for name in streamed}})
+        folder = write_forum(root / job, **{**tables, **{name: tables[name][0::4] for name in streamed}})
 
         def run(pace):
             return all_jobs()[job](spark, folder, output=f"{folder}/output", pace=pace)
 
         run(streams.CATCH_UP)
         for name in streamed:
-            deliver(folder, name, tables[name][1::3])
-            deliver(folder, name, tables[name][2::3])
+            for part in (1, 2, 3):
+                deliver(folder, name, tables[name][part::4])
         result, crashes = restart_until_done(lambda: run(streams.Pace(files_per_batch=1)))
         return folder, result.toArrow(), crashes
 
-    with crashing_after_writes("batch-1"):
+    with crashing_after_writes("batch-2"), large_scale_ways(spark), patch.object(table, "COMPACT_AFTER", 2):
         return side_by_side(request, work)
 
 
