@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.fields import day_first_parameter
+from askmill.functions.links import extract_domains
+from askmill.functions.terms import extract_terms
 from askmill.operators.cleaning import all_posts
-from askmill.operators.counting import total
-from askmill.plans import engagement, languages, links, scores
+from askmill.operators.counting import count_items, total
+from askmill.plans import engagement, links, scores
 from askmill.sources.forum import Forum
 from askmill.sources.table import Table
 
@@ -24,23 +26,27 @@ class Report:
     control_column: str
 
 
+def _language_mentions(questions: DataFrame, _: DataFrame) -> DataFrame:
+    return count_items(questions, F.col("languages"), "language", "mentions")
+
+
+def _top_domains(questions: DataFrame, _: DataFrame) -> DataFrame:
+    return links.most_linked_first(count_items(questions, F.col("domains"), "domain", "links")).limit(links.TOP_DOMAINS)
+
+
+def _daily_user_score(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    return scores.daily_user_score(all_posts(questions, answers))
+
+
 def _user_score_lookup(questions: DataFrame, _: DataFrame) -> DataFrame:
     start, end = day_first_parameter(scores.RANGE_START), day_first_parameter(scores.RANGE_END)
     return scores.user_score_in_range(scores.of_users(questions, scores.WATCHED_USERS), start, end)
 
 
 REPORTS = {
-    "language_mentions": Report(
-        lambda questions, _: languages.language_mentions(questions), "language string, mentions bigint", "mentions"
-    ),
-    "top_domains": Report(
-        lambda questions, _: links.top_domains(questions, links.TOP_DOMAINS), "domain string, links bigint", "links"
-    ),
-    "daily_user_score": Report(
-        lambda questions, answers: scores.daily_user_score(all_posts(questions, answers)),
-        "user_id int, day date, total_score bigint",
-        "total_score",
-    ),
+    "language_mentions": Report(_language_mentions, "language string, mentions bigint", "mentions"),
+    "top_domains": Report(_top_domains, "domain string, links bigint", "links"),
+    "daily_user_score": Report(_daily_user_score, "user_id int, day date, total_score bigint", "total_score"),
     "user_score_lookup": Report(_user_score_lookup, "user_id int, total_score bigint", "total_score"),
     "well_answered_count": Report(engagement.well_answered_count, "questions bigint", "questions"),
     "active_users": Report(engagement.active_users, "user_id int", "user_id"),
@@ -51,13 +57,15 @@ class ReportRun:
     """A folder with the cleaned collections and one table per report.
 
     The raw collections are read and cleaned once, so all reports describe the same posts even if the run is
-    resumed days later. A report is on record as finished once its table's write is.
+    resumed days later. Bodies, which are most of the data, are kept only as the languages and domains found in
+    them. A report is on record as finished once its table's write is.
     """
 
     def __init__(self, forum: Forum, folder: str):
         self._forum = forum
         spark, post = forum.spark, "question_id bigint, user_id int, created_on date, score int"
-        self._questions = Table(spark, f"{folder}/cleaned/questions", f"{post}, body string")
+        found = "languages array<string>, domains array<string>"
+        self._questions = Table(spark, f"{folder}/cleaned/questions", f"{post}, {found}")
         self._answers = Table(spark, f"{folder}/cleaned/answers", post)
         self._saved = {name: Table(spark, f"{folder}/{name}", report.schema) for name, report in REPORTS.items()}
 
@@ -91,7 +99,9 @@ class ReportRun:
         return reduce(DataFrame.unionByName, rows).where(F.col("report").isin(self.finished()))
 
     def _cleaned(self) -> tuple[DataFrame, DataFrame]:
-        for table, clean in ((self._questions, self._forum.questions), (self._answers, self._forum.answers)):
-            if not table.exists():
-                table.replace(clean())
+        if not self._questions.exists():
+            found = {"languages": extract_terms(F.col("body")), "domains": extract_domains(F.col("body"))}
+            self._questions.replace(self._forum.questions().withColumns(found))
+        if not self._answers.exists():
+            self._answers.replace(self._forum.answers())
         return self._questions.read(), self._answers.read()

@@ -90,28 +90,6 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     return walk.groupBy("vertex").agg(rank.alias("rank"), F.max("incoming").alias("incoming"))
 
 
-def k_core(edges: DataFrame, min_neighbours: int) -> DataFrame:
-    """``vertex, core_degree, degree`` of the largest subgraph where all have at least ``min_neighbours``.
-
-    ``edges`` holds :func:`both_directions`. Each iteration removes the vertices that fall short and takes
-    one off the count of each of their neighbours, until none falls short.
-    """
-    with Checkpoint(edges) as edges, Adjacency(edges) as adjacency:
-        degrees = edges.groupBy(F.col("source").alias("vertex")).agg(F.count("*").alias("core_degree"))
-        state = Checkpoint(degrees.withColumn("degree", F.col("core_degree")))
-        falls_short = F.col("core_degree") < min_neighbours
-        while not state.frame.where(falls_short).isEmpty():
-            state.advance(
-                adjacency.send(state.frame.where(falls_short).select("vertex"))
-                .select(F.col("target").alias("vertex"), F.lit(-1).alias("core_degree"))
-                .unionByName(state.frame.where(~falls_short), allowMissingColumns=True)
-                .groupBy("vertex")
-                .agg(F.sum("core_degree").alias("core_degree"), F.max("degree").alias("degree"))
-                .where(F.col("degree").isNotNull())
-            )
-    return state.frame
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex, group`` for the vertices of :func:`both_directions`; ``group`` is some vertex of the component.
 

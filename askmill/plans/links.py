@@ -15,8 +15,13 @@ TOP_DOMAINS = 20
 
 
 def domain_counts(questions: DataFrame) -> DataFrame:
-    """The links to each domain, most linked first and then by name."""
-    return _links_per_domain(questions).orderBy(F.desc("links"), "domain")
+    """The links to each domain, most linked first."""
+    return most_linked_first(_links_per_domain(questions))
+
+
+def most_linked_first(counts: DataFrame) -> DataFrame:
+    """``domain, links`` rows in ranking order, in which the name settles ties."""
+    return counts.orderBy(F.desc("links"), "domain")
 
 
 def top_domains(questions: DataFrame, top: int) -> DataFrame:

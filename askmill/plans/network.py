@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from askmill.operators.cleaning import all_posts, drop_missing
 from askmill.operators.communities import find_communities
-from askmill.operators.graph import both_directions, connected_components, k_core, name_groups, page_rank
+from askmill.operators.core import k_core
+from askmill.operators.graph import both_directions, connected_components, name_groups, page_rank
 from askmill.operators.skew import find_hot_keys, grid_join, salted_join
 from askmill.sources.scratch import Checkpoint
 

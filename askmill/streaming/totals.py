@@ -20,8 +20,11 @@ class RunningTotals(StreamJob):
     totals: Table
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with self.staged(batch) as changed:
-            self.totals.upsert(changed, label)
+        if label in self.totals.labels():
+            # The table has this batch already, but Spark saves its state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.totals.upsert(batch, label)
 
     def result(self) -> DataFrame:
         return self.totals.read()

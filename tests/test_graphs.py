@@ -7,11 +7,12 @@ from itertools import combinations
 import pytest
 
 from askmill import Forum
-from askmill.jobs.network import user_communities
-from askmill.operators.graph import both_directions, connected_components, k_core, name_groups, page_rank
+from askmill.jobs.network import user_communities, user_core_members
+from askmill.operators import core
+from askmill.operators.graph import both_directions, connected_components, name_groups, page_rank
 from askmill.operators.pointers import follow_pointers
 from askmill.plans.network import help_links
-from tests.support import answer, assert_rows, question, rows_of, write_forum
+from tests.support import answer, assert_as_defined, assert_rows, question, rows_of, write_forum
 
 
 def edges_of(spark, pairs):
@@ -26,8 +27,24 @@ def test_components_of_long_paths(spark):
 
 def test_peeling_cascades_along_a_tail(spark):
     triangle_with_tail = [(0, 1), (1, 2), (2, 0), (2, 3), (3, 4), (4, 5), (5, 6)]
-    core = k_core(both_directions(edges_of(spark, triangle_with_tail)), 2)
-    assert_rows(core, [(0, 2, 2), (1, 2, 2), (2, 2, 3)])
+    members = core.k_core(both_directions(edges_of(spark, triangle_with_tail)), 2)
+    assert_rows(members, [(0, 2, 2), (1, 2, 2), (2, 2, 3)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_cascade_of_thousands_is_followed_within_and_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(core, "_FOLLOW_CASCADES_EVERY", 2)
+    monkeypatch.setattr(core, "_VERTICES_PER_TASK", 500)
+    band = [(vertex, vertex + step) for vertex in range(0, 150_000, 50) for step in (50, 100, 150)]
+    clique = list(combinations(range(-5, 1), 2))
+    members = core.k_core(both_directions(edges_of(spark, band + clique)), 5)
+    assert members.dtypes[0] == ("vertex", "int")
+    assert_rows(members, [(vertex, 5, 5) for vertex in range(-5, 0)] + [(0, 5, 8)])
+
+
+def test_following_cascades_removes_no_vertex_wrongly(spark, sample, monkeypatch):
+    monkeypatch.setattr(core, "_FOLLOW_CASCADES_EVERY", 1)
+    assert assert_as_defined(user_core_members(spark, sample), "user_core_members", sample) > 0
 
 
 def test_a_vertex_without_outgoing_edges_shares_its_rank_with_all(spark):
