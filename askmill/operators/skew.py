@@ -20,6 +20,8 @@ MIN_HOT_ROWS = 20_000
 SLICES_PER_PARTITION = 8
 
 SLICE = "_slice"
+# Hashing text would make Spark read it even where nothing else does, and sums of fractions can vary between runs.
+_HASHED_TYPES = ("int", "bigint", "date", "timestamp")
 
 
 @dataclass(frozen=True)
@@ -44,14 +46,15 @@ class HotKeys:
         return self._hash().isin(list(self.slices_by_hash)) if self else F.lit(False)
 
     def spread(self, rows: DataFrame, name: str = SLICE) -> DataFrame:
-        """Deal each row to one slice of its key.
+        """Deal each row to one slice of its key, by a hash of its ids, times and input partition.
 
-        The input partition takes part so that exact copies spread too. Unlike a random number it is the
-        same when a lost task runs again, so no row is lost or doubled.
+        The partition takes part so that exact copies spread too. Unlike a random number the hash is the same
+        when a lost task runs again, so no row is lost or doubled.
         """
         if not self:
             return rows.withColumn(name, F.lit(0))
-        return rows.withColumn(name, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._slices()))
+        narrow = (column for column, data_type in rows.dtypes if data_type in _HASHED_TYPES)
+        return rows.withColumn(name, F.pmod(F.hash(F.spark_partition_id(), *narrow), self._slices()))
 
     def replicate(self, rows: DataFrame, name: str = SLICE) -> DataFrame:
         """Copy each row to every slice of its key."""
