@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askmill.jobs import all_jobs, scores
 from askmill.session import build_session
+from askmill.sources.delimited import csv_options
 from askmill.sources.forum import Source
 from askmill.sources.scratch import tidy_scratch
 
@@ -38,7 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         except ValueError as error:
             raise SystemExit(f"askmill {options.command}: {error}") from error
         if options.save:
-            result.write.format(options.save_format).option("header", "true").save(options.save)
+            settings = csv_options("csv") if options.save_format == "csv" else {}
+            result.write.save(options.save, options.save_format, **settings)
             return
         rows = options.rows or max(_ROWS, getattr(options, "top", 0))
         if options.job in _SHOWN_FIRST:

@@ -16,6 +16,7 @@ from askmill.operators.cleaning import compute_once
 from askmill.sources.schemas import COLLECTION_FIELDS, COLLECTIONS, POST_COLUMNS, POST_FIELDS, spelled_schema
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
+MAX_WHOLE_FILE_BYTES = 64 * 2**20
 
 
 def csv_options(file_type: str) -> dict[str, str]:
@@ -46,29 +47,23 @@ def read_dump(spark: SparkSession, collection: str, folder: str, file_type: str
 
 
 def records_of_files(spark: SparkSession, location: str, file_type: str, collection: str) -> DataFrame:
-    """Checked records of files of any size on disk. They share one header, whose order is free.
+    """Checked records of the files at a location on disk, each under its own header.
 
-    In a file whose lines end in CRLF, Spark's reader turns a CRLF within quotes into a plain LF.
+    If a file is too large to hold in one value, all go through Spark's CSV reader instead. They must then share
+    one header, and a quoted CRLF becomes a plain LF where the lines end in CRLF.
     """
-    if collection not in COLLECTIONS:
-        raise ValueError(f"the collection must be one of {', '.join(COLLECTIONS)}")
-    reader = spark.read.options(**csv_options(file_type), columnPruning="false")
-    header = reader.csv(location).schema
-    rows = reader.csv(location, StructType(list(header)).add("record", "string"), columnNameOfCorruptRecord="record")
-    texts = {
-        field.lower(): F.col(field) if field in header.names else F.lit(None).cast("string")
-        for field in POST_FIELDS
-    }
-    rewritten = F.to_csv(F.struct(*(f"`{name}`" for name in header.names)), csv_options(file_type))
-    return _check(
-        rows.select(
-            F.lit(collection).alias("collection_name"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("record").isNull().alias("complete"),
-            F.coalesce("record", rewritten).alias("record"),
-            *(text.alias(name) for name, text in texts.items()),
-        )
+    if collection not in COLLECTIONS or file_type not in SEPARATORS:
+        raise ValueError(f"the collection must be one of {COLLECTIONS}, and the file type one of {tuple(SEPARATORS)}")
+    if not spark.read.format("binaryFile").load(location).where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty():
+        return _records_of_large_files(spark, location, file_type, collection)
+    deliveries = spark.read.text(location, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        "_metadata.file_name",
+        F.lit(collection).alias("collection_name"),
+        F.lit(file_type).alias("file_type"),
+        F.col("value").alias("file_text"),
     )
+    return records_of_deliveries(deliveries).drop("file_id")
 
 
 def records_of_deliveries(dump_files: DataFrame) -> DataFrame:
@@ -110,6 +105,26 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where(F.col("problem").isNull())
 
 
+def _records_of_large_files(spark: SparkSession, location: str, file_type: str, collection: str) -> DataFrame:
+    reader = spark.read.options(**csv_options(file_type), columnPruning="false")
+    header = reader.csv(location).schema
+    rows = reader.csv(location, StructType(list(header)).add("record", "string"), columnNameOfCorruptRecord="record")
+    texts = {
+        field.lower(): F.col(field) if field in header.names else F.lit(None).cast("string")
+        for field in POST_FIELDS
+    }
+    rewritten = F.to_csv(F.struct(*(f"`{name}`" for name in header.names)), csv_options(file_type))
+    return _check(
+        rows.select(
+            F.lit(collection).alias("collection_name"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("record").isNull().alias("complete"),
+            F.coalesce("record", rewritten).alias("record"),
+            *(text.alias(name) for name, text in texts.items()),
+        )
+    )
+
+
 def _check(records: DataFrame) -> DataFrame:
     """Type the text of each post column, and name a record's first problem."""
     problem = F.when(~F.col("complete"), "wrong number of fields")

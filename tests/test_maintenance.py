@@ -14,6 +14,7 @@ from askmill import Forum, Source
 from askmill.jobs import loading, upkeep
 from askmill.maintenance.imports import stored_posts
 from askmill.plans import threads
+from askmill.sources import delimited
 from askmill.sources.store import Store
 from tests.crashes import crashing_after_writes, restart_until_done
 from tests.support import (
@@ -44,7 +45,16 @@ def test_rejected_records_are_kept_with_their_file_and_problem(spark, tmp_path):
     assert_rows(Store(spark, f"{folder}/store").rejected.read(), expected)
 
 
-def test_files_on_disk_are_imported_by_their_header_and_can_be_analysed(spark, tmp_path):
+def test_files_on_disk_may_differ_in_header_and_line_ends(spark, tmp_path):
+    for name, text in {"a": b'Id,Body\r\n1,"x\r\ny"\r\n', "b": b"Body,Id\nz,2", "empty": b""}.items():
+        (tmp_path / name).write_bytes(text)
+    imported = loading.import_dump_files(spark, Source(), files=str(tmp_path))
+    assert_rows(imported.select("id", "body"), [(1, "x\r\ny"), (2, "z")])
+
+
+@pytest.mark.parametrize("largest_whole_file", [10, 1000])
+def test_files_of_any_size_are_imported_and_can_be_analysed(spark, tmp_path, monkeypatch, largest_whole_file):
+    monkeypatch.setattr(delimited, "MAX_WHOLE_FILE_BYTES", largest_whole_file)
     lines = ["Body\tExtra\tId\tTitle", '"Go\n\t""on"" \\"\tx\t1\t NA ', "text\tx\t#REF\t", "short\t2", "a\tb\t3\tc\td"]
     (tmp_path / "dump.tsv").write_text("\n".join(lines))
     store = str(tmp_path / "store")
