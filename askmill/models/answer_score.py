@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.periods import seconds_between
-from askmill.models.texts import fit_on_words, training_rows, word_presence
+from askmill.models.texts import OPENING_WORD, fit_on_words, training_rows, word_presence
 from askmill.operators.skew import find_hot_keys, salted_join
 
 PREDICTION_SCHEMA = "answer_id bigint, score int, predicted_score double"
@@ -56,7 +56,8 @@ def train(examples: DataFrame, texts: DataFrame, folder: str) -> None:
         _with_author_effect(timed, folder)
         .groupBy("question_id")
         .agg(F.avg(F.col("label") - F.col("timing_effect") - F.col("author_effect")).alias("label"))
-        .join(texts.select("question_id", "text"), "question_id")
+        .join(texts.select("question_id", "text"), "question_id", "left")
+        .fillna({"text": OPENING_WORD})
     )
     words = LinearRegression(
         predictionCol="text_effect", regParam=0.02, elasticNetParam=0.5, solver="l-bfgs", maxIter=6

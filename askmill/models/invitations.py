@@ -14,8 +14,6 @@ from askmill.operators.ordered import top_per_group
 from askmill.operators.skew import find_hot_keys, salted_join
 from askmill.sources.scratch import Checkpoint
 
-INVITATION_SCHEMA = "question_id bigint, place int, user_id int, affinity double, reason string"
-
 _HALF_LIFE_DAYS = 180
 # Shares are taken as if this many more fresh answers had come from others, so that thin evidence counts little.
 _PRIOR_ANSWERS = 20

@@ -17,14 +17,15 @@ def segment_users(profiles: DataFrame, segments: int) -> DataFrame:
     measures = ["questions", "answers", "total_score"]
     total_score = (F.col("question_score") + F.col("answer_score")).alias("total_score")
     users = Checkpoint(profiles.select("user_id", "questions", "answers", total_score)).frame
-    if users.isEmpty():
+    point = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in measures))
+    points = users.groupBy(point.alias("point")).count()
+    if points.count() < 2:
         return users.withColumn("segment", F.lit(0))
 
-    point = array_to_vector(F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in measures)))
-    points = users.groupBy(measures).count().withColumn("features", point)
-    model = KMeans(k=segments, weightCol="count", maxIter=60, tol=0.01, seed=0).fit(points)
-
+    k_means = KMeans(k=segments, weightCol="count", maxIter=60, tol=0.01, seed=0)
+    model = k_means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment = (F.array_position(F.lit(by_activity), F.col("prediction")) - 1).cast("int")
-    return model.transform(users.withColumn("features", point)).select("user_id", *measures, segment.alias("segment"))
+    assigned = model.transform(users.withColumn("features", array_to_vector(point)))
+    return assigned.select("user_id", *measures, segment.alias("segment"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from askmill import Forum, Source
 from askmill.jobs import all_jobs, models
 from askmill.models.forecast import forecast_posts
-from tests.support import large_scale_ways, question, rows_of, side_by_side, write_forum
+from tests.support import answer, large_scale_ways, question, rows_of, side_by_side, write_forum
 
 
 def test_closed_questions_get_higher_probabilities_from_a_saved_model(spark, sample, tmp_path):
@@ -107,3 +107,11 @@ class TestAwkwardTables:
         result = on_awkward[job].result().to_pandas()
         assert len(result) > 0
         assert np.isfinite(result.select_dtypes("number")).all(axis=None)
+
+
+def test_a_forum_of_one_user_without_languages_whose_earlier_answers_are_orphans(spark, tmp_path):
+    answers = [answer(1, 9, "1", score=2), answer(2, 9, "1", score=4), answer(3, 2, "1", "2010-11-30T00:00:00Z")]
+    folder = write_forum(tmp_path, questions=[question(1, "NA"), question(2, "NA")], answers=answers)
+    assert rows_of(models.user_segments(spark, folder)) == [(1, 0, 3, 6, 0)]
+    assert rows_of(models.predict_answer_score(spark, folder)) == [(3, 0, pytest.approx(3, abs=0.5))]
+    assert rows_of(models.recommend_answerers(spark, folder).select("question_id", "user_id")) == [(1, 1)]
