@@ -1,25 +1,42 @@
 """Reading JSON documents whose fields need not keep to one type."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A string with the colon that makes it a name, or else any other stretch of a JSON text.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"\s*+:?|[^"]++|"'
+# What is put before a name to make it unique, as JSON spells it: a control character and the name's place.
+_MARK, _MARK_PATTERN, _MARK_LENGTH = '"\\u0001%010d', r'"\\u0001\d{10}', 11
+
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant if it is exactly one complete JSON object without repeated names, else null.
+    """The text as a variant if it is exactly one complete JSON object, else null. Of repeated fields the last wins.
 
-    Spark's JSON readers stop after the first value and overlook whatever follows. The text is therefore
-    parsed as the first element of an array whose second is its own hash: only a text that ends where its
-    object ends lets the reader arrive at that hash.
+    The variant parser refuses a repeated name at any depth. A text that it refuses is therefore tried once more with
+    a mark before every name. Nested names keep their marks, which :func:`json_text` takes off.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.when(text.rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
 
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.variant_get(pair, "$[0]", "variant"))
+    def marked(token: Column, place: Column) -> Column:
+        is_name = token.startswith('"') & token.endswith(":")
+        return F.when(is_name, F.concat(F.format_string(_MARK, place), F.substr(token, F.lit(2)))).otherwise(token)
+
+    def last_of_each_name(fields: Column) -> Column:
+        latest = F.filter(fields, lambda field, place: F.array_position(fields["key"], field["key"]) == place + 1)
+        return F.to_variant_object(F.map_from_entries(latest))
+
+    unique = _parse_whole(F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), marked), ""))
+    fields = F.transform(
+        F.reverse(F.map_entries(unique.cast("map<string, variant>"))),
+        lambda field: field.withField("key", F.substr(field["key"], F.lit(_MARK_LENGTH + 1))),
+    )
+    return F.coalesce(_parse_whole(text), _given(fields, last_of_each_name))
+
 
-    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
+def json_text(value: Column) -> Column:
+    """Any part of a parsed document as JSON text."""
+    return F.regexp_replace(F.to_json(value), _MARK_PATTERN, '"')
 
 
 def integer_field(document: Column, name: str, data_type: str) -> Column:
@@ -37,3 +54,27 @@ def json_kind(value: Column) -> Column:
     """``bigint``, ``double``, ``boolean``, ``string``, ``struct`` or ``array``; null for a JSON null."""
     name = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
     return F.when(name == "decimal", "double").when(name == "object", "struct").when(name != "void", name)
+
+
+def _parse_whole(text: Column) -> Column:
+    """Spark's JSON readers stop after the first value and overlook whatever follows.
+
+    The text is therefore parsed as the first element of an array whose second is its own hash: only a text that ends
+    where its object ends lets the reader arrive at that hash.
+    """
+
+    def parse(text: Column) -> Column:
+        seal = F.xxhash64(text).cast("string")
+        sealed = F.when(text.rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+
+        def unseal(pair: Column) -> Column:
+            return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.variant_get(pair, "$[0]", "variant"))
+
+        return _given(F.try_parse_json(sealed), unseal)
+
+    return _given(text, parse)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]

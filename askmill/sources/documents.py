@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.documents import integer_field, json_kind, parse_document, text_fields
+from askmill.functions.documents import integer_field, json_kind, json_text, parse_document, text_fields
 from askmill.operators.cleaning import compute_once, drop_missing
 from askmill.sources.schemas import COLLECTIONS, POST_FIELDS
 
@@ -61,22 +61,26 @@ def infer_fields(documents: DataFrame) -> DataFrame:
     )
 
 
-def load_inferred(documents: DataFrame, collection: str) -> DataFrame:
-    """A collection's readable documents with a column for every field that :func:`infer_fields` finds.
+def load_inferred(documents: DataFrame, collection: str, max_columns: int = MAX_INFERRED_COLUMNS) -> DataFrame:
+    """A collection's readable documents with all the fields that :func:`infer_fields` finds.
 
-    Objects and arrays come as JSON text. Spark ignores case in column names, so a name that differs from an
-    earlier one only by case gets underscores appended.
+    The ``max_columns`` most often filled fields get a column each. The rest of a document, if any, is the JSON object
+    ``other_fields``. Objects and arrays come as JSON text. Spark ignores case in column names, so a name that differs
+    from an earlier one only by case gets underscores appended.
     """
     documents = documents.where(F.col("collection_name") == collection)
-    fields = infer_fields(documents).select("field_name", "field_type").take(MAX_INFERRED_COLUMNS + 1)
-    if len(fields) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"{collection} has over {MAX_INFERRED_COLUMNS} fields; load it under the declared schema")
-
-    columns = {"doc_id": F.col("doc_id")}
-    for field_name, field_type in sorted(fields):
-        name = field_name
-        while name.lower() in map(str.lower, columns):
+    commonest = infer_fields(documents).orderBy(F.desc("filled"), "field_name")
+    fields = dict(commonest.select("field_name", "field_type").take(max_columns))
+
+    columns, taken = [], {"doc_id", "other_fields"}
+    for field_name, field_type in sorted(fields.items()):
+        name, value = field_name, F.col("values")[field_name]
+        while name.lower() in taken:
             name += "_"
-        columns[name] = F.col("values")[field_name].cast("string" if field_type in ("struct", "array") else field_type)
+        taken.add(name.lower())
+        is_nested = field_type in ("struct", "array")
+        columns.append((F.nullif(json_text(value), F.lit("null")) if is_nested else value.cast(field_type)).alias(name))
+    others = json_text(F.map_filter("values", lambda name, _: ~name.isin(list(fields))))
     parsed = documents.withColumn("values", parse_document(F.col("doc_json")).cast("map<string, variant>"))
-    return drop_missing(parsed, "values").select(*(column.alias(name) for name, column in columns.items()))
+    readable = drop_missing(parsed, "values")
+    return readable.select("doc_id", *columns, F.nullif(others, F.lit("{}")).alias("other_fields"))
