@@ -5,14 +5,16 @@ so readers never see half a write, and an update costs what its own rows cost. R
 the older rows. A table takes one writer at a time.
 """
 
+import operator
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from askmill.operators.skew import find_hot_keys, salted_join
 from askmill.sources.files import finished_folders, size_in_bytes
@@ -22,6 +24,8 @@ from askmill.sources.files import finished_folders, size_in_bytes
 COMPACT_AFTER = 32
 _COMPACT_AT_SHARE = 0.25
 _MAX_LIVE_WRITES = 1_024
+# A lookup tells the Parquet reader about at most this many ranges of keys.
+_MAX_KEY_RANGES = 64
 
 
 def id_section(column: str) -> Column:
@@ -85,15 +89,22 @@ class Table:
         """All rows; as they stood before the write labelled ``before``, if that has happened."""
         return self._overlay(self._live_writes(before), self._scan)
 
-    def lookup(self, keys: DataFrame, before: str = "") -> DataFrame:
-        """Like :meth:`read`, for the rows that match ``keys`` in all its columns, which are key columns."""
-        writes, in_sections = self._live_writes(before), F.lit(True)
+    def written(self, label: str) -> DataFrame:
+        """The rows of the write with this label."""
+        return self._scan([write for write in self._writes() if write.label == label]).select(self.schema.names)
+
+    def lookup(self, keys: DataFrame, before: str = "", within: Column | None = None) -> DataFrame:
+        """Like :meth:`read`, for the rows that match ``keys`` in all its columns, which are the first key columns.
+
+        Files are sorted by key, so only the pages near the keys are read. ``within`` narrows the rows further. It
+        must hold for every update of a row for which it holds.
+        """
+        writes, near_keys = self._live_writes(before), F.lit(True) if within is None else within
         if writes and self._section is not None:
-            sections = keys.select(self._section).distinct().collect()
-            in_sections = F.col("section").isin([section for (section,) in sections])
+            near_keys &= self._near(keys)
 
         def scan_matches(some_writes: list[_Write]) -> DataFrame:
-            rows = self._scan(some_writes).where(in_sections)
+            rows = self._scan(some_writes).where(near_keys)
             hot = find_hot_keys(rows, *keys.columns)
             return salted_join(rows, keys.distinct(), hot, "left_semi", nulls_match=True)
 
@@ -104,6 +115,20 @@ class Table:
         writes = self._writes()
         return [write.folder for write in writes[: len(writes) - len(_since_replacement(writes))]]
 
+    def _near(self, keys: DataFrame) -> Column:
+        """A filter that all the keys pass and that the reader can skip by: their sections and their ranges."""
+        first = F.col(self.key[0])
+        extents = keys.groupBy(self._section).agg(F.min(first), F.max(first), F.bool_or(first.isNull())).collect()
+        in_sections = F.col("section").isin([section for section, *_ in extents])
+        if not isinstance(self.schema[self.key[0]].dataType, IntegralType):
+            return in_sections
+        few = keys.select(first).dropna().distinct().take(_MAX_KEY_RANGES + 1)
+        ranges = [(value, value) for (value,) in few]
+        if len(few) > _MAX_KEY_RANGES:
+            ranges = _fewer_ranges([(low, high) for _, low, high, _ in extents if low is not None])
+        nulls = first.isNull() & F.lit(any(has_null for *_, has_null in extents))
+        return in_sections & reduce(operator.or_, (first.between(low, high) for low, high in ranges), nulls)
+
     def _live_writes(self, before: str) -> list[_Write]:
         return _since_replacement(list(takewhile(lambda write: not before or write.label != before, self._writes())))
 
@@ -176,6 +201,12 @@ class Table:
         return writes
 
 
+def _fewer_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges that cover the given ones, with neighbours joined until they are few enough."""
+    ranges, step = sorted(ranges), 1 + len(ranges) // _MAX_KEY_RANGES
+    return [(ranges[at][0], max(high for _, high in ranges[at : at + step])) for at in range(0, len(ranges), step)]
+
+
 def _since_replacement(writes: list[_Write]) -> list[_Write]:
     """The writes from the last replacement on, which make up the table's rows."""
     start = max((index for index, write in enumerate(writes) if write.kind == "replace"), default=0)

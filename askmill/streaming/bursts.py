@@ -9,6 +9,8 @@ from askmill.plans.engagement import RULES, ActivityRules
 from askmill.sources.table import id_section
 from askmill.streaming.job import StreamJob
 
+_TALLIED_BY = ["question_id", "created_on", "post_type", "user_id"]
+
 
 class SameDayBursts(StreamJob):
     """The users who answered one question many times on the day it was asked.
@@ -22,19 +24,22 @@ class SameDayBursts(StreamJob):
         super().__init__(spark, folder)
         self.rules = rules
         tally = "question_id bigint, created_on date, post_type string, user_id int, posts bigint"
-        self._tallies = self.table("tallies", tally, ["question_id"], id_section("question_id"))
+        self._tallies = self.table("tallies", tally, _TALLIED_BY, id_section("question_id"))
         burst = "user_id int, question_id bigint, answers bigint"
         self.bursts = self.table("bursts", burst, ["user_id", "question_id"])
 
     def transform(self, questions: DataFrame, answers: DataFrame) -> DataFrame:
         posts = all_posts(questions.drop("user_id"), answers).where(F.col("question_id").isNotNull())
-        return drop_missing(posts, "created_on").select("question_id", "created_on", "post_type", "user_id")
+        return drop_missing(posts, "created_on").select(_TALLIED_BY)
 
     def process(self, batch: DataFrame, label: str) -> None:
         with self.staged(batch.groupBy(batch.columns).agg(F.count("*").alias("posts"))) as arrived:
             earlier = self._tallies.lookup(arrived.select("question_id"), before=label)
-            self.bursts.upsert(self._bursts_in(earlier.unionByName(arrived)), label)
-            self._tallies.append(arrived, label)
+            both = earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+            sums = both.groupBy(_TALLIED_BY).agg(F.sum("posts").alias("posts"), F.max("is_new").alias("changed"))
+            with self.staged(sums) as tallies:
+                self.bursts.upsert(self._bursts_in(tallies), label)
+                self._tallies.upsert(tallies.where("changed"), label)
 
     def result(self) -> DataFrame:
         return self.bursts.read()

@@ -10,9 +10,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.operators.skew import HotKeys, find_hot_keys, salted_join
 from askmill.plans.engagement import WELL_ANSWERED_OVER
-from askmill.sources.table import id_section
+from askmill.sources.table import Table, id_section
 from askmill.streaming.job import StreamJob
 
 _BLOCK_BITS = 14
@@ -53,20 +52,22 @@ class WellAnswered(StreamJob):
                 .agg(F.sum("answers").alias("answers"))
                 .where(F.col("answers") > self.more_than)
             )
-            with self.staged(touched) as candidates, self.staged(self._of_stored_questions(candidates)) as qualified:
-                announced = self.notices.lookup(qualified.select("question_id"))
-                self.notices.append(qualified.join(announced, "question_id", "left_anti"), label)
-                self.counts.upsert(qualified, label)
+            with self.staged(touched) as candidates:
+                announced = self.notices.lookup(candidates.select("question_id"), before=label).select("question_id")
+                with self.staged(candidates.join(announced, "question_id", "left_anti")) as fresh:
+                    confirmed = self._question_ids.lookup(fresh.select("question_id"))
+                    self.notices.append(fresh.join(confirmed, "question_id"), label)
+                    self.counts.upsert(candidates.join(announced.union(confirmed), "question_id"), label)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _of_stored_questions(self, counts: DataFrame) -> DataFrame:
-        return salted_join(self.questions.select("question_id"), counts, self._hot_questions).distinct()
-
     @cached_property
-    def _hot_questions(self) -> HotKeys:
-        return find_hot_keys(self.questions, "question_id")
+    def _question_ids(self) -> Table:
+        """The questions' distinct ids, stored once for each run so that a batch can look up the few it needs."""
+        ids = self.table("question_ids", "question_id bigint", ["question_id"], id_section("question_id"))
+        ids.replace(self.questions.select("question_id").distinct())
+        return ids
 
 
 class HourlyChanges(StreamJob):

@@ -1,6 +1,6 @@
 """Answering sessions, which an answer may extend or join however late it comes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askmill.operators.cleaning import drop_missing
@@ -14,7 +14,7 @@ class AnswerSessions(StreamJob):
 
     Spark's session windows either drop late rows or rewrite all sessions in every batch. Here a batch is
     reduced to spans no longer than the gap, which bounds a user's rows by the clock, and those are merged
-    with the same users' stored sessions.
+    with those of the same users' stored sessions that lie near the batch in time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int):
@@ -35,13 +35,19 @@ class AnswerSessions(StreamJob):
             total("score").alias("total_score"),
         )
         with self.staged(spans.drop("slot")) as arrived:
-            stored = self.sessions.lookup(arrived.select("user_id"), before=label)
+            stored = self.sessions.lookup(arrived.select("user_id"), before=label, within=self._in_reach(arrived))
             both = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
             self.sessions.upsert(self._merge(both), label, remove=F.col("absorbed"))
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _in_reach(self, spans: DataFrame) -> Column:
+        """Whether a session comes within the gap of the period that the spans cover. Sessions only ever grow."""
+        first, last = spans.agg(F.min(F.unix_seconds("first_at")), F.max(F.unix_seconds("last_at"))).first()
+        earliest, latest = F.lit(first).cast("long") - self.gap_seconds, F.lit(last).cast("long") + self.gap_seconds
+        return (F.col("last_at") >= F.timestamp_seconds(earliest)) & (F.col("first_at") <= F.timestamp_seconds(latest))
+
     def _merge(self, spans: DataFrame) -> DataFrame:
         """The sessions that contain a new span, and the stored sessions that they have ``absorbed``."""
         in_order = Window.partitionBy("user_id").orderBy("first_at", "is_new")

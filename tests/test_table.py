@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from askmill.sources import table as table_module
 from askmill.sources.scratch import Checkpoint, shared_folder, tidy_scratch
 from askmill.sources.table import Table
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, session_settings
 
 
 @pytest.fixture
@@ -58,6 +58,18 @@ def test_a_lookup_reads_only_the_sections_of_its_keys(table, rows):
     assert "PartitionFilters: [isnotnull(section" in physical_plan(found)
 
 
+def test_a_lookup_of_a_few_keys_reads_no_more_of_a_large_table_than_of_a_small_one(spark, table, rows):
+    def rows_read(size):
+        table.replace(spark.range(size).selectExpr("id * 10 AS key", "'old' AS value"))
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = table.lookup(rows(f"(10, ''), ({10 * size - 10}, '')").select("key"))
+            assert len(found.collect()) == 2
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(1_000_000) <= rows_read(100_000) < 50_000
+
+
 def test_compaction_keeps_rows_and_labels_and_deletes_nothing(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "COMPACT_AFTER", 2)
     for number in range(3):
