@@ -29,3 +29,18 @@ def unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def ends_in_quotes(lines: Column, separator: str) -> Column:
+    """Whether whole lines, of which the first begins a record, leave a quoted field open."""
+    return ~lines.rlike(rf"\A(?:{_closed_field(separator)}[{separator}\n])*+\z")
+
+
+def first_record_length(lines: Column, separator: str) -> Column:
+    """The length of the first record with its line end; null if it does not end within these lines."""
+    field = _closed_field(separator)
+    return F.length(F.regexp_substr(lines, F.lit(rf"\A{field}(?:{separator}{field})*+\n")))
+
+
+def _closed_field(separator: str) -> str:
+    return rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{separator}\n]*+'

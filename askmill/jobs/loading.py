@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from askmill.maintenance.imports import FILES_PER_BATCH, ResumableImport, load_records, stored_posts
+from askmill.maintenance.imports import FILES_PER_BATCH, ResumableImport, label_of_input, load_records, stored_posts
 from askmill.sources import delimited, documents
+from askmill.sources.files import write_once
 from askmill.sources.forum import Forum, Source
-from askmill.sources.schemas import COLLECTIONS, SCHEMAS
-from askmill.sources.scratch import cached, new_folder
+from askmill.sources.schemas import COLLECTIONS
+from askmill.sources.scratch import cached, new_folder, save_once
 from askmill.sources.store import Store
 
 POSTS_PER_WEEKDAY = (
@@ -38,15 +40,19 @@ def import_dump_files(
     """Load delimited dumps into a store, set malformed records aside, and return the stored posts.
 
     It loads the table ``dump_files``, whose rows name their own type and collection. Given the path ``files``,
-    it loads the files there instead, as ``file_type`` and into ``collection``.
+    it loads the files there instead, as ``file_type`` and into ``collection``. Started again on the same input, it
+    only finishes what is missing. For a table to which deliveries are added, use ``resume_dump_import``.
     """
     if files is None:
-        records = delimited.records_of_deliveries(Forum(spark, source).raw("dump_files"))
+        described = Forum(spark, source).raw("dump_files")
+        records = delimited.records_of_deliveries(described)
     else:
+        listed = spark.read.format("binaryFile").load(files)
+        described = listed.select("path", "length", "modificationTime", F.lit(f"{collection} {file_type}").alias("use"))
         records = delimited.records_of_files(spark, files, file_type, collection)
     store = Store(spark, output or new_folder(spark, "store"))
     with cached(records):
-        load_records(records, store)
+        load_records(records, store, label_of_input(described))
     return stored_posts(store)
 
 
@@ -80,10 +86,9 @@ def delimited_round_trip(
     collection: str = "questions",
 ) -> DataFrame:
     """Export a collection as a delimited dump, import that again, and return what was imported."""
-    output = output or new_folder(spark, "dump")
-    delimited.write_dump(Forum(spark, source).raw(collection), collection, f"{output}/dump", file_type)
-    delimited.read_dump(spark, collection, f"{output}/dump", file_type).write.parquet(f"{output}/imported")
-    return spark.read.schema(SCHEMAS[collection]).parquet(f"{output}/imported")
+    raw, output = Forum(spark, source).raw(collection), output or new_folder(spark, "dump")
+    dump = write_once(spark, f"{output}/dump", lambda folder: delimited.write_dump(raw, collection, folder, file_type))
+    return save_once(delimited.read_dump(spark, collection, dump, file_type), f"{output}/imported")
 
 
 def load_document_collections(
@@ -98,9 +103,15 @@ def infer_collection_schema(spark: SparkSession, source: str | Source) -> DataFr
     return documents.infer_fields(Forum(spark, source).raw("post_documents"))
 
 
-def inferred_schema_scan(spark: SparkSession, source: str | Source, *, collection: str = "answers") -> DataFrame:
+def inferred_schema_scan(
+    spark: SparkSession,
+    source: str | Source,
+    *,
+    collection: str = "answers",
+    max_columns: int = documents.MAX_INFERRED_COLUMNS,
+) -> DataFrame:
     """Read one collection of stored JSON documents with all the fields that it turns out to have."""
-    return documents.load_inferred(Forum(spark, source).raw("post_documents"), collection)
+    return documents.load_inferred(Forum(spark, source).raw("post_documents"), collection, max_columns)
 
 
 def sql_over_view(spark: SparkSession, source: str | Source, *, statement: str = POSTS_PER_WEEKDAY) -> DataFrame:

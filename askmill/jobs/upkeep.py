@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from askmill.maintenance import merges, publishing
 from askmill.maintenance.reports import REPORTS, ReportRun
 from askmill.operators.cleaning import may_fall_within
-from askmill.plans import changes, quality, scores, threads
+from askmill.plans import changes, quality, threads
+from askmill.sources.files import write_once
 from askmill.sources.forum import Forum, Source
 from askmill.sources.schemas import COLLECTIONS, QUESTION_COLUMNS
-from askmill.sources.scratch import cached, new_folder, save
+from askmill.sources.scratch import cached, new_folder, save_once
 from askmill.sources.store import Store
 
 
@@ -27,8 +28,8 @@ def validate_answers(spark: SparkSession, source: str | Source, *, output: str |
     """Publish the sound answers, quarantine the others with a reason, and return every row's verdict."""
     forum, output = Forum(spark, source), output or new_folder(spark, "validation")
     with cached(quality.answer_verdicts(forum.questions(), forum.raw("answers"))) as judged:
-        sound = save(judged.where("verdict = 'ok'").drop("verdict"), f"{output}/answers.parquet")
-        quarantined = save(judged.where("verdict != 'ok'"), f"{output}/quarantine.parquet")
+        sound = save_once(judged.where("verdict = 'ok'").drop("verdict"), f"{output}/answers.parquet")
+        quarantined = save_once(judged.where("verdict != 'ok'"), f"{output}/quarantine.parquet")
     written = sound.withColumn("verdict", F.lit("ok")).unionByName(quarantined)
     return written.select(F.col("id").alias("answer_id"), F.col("parentid").alias("question_id"), "verdict")
 
@@ -36,7 +37,7 @@ def validate_answers(spark: SparkSession, source: str | Source, *, output: str |
 def collapse_repeated_answers(spark: SparkSession, source: str | Source, *, output: str | None = None) -> DataFrame:
     """Write the answers without exact repeats, flagging the ids that exist in conflicting versions."""
     collapsed = quality.collapse_repeats(Forum(spark, source).raw("answers"))
-    return save(collapsed, output or new_folder(spark, "answers"))
+    return save_once(collapsed, output or new_folder(spark, "answers"))
 
 
 def merge_question_dump(spark: SparkSession, source: str | Source, *, output: str | None = None) -> DataFrame:
@@ -57,12 +58,11 @@ def merge_answer_changes(spark: SparkSession, source: str | Source, *, output: s
 
 def refresh_daily_user_score(spark: SparkSession, source: str | Source, *, output: str | None = None) -> DataFrame:
     """Correct the stored daily user scores for changed answers, building the table first if it is missing."""
-    forum = Forum(spark, source)
-    totals = merges.daily_score_table(spark, output or new_folder(spark, "daily-scores"))
-    if not totals.exists():
-        totals.replace(scores.sum_by_day(scores.dated_scores(forum.posts())))
-    merges.refresh_daily_scores(totals, forum.questions(), forum.answers(), forum.raw("answer_changes"))
-    return totals.read().drop("posts")
+    forum, daily = Forum(spark, source), merges.DailyScores(spark, output or new_folder(spark, "daily-scores"))
+    if not daily.totals.exists():
+        daily.build(forum.questions(), forum.raw("answers"))
+    daily.refresh(forum.raw("answer_changes"))
+    return daily.read()
 
 
 def answer_score_history(spark: SparkSession, source: str | Source) -> DataFrame:
@@ -79,7 +79,7 @@ def bucketed_question_answer_join(
         publishing.save_bucketed(posts.drop("created_at", "closed_at"), database, table, buckets, output)
         for table, posts in (("bucketed_questions", forum.questions()), ("bucketed_answers", forum.answers()))
     )
-    return threads.bucketed_pairs(questions, answers, buckets)
+    return threads.bucketed_pairs(questions, answers)
 
 
 def publish_posts_by_year(
@@ -102,7 +102,7 @@ def export_question_threads(
 ) -> DataFrame:
     """Export each question with its answers as pages of JSON, and summarise the pages as read back."""
     forum, output = Forum(spark, source), output or new_folder(spark, "threads")
-    threads.thread_pages(forum.questions(), forum.answers(), page_size).write.json(output)
+    write_once(spark, output, threads.thread_pages(forum.questions(), forum.answers(), page_size).write.json)
     return threads.page_summaries(spark.read.json(output, threads.PAGE_SCHEMA, mode="FAILFAST"))
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askmill.plans import users
 from askmill.sources.forum import Forum, Source
-from askmill.sources.scratch import new_folder, save
+from askmill.sources.scratch import new_folder, save_once
 
 
 def user_profiles(spark: SparkSession, source: str | Source, *, output: str | None = None) -> DataFrame:
     """Write the user table that the forum's dump lacks, from all questions and answers."""
-    return save(users.user_profiles(Forum(spark, source).posts()), output or new_folder(spark, "users"))
+    return save_once(users.user_profiles(Forum(spark, source).posts()), output or new_folder(spark, "users"))
 
 
 def user_posting_streaks(spark: SparkSession, source: str | Source) -> DataFrame:

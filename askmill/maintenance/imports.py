@@ -22,6 +22,12 @@ def load_records(records: DataFrame, store: Store, label: str = "") -> None:
     store.rejected.append(records.where(F.col("problem").isNotNull()), label)
 
 
+def label_of_input(files: DataFrame) -> str:
+    """A label that depends on all the rows that describe an import's files, and not on their order."""
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"files-{count}-{digest or 0:x}"
+
+
 def stored_posts(store: Store) -> DataFrame:
     """The posts of both collections, each with its ``collection_name``."""
     questions, answers = (

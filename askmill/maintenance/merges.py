@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.operators.cleaning import all_posts, clean_answers, compute_once
-from askmill.operators.skew import find_hot_keys, null_safe_join, salted_join
+from askmill.operators.cleaning import all_posts, clean_answers, drop_missing
 from askmill.plans.changes import latest_per_id, not_yet_applied, winning_changes
-from askmill.plans.scores import dated_scores, sum_by_day
 from askmill.sources.delimited import accepted, records_of_deliveries
 from askmill.sources.schemas import POST_COLUMNS
 from askmill.sources.scratch import Checkpoint
 from askmill.sources.store import Store, present
-from askmill.sources.table import Table
+from askmill.sources.table import Table, id_section
 
 
 def merge_dump(store: Store, collection: str, dump_files: DataFrame) -> None:
@@ -29,35 +27,66 @@ def merge_dump(store: Store, collection: str, dump_files: DataFrame) -> None:
 
 def merge_changes(store: Store, changes: DataFrame) -> None:
     """Apply inserts, updates and deletes to the stored answers. Older changes than those applied are ignored."""
-    table = store.table("answers")
-    with Checkpoint(winning_changes(changes)) as winners:
-        table.upsert(not_yet_applied(winners, table.lookup(winners.select("id"))))
+    _apply_changes(store.table("answers"), changes)
+
 
+class DailyScores:
+    """The stored totals by user and day, with the answers that they count.
 
-def daily_score_table(spark: SparkSession, folder: str) -> Table:
-    """The stored totals by user and day."""
-    schema = "user_id int, day date, posts bigint, total_score bigint"
-    return Table(spark, folder, schema, ["user_id", "day"])
+    A refresh looks up the changed answers, takes their old rows off the totals and adds the new ones. It reads
+    neither questions nor other answers. The answers are changed first, so after a crash they show what is still owed.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        # ``scored`` counts the posts that have a score, which tells a total of 0 from no total at all.
+        schema = "user_id int, day date, posts bigint, scored bigint, points bigint"
+        self.totals = Table(spark, folder, schema, ["user_id", "day"], id_section("user_id"))
+        self._answers = Store(spark, folder).table("answers")
 
-def refresh_daily_scores(totals: Table, questions: DataFrame, answers: DataFrame, changes: DataFrame) -> None:
-    """Correct the stored totals for raw ``changes`` to the cleaned ``answers``.
+    def build(self, questions: DataFrame, raw_answers: DataFrame) -> None:
+        """Start from these cleaned questions and raw answers."""
+        self._answers.replace(raw_answers)
+        self.totals.replace(self._summed(_contributions(all_posts(questions, clean_answers(raw_answers)), 1)))
 
-    A change touches the user's day that the answer leaves and the one that it enters. Only those are summed
-    again, from the posts themselves, so the outcome does not depend on how often the refresh has run.
-    """
-    changes = changes.where(F.col("id").isNotNull())
-    changed_ids = changes.select(F.col("id").alias("answer_id")).distinct()
-    hot_ids = find_hot_keys(answers, "answer_id")
-    versions = salted_join(answers, changed_ids, hot_ids, "left_semi").unionByName(clean_answers(changes))
-    with Checkpoint(dated_scores(versions).select(totals.key).distinct()) as touched:
-
-        def on_touched_days(posts: DataFrame, *others: str) -> DataFrame:
-            hot = find_hot_keys(posts, "user_id", "created_on")
-            scores = compute_once(posts.select(*hot.key, "score", *others), *hot.key)
-            return salted_join(scores, touched.toDF(*hot.key), hot, "left_semi", nulls_match=True)
-
-        unchanged = salted_join(on_touched_days(answers, "answer_id"), changed_ids, hot_ids, "left_anti")
-        changed = clean_answers(present(winning_changes(changes))).select(unchanged.columns)
-        recomputed = sum_by_day(dated_scores(all_posts(on_touched_days(questions), unchanged.unionByName(changed))))
-        totals.upsert(null_safe_join(touched, recomputed, totals.key, "left"), remove=F.col("posts").isNull())
+    def refresh(self, changes: DataFrame) -> None:
+        """Apply raw changes to answers. Those applied before, and older ones, are ignored."""
+        if self._next_label() in self._answers.labels():
+            self._settle(self._next_label())
+        label = self._next_label()
+        _apply_changes(self._answers, changes, label)
+        self._settle(label)
+
+    def read(self) -> DataFrame:
+        """``user_id, day, total_score``."""
+        total_score = F.when(F.col("scored") > 0, F.col("points"))
+        return self.totals.read().select("user_id", "day", total_score.alias("total_score"))
+
+    def _next_label(self) -> str:
+        return f"refresh-{len(self.totals.labels()) + 1}"
+
+    def _settle(self, label: str) -> None:
+        """Bring the totals in step with the write to the answers that has this label."""
+        applied = self._answers.written(label)
+        replaced = self._answers.lookup(applied.select("id"), before=label)
+        new, old = (clean_answers(present(rows)) for rows in (applied, replaced))
+        with Checkpoint(self._summed(_contributions(new, 1).union(_contributions(old, -1)))) as differences:
+            before = self.totals.lookup(differences.select(self.totals.key))
+            self.totals.upsert(self._summed(before.union(differences)), label, remove=F.col("posts") == 0)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.totals.key).agg(*(F.sum(name).alias(name) for name in ("posts", "scored", "points")))
+
+
+def _apply_changes(answers: Table, changes: DataFrame, label: str = "") -> None:
+    with Checkpoint(winning_changes(changes)) as winners:
+        answers.upsert(not_yet_applied(winners, answers.lookup(winners.select("id"))), label)
+
+
+def _contributions(posts: DataFrame, sign: int) -> DataFrame:
+    return drop_missing(posts, "created_on").select(
+        "user_id",
+        F.col("created_on").alias("day"),
+        F.lit(sign).alias("posts"),
+        F.when(F.col("score").isNotNull(), sign).alias("scored"),
+        (F.col("score").cast("long") * sign).alias("points"),
+    )

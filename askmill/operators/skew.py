@@ -30,7 +30,6 @@ class HotKeys:
 
     key_types: Mapping[str, str]
     slices_by_hash: Mapping[int, int]
-    estimated_rows: int
 
     def __bool__(self) -> bool:
         return bool(self.slices_by_hash)
@@ -79,7 +78,7 @@ def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys:
     partitions = shuffle_partitions(rows.sparkSession)
     keys = rows.select(*key)
     if is_small(rows):
-        return HotKeys(dict(keys.dtypes), {}, estimated_rows=0)
+        return HotKeys(dict(keys.dtypes), {})
     counts = (
         keys.sample(SAMPLE_FRACTION, seed=0)
         .select(F.xxhash64(*key).alias("hash"))
@@ -96,7 +95,7 @@ def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys:
         for key_hash, size in sizes.items()
         if size > max(MIN_HOT_ROWS, total / partitions / 2)
     }
-    return HotKeys(dict(keys.dtypes), slices, int(total))
+    return HotKeys(dict(keys.dtypes), slices)
 
 
 def salted_join(

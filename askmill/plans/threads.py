@@ -6,10 +6,6 @@ from pyspark.sql import functions as F
 from askmill.operators.cleaning import drop_missing
 from askmill.operators.ordered import totals_before
 from askmill.operators.skew import find_hot_keys, grid_join, salted_join
-from askmill.session import shuffle_partitions
-
-# A bucketed join runs one task per bucket. With more rows than this in each, a shuffle is the lesser evil.
-MAX_ROWS_PER_BUCKET = 50_000_000
 
 PAGE_SCHEMA = (
     "question_id bigint, page int, title string, "
@@ -28,23 +24,17 @@ def question_answer_pairs(questions: DataFrame, answers: DataFrame, same_day: bo
     return pairs.select(*_PAIR_COLUMNS)
 
 
-def bucketed_pairs(questions: DataFrame, answers: DataFrame, buckets: int) -> DataFrame:
+def bucketed_pairs(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """:func:`question_answer_pairs` for tables that are both bucketed by question id.
 
-    Matching buckets are merged without a shuffle. A bucket cannot be split, though, so the rows of hot
+    Matching buckets are merged without a shuffle, one task for each. A bucket cannot be split, so the rows of hot
     questions are taken out and joined with salt.
     """
     key = ["question_id"]
     hot_answers, hot_questions = find_hot_keys(answers, *key), find_hot_keys(questions, *key)
     answers, questions = _answer_side(answers, key), _question_side(questions, key)
-    overfull = hot_answers.estimated_rows + hot_questions.estimated_rows > buckets * MAX_ROWS_PER_BUCKET
     is_hot = hot_answers.is_hot | hot_questions.is_hot
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        rows = rows.where(~is_hot)
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *key) if overfull else rows
-
-    pairs = ordinary(answers).join(ordinary(questions).hint("merge"), key)
+    pairs = answers.where(~is_hot).join(questions.where(~is_hot).hint("merge"), key)
     if hot_answers or hot_questions:
         hot_pairs = grid_join(answers.where(is_hot), questions.where(is_hot), hot_answers, hot_questions)
         pairs = pairs.unionByName(hot_pairs)

@@ -1,22 +1,23 @@
 """Delimited dumps with header lines, as files on disk or as the rows of a table of delivered files.
 
-Both readers give *checked records*: ``collection_name``, ``file_name``, a post's columns, and, for a
-malformed record, its ``problem`` and its text as ``record``. Empty fields are null; ``NA`` stays text.
+Both readers parse by the same rules and give *checked records*: ``collection_name, file_id, file_name,
+record_number``, a post's columns, and, for a malformed record, its ``problem`` and its text as ``record``.
+Empty fields are null; ``NA`` stays text.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from askmill.functions.delimited import split_fields, split_records, unquote
 from askmill.functions.fields import parse_integer
 from askmill.operators.cleaning import compute_once
+from askmill.sources.chunks import record_chunks
 from askmill.sources.schemas import COLLECTION_FIELDS, COLLECTIONS, POST_COLUMNS, POST_FIELDS, spelled_schema
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
-MAX_WHOLE_FILE_BYTES = 64 * 2**20
+WRONG_WIDTH = "wrong number of fields"
 
 
 def csv_options(file_type: str) -> dict[str, str]:
@@ -47,57 +48,41 @@ def read_dump(spark: SparkSession, collection: str, folder: str, file_type: str
 
 
 def records_of_files(spark: SparkSession, location: str, file_type: str, collection: str) -> DataFrame:
-    """Checked records of the files at a location on disk, each under its own header.
-
-    If a file is too large to hold in one value, all go through Spark's CSV reader instead. They must then share
-    one header, and a quoted CRLF becomes a plain LF where the lines end in CRLF.
-    """
+    """Checked records of the files at a location on disk, each under its own header. Tasks share a large file."""
     if collection not in COLLECTIONS or file_type not in SEPARATORS:
         raise ValueError(f"the collection must be one of {COLLECTIONS}, and the file type one of {tuple(SEPARATORS)}")
-    if not spark.read.format("binaryFile").load(location).where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty():
-        return _records_of_large_files(spark, location, file_type, collection)
-    deliveries = spark.read.text(location, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        "_metadata.file_name",
-        F.lit(collection).alias("collection_name"),
-        F.lit(file_type).alias("file_type"),
-        F.col("value").alias("file_text"),
+    separator = SEPARATORS[file_type]
+    # The reader has dropped the file's byte order mark. The empty line keeps a later one from being taken for it.
+    chunks = record_chunks(spark, location, separator).withColumns(
+        {
+            "collection_name": F.lit(collection),
+            "file_type": F.lit(file_type),
+            "records": split_records(F.concat(F.lit("\n"), "text"), separator),
+        }
+    )
+    so_far = Window.partitionBy("file_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outlines = chunks.select("file_id", "place", F.get("records", 0).alias("first"), F.size("records").alias("count"))
+    context = outlines.select(
+        "file_id",
+        "place",
+        F.first("first", ignorenulls=True).over(so_far).alias("header"),
+        (F.sum("count").over(so_far) - F.col("count")).alias("earlier_records"),
     )
-    return records_of_deliveries(deliveries).drop("file_id")
+    return _parse(_one_per_row(chunks.drop("text").join(context, ["file_id", "place"])))
 
 
 def records_of_deliveries(dump_files: DataFrame) -> DataFrame:
-    """Checked records, with ``file_id`` and ``record_number``, of a table that holds one file per row.
+    """Checked records of a table that holds one file per row.
 
     Each file has its own header. Files of other collections than questions and answers are passed over.
     """
-
-    def by_file_type(split: Callable[[Column, str], Column], text: Column) -> Column:
-        is_tsv = F.col("file_type") == "tsv"
-        return F.when(is_tsv, split(text, SEPARATORS["tsv"])).otherwise(split(text, SEPARATORS["csv"]))
-
-    identity = ["collection_name", "file_id", "file_name"]
     files = (
         dump_files.where(F.col("collection_name").isin(*COLLECTIONS))
-        .select(*identity, "file_type", by_file_type(split_records, F.col("file_text")).alias("records"))
-        .withColumn("header", F.transform(by_file_type(split_fields, F.get("records", 0)), unquote))
-        .withColumn("width", F.size("header"))
-        .withColumn("places", F.array(*(F.array_position("header", field) - 1 for field in POST_FIELDS)))
-    )
-    records = (
-        files.select("*", F.posexplode_outer("records").alias("record_number", "record"))
-        .where(F.col("record_number") > 0)
-        .drop("records", "header")
-        # One task finds a file's record ends; the finer work on a large file is shared.
-        .repartition("file_id", "record_number")
-        .withColumn("fields", by_file_type(split_fields, F.col("record")))
-    )
-    texts = (
-        unquote(F.get("fields", F.col("places")[index].cast("int"))).alias(name)
-        for index, name in enumerate(POST_COLUMNS)
+        .withColumn("records", _by_file_type(split_records, F.col("file_text")))
+        .withColumns({"header": F.get("records", 0), "earlier_records": F.lit(0).cast("long")})
     )
-    complete = (F.size("fields") == F.col("width")).alias("complete")
-    return _check(records.select(*identity, "record_number", "record", complete, *texts))
+    # One task finds a file's record ends; the finer work on a large file is shared.
+    return _parse(_one_per_row(files).repartition("file_id", "record_number"))
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -105,29 +90,36 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where(F.col("problem").isNull())
 
 
-def _records_of_large_files(spark: SparkSession, location: str, file_type: str, collection: str) -> DataFrame:
-    reader = spark.read.options(**csv_options(file_type), columnPruning="false")
-    header = reader.csv(location).schema
-    rows = reader.csv(location, StructType(list(header)).add("record", "string"), columnNameOfCorruptRecord="record")
+def _by_file_type(split: Callable[[Column, str], Column], text: Column) -> Column:
+    is_tsv = F.col("file_type") == "tsv"
+    return F.when(is_tsv, split(text, SEPARATORS["tsv"])).otherwise(split(text, SEPARATORS["csv"]))
+
+
+def _one_per_row(texts: DataFrame) -> DataFrame:
+    """Number the ``records`` after the ``header``, and tell each how many fields it needs and where they stand."""
+    return (
+        texts.withColumn("header", F.transform(_by_file_type(split_fields, F.col("header")), unquote))
+        .withColumn("width", F.size("header"))
+        .withColumn("places", F.array(*(F.array_position("header", field) - 1 for field in POST_FIELDS)))
+        .select("*", F.posexplode_outer("records").alias("record_number", "record"))
+        .withColumn("record_number", F.col("earlier_records") + F.col("record_number"))
+        .where(F.col("record_number") > 0)
+        .select("collection_name", "file_id", "file_name", "record_number", "record", "file_type", "width", "places")
+    )
+
+
+def _parse(records: DataFrame) -> DataFrame:
     texts = {
-        field.lower(): F.col(field) if field in header.names else F.lit(None).cast("string")
-        for field in POST_FIELDS
+        name: unquote(F.get("fields", F.col("places")[index].cast("int"))) for index, name in enumerate(POST_COLUMNS)
     }
-    rewritten = F.to_csv(F.struct(*(f"`{name}`" for name in header.names)), csv_options(file_type))
-    return _check(
-        rows.select(
-            F.lit(collection).alias("collection_name"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("record").isNull().alias("complete"),
-            F.coalesce("record", rewritten).alias("record"),
-            *(text.alias(name) for name, text in texts.items()),
-        )
-    )
+    split = records.withColumn("fields", _by_file_type(split_fields, F.col("record")))
+    parsed = split.withColumns({"complete": F.size("fields") == F.col("width"), **texts})
+    return _check(parsed.drop("file_type", "width", "places", "fields"))
 
 
 def _check(records: DataFrame) -> DataFrame:
     """Type the text of each post column, and name a record's first problem."""
-    problem = F.when(~F.col("complete"), "wrong number of fields")
+    problem = F.when(~F.col("complete"), WRONG_WIDTH)
     values = {}
     for name, data_type in POST_COLUMNS.items():
         filled = F.col(name) != ""

@@ -1,5 +1,8 @@
 """The few file-system calls that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +30,22 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill the folder, unless an earlier run has done so, and return the folder.
+
+    The files are written beside it and take its name only when complete, so a crash never leaves half a result there.
+    """
+    file_system, path = hadoop_path(spark, folder)
+    if not file_system.exists(path):
+        unfinished = f"{path.getParent().toString() or '.'}/_{path.getName()}-{uuid.uuid4().hex[:12]}"
+        write(unfinished)
+        touch(spark, f"{unfinished}/_SUCCESS")
+        file_system.rename(hadoop_path(spark, unfinished)[1], path)
+    if not exists(spark, f"{folder}/_SUCCESS"):
+        raise ValueError(f"{folder} holds no finished result; name a folder that does not exist yet")
+    return folder
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that a Spark job has finished writing."""
     file_system, markers = hadoop_path(spark, f"{parent}/*/_SUCCESS")

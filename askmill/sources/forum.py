@@ -4,9 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from askmill.operators.cleaning import all_posts, clean_answers, clean_questions, drop_missing
-from askmill.sources.delimited import SEPARATORS, csv_options
+from askmill.sources.delimited import SEPARATORS, WRONG_WIDTH, records_of_deliveries, records_of_files
 from askmill.sources.documents import readable_posts
 from askmill.sources.files import is_file
 from askmill.sources.schemas import COLLECTION_FIELDS, COLLECTIONS, SCHEMAS, column_types, spelled_schema
@@ -23,7 +25,8 @@ class Source:
     ``format`` and ``options`` apply to questions and answers; all other tables are Parquet. The format is
     ``json`` for one stored document per line, ``csv`` or ``tsv`` for dumps with header lines, ``store`` for
     a folder that this library's imports wrote, or the name of any Spark data source. A connector that is
-    given a collection's name, not a path, gets it in the option that ``location_option`` names.
+    given a collection's name, not a path, gets it in the option that ``location_option`` names. In a dump, an
+    unreadable number is null, and a record with too few or too many fields is left out.
 
     With ``drop_anonymous``, cleaning leaves out the posts without an owner, so that no analysis sees them.
     """
@@ -110,8 +113,20 @@ class Forum:
         if source.format in ("parquet", "orc"):
             return reader.format(source.format).schema(SCHEMAS[table]).options(**options).load()
         if source.format in SEPARATORS:
-            reader = reader.format("csv").options(**csv_options(source.format), mode="FAILFAST")
-        else:
-            reader = reader.format(source.format)
-        rows = reader.schema(spelled_schema(table)).options(**options).load()
+            records = self._records(reader, table, location)
+            return records.where(~F.col("problem").eqNullSafe(WRONG_WIDTH)).select(*column_types(fields))
+        rows = reader.format(source.format).schema(spelled_schema(table)).options(**options).load()
         return rows.select(*fields).toDF(*column_types(fields))
+
+    def _records(self, reader, collection: str, location: str) -> DataFrame:
+        """The checked records of a dump. A stream takes each arriving file as one delivery."""
+        if not isinstance(reader, DataStreamReader):
+            return records_of_files(self.spark, location, self.source.format, collection)
+        deliveries = reader.text(location, wholetext=True).select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            "_metadata.file_name",
+            F.lit(collection).alias("collection_name"),
+            F.lit(self.source.format).alias("file_type"),
+            F.col("value").alias("file_text"),
+        )
+        return records_of_deliveries(deliveries)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from askmill.sources.files import hadoop_path
+from askmill.sources.files import hadoop_path, write_once
 
 # The folders that this process has named and not yet removed. Nothing else is ever removed.
 _own_folders: set[str] = set()
@@ -50,6 +50,12 @@ def save(frame: DataFrame, folder: str, spark: SparkSession | None = None) -> Da
     return (spark or frame.sparkSession).read.schema(frame.schema).parquet(folder)
 
 
+def save_once(frame: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`save`, but a folder that an earlier run has finished is kept and read."""
+    spark = frame.sparkSession
+    return spark.read.schema(frame.schema).parquet(write_once(spark, folder, frame.write.parquet))
+
+
 class Checkpoint:
     """A DataFrame written to the shared folder and read back as ``frame``.
 

@@ -10,7 +10,7 @@ from askmill.sources.table import Table, id_section
 # a marker, so that an older change that arrives late cannot bring it back.
 _STORED_POST = f"{ddl(POST_COLUMNS)}, origin string, change_id bigint, deleted boolean"
 _REJECTED_RECORD = (
-    "collection_name string, file_id bigint, file_name string, record_number int, problem string, record string"
+    "collection_name string, file_id bigint, file_name string, record_number bigint, problem string, record string"
 )
 
 

@@ -3,18 +3,21 @@
 The malformed dump files here are made up for the tests.
 """
 
+import csv
+import io
 import json
+import random
 from datetime import date, datetime
-from itertools import product
+from itertools import count, product
 from pathlib import Path
 
 import pytest
 
 from askmill import Forum, Source
-from askmill.jobs import loading, upkeep
+from askmill.jobs import loading, upkeep, users
 from askmill.maintenance.imports import stored_posts
-from askmill.plans import threads
-from askmill.sources import delimited
+from askmill.sources import chunks, delimited, files
+from askmill.sources.schemas import SCHEMAS
 from askmill.sources.store import Store
 from tests.crashes import crashing_after_writes, restart_until_done
 from tests.support import (
@@ -24,6 +27,7 @@ from tests.support import (
     deliver,
     physical_plan,
     question,
+    rows_of,
     session_settings,
     write_forum,
 )
@@ -52,9 +56,60 @@ def test_files_on_disk_may_differ_in_header_and_line_ends(spark, tmp_path):
     assert_rows(imported.select("id", "body"), [(1, "x\r\ny"), (2, "z")])
 
 
-@pytest.mark.parametrize("largest_whole_file", [10, 1000])
-def test_files_of_any_size_are_imported_and_can_be_analysed(spark, tmp_path, monkeypatch, largest_whole_file):
-    monkeypatch.setattr(delimited, "MAX_WHOLE_FILE_BYTES", largest_whole_file)
+def test_files_shared_by_many_tasks_parse_like_whole_ones(spark, tmp_path, monkeypatch):
+    draw, texts = random.Random(0), {}
+    for name, header, line_end in (("a", ["Id", "Body"], "\r\n"), ("b", ["Body", "Id"], "\n")):
+        lines = ["\N{BYTE ORDER MARK}" + ",".join(header)]
+        for number in range(400):
+            body = "".join(draw.choices(["é", ",", '"', "\n", "\r\n", "\n1,x\n"], k=draw.choice([0, 1, 3, 20])))
+            record = {"Id": draw.choice([number, number, "NA"]), "Body": body}
+            csv.DictWriter(line := io.StringIO(), header).writerow(record)
+            lines += [line.getvalue().removesuffix("\r\n"), *draw.choice([[], [], [""], ['5" disk'], ['7,7"']])]
+        texts[name] = line_end.join(lines)
+        (tmp_path / name).write_bytes(texts[name].encode())
+    delivered = [(number, name, "questions", "csv", text) for number, (name, text) in enumerate(texts.items())]
+    whole = delimited.records_of_deliveries(spark.createDataFrame(delivered, SCHEMAS["dump_files"]))
+
+    monkeypatch.setattr(chunks, "LINES_PER_CHUNK", 3)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        shared = delimited.records_of_files(spark, str(tmp_path), "csv", "questions")
+    assert_rows(shared.drop("file_id"), rows_of(whole.drop("file_id")))
+
+
+def test_importing_the_same_files_again_doubles_nothing(spark, tmp_path):
+    for name, expected in (("1", [(1,)]), ("1", [(1,)]), ("2", [(1,), (2,)])):
+        if not (tmp_path / name).exists():
+            (tmp_path / name).write_text(f"Id\n{name}")
+        imported = loading.import_dump_files(spark, Source(), output=f"{tmp_path}/store", files=f"{tmp_path}/{name}")
+        assert_rows(imported.select("id"), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        upkeep.validate_answers,
+        upkeep.collapse_repeated_answers,
+        upkeep.export_question_threads,
+        users.user_profiles,
+        loading.delimited_round_trip,
+    ],
+)
+def test_one_shot_writers_finish_after_a_crash_in_each_write(spark, tmp_path, monkeypatch, job):
+    folder = write_forum(tmp_path, questions=[question(1, title="T", body="B")], answers=[answer(1, 1), answer(2, 9)])
+    touch, calls = files.touch, count()
+
+    def crash_every_other_time(*arguments):
+        if next(calls) % 2 == 0:
+            raise RuntimeError("made-up crash")
+        touch(*arguments)
+
+    monkeypatch.setattr(files, "touch", crash_every_other_time)
+    _, crashes = restart_until_done(lambda: job(spark, folder, output=f"{folder}/output"))
+    assert crashes > 0
+    assert assert_as_defined(job(spark, folder, output=f"{folder}/output"), job.__name__, folder) > 0
+
+
+def test_imported_files_can_be_analysed(spark, tmp_path):
     lines = ["Body\tExtra\tId\tTitle", '"Go\n\t""on"" \\"\tx\t1\t NA ', "text\tx\t#REF\t", "short\t2", "a\tb\t3\tc\td"]
     (tmp_path / "dump.tsv").write_text("\n".join(lines))
     store = str(tmp_path / "store")
@@ -109,6 +164,20 @@ def test_a_refresh_writes_only_touched_totals_and_follows_a_growing_feed(spark,
     assert_rows(rewritten.select("user_id", "day").distinct(), [(2, date(2008, 6, day)) for day in (1, 2, 3)])
 
 
+def test_separate_batches_add_up_without_the_posts_and_survive_crashes(spark, tmp_path):
+    def refresh(name, change, **posts):
+        folder = str(tmp_path / name)
+        for table, rows in {**posts, "answer_changes": [change]}.items():
+            deliver(folder, table, rows)
+        return upkeep.refresh_daily_user_score(spark, folder, output=str(tmp_path / "totals"))
+
+    first, second = ((n, NOW, NOW, "insert", *answer(n, 1, score=n)) for n in (5, 7))
+    with crashing_after_writes("refresh-1"), pytest.raises(RuntimeError, match="made-up crash"):
+        refresh("first", first, questions=[], answers=[answer(1, 1, score=1)])
+    for name, change in (("second", second), ("repeat", first)):
+        assert_rows(refresh(name, change), [(2, date(2008, 6, 1), 13)])
+
+
 def test_replacing_a_year_leaves_the_others_and_never_just_empties_a_folder(spark, tmp_path):
     def publish(name, questions):
         folder = write_forum(tmp_path / name, questions=questions)
@@ -145,15 +214,14 @@ def test_exported_pages_nest_their_answers_in_order(spark, tmp_path):
     ]
 
 
-def test_bucketed_tables_join_without_a_shuffle_unless_buckets_are_too_full(spark, sample, tmp_path, monkeypatch):
+def test_bucketed_tables_join_without_a_shuffle(spark, sample, tmp_path):
     def run(buckets):
         return upkeep.bucketed_question_answer_join(spark, sample, output=str(tmp_path), database="qa", buckets=buckets)
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Exchange" not in physical_plan(run(2))
-        monkeypatch.setattr(threads, "MAX_ROWS_PER_BUCKET", 10)
         replaced = run(3)
-        assert "Bucketed: true" not in physical_plan(replaced)
+        assert "Exchange" not in physical_plan(replaced)
     assert_as_defined(replaced, "bucketed_question_answer_join", sample)
 
 

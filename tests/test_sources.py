@@ -3,9 +3,9 @@
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from askmill import Forum, Source
-from askmill.jobs import loading
+from askmill.jobs import loading, streams
 from askmill.sources.delimited import write_dump
-from tests.support import assert_rows, question, write_forum
+from tests.support import answer, assert_rows, question, write_forum
 
 
 def test_posts_from_json_lines_with_mixed_owners(spark, tmp_path):
@@ -20,8 +20,41 @@ def test_documents_under_their_inferred_schema(spark, tmp_path):
     texts = ['{"Id":1,"Owner":83,"Weight":1,"a.b":true}', '{"Id":2,"Owner":"NA","Weight":0.5,"id":[1]}', '{"Id":3']
     folder = write_forum(tmp_path, post_documents=[(f"d{n}", "answers", text) for n, text in enumerate(texts)])
     loaded = loading.inferred_schema_scan(spark, folder)
-    assert loaded.columns == ["doc_id", "Id", "Owner", "Weight", "a.b", "id_"]
-    assert_rows(loaded, [("d0", 1, "83", 1.0, True, None), ("d1", 2, "NA", 0.5, None, "[1]")])
+    assert loaded.columns == ["doc_id", "Id", "Owner", "Weight", "a.b", "id_", "other_fields"]
+    assert_rows(loaded, [("d0", 1, "83", 1.0, True, None, None), ("d1", 2, "NA", 0.5, None, "[1]", None)])
+
+
+def test_thousands_of_stray_fields_load_without_loss(spark, tmp_path):
+    documents = [(f"d{n}", "answers", f'{{"Id":{n},"stray{n}":[{n}]}}') for n in range(2000)]
+    loaded = loading.inferred_schema_scan(spark, write_forum(tmp_path, post_documents=documents), max_columns=1)
+    assert_rows(loaded, [(f"d{n}", n, f'{{"stray{n}":[{n}]}}') for n in range(2000)])
+
+
+def test_repeated_names_do_not_break_a_document(spark, tmp_path):
+    nested = '{"Id":1,"Score":2,"Extra":{"k":1,"k":2}}'
+    # The last document has text after its end on purpose.
+    texts = [nested, '{"Id":0, "Score":"\\":", "\\u0049d" :2}', f"{nested} x"]
+    folder = write_forum(tmp_path, post_documents=[(f"d{n}", "answers", text) for n, text in enumerate(texts)])
+    assert_rows(loading.load_document_collections(spark, folder).select("id", "score"), [(1, 2), (2, None)])
+    assert_rows(loading.inferred_schema_scan(spark, folder).select("Extra"), [('{"k":1,"k":2}',), (None,)])
+    outcomes = streams.stream_document_ingest(spark, folder).select("doc_id", "outcome")
+    assert_rows(outcomes, [("d0", "answer"), ("d1", "answer"), ("d2", "broken")])
+
+
+def test_a_faulty_dump_stops_no_job_and_no_stream(spark, tmp_path):
+    # The faults in this dump are made up for the test.
+    (tmp_path / "questions.csv").write_text("Score,Id,Body\nNA,1,Go\n5,2,Go\nshort\n")
+    source = Source(str(tmp_path), format="csv")
+    assert_rows(loading.clean_questions(spark, source).select("question_id", "score"), [(1, None), (2, 5)])
+    assert_rows(streams.stream_language_mentions(spark, source).select("language", "mentions"), [("Go", 2)])
+
+
+def test_a_callers_own_statement(spark, tmp_path):
+    answers = [answer(1, 1, "1"), answer(2, 1, "1"), answer(3, 1, "2", score=501), answer(4, 1, "3", score=500)]
+    statement = """SELECT user_id, count(*) AS answers, sum(score) AS points FROM clean_answers
+                   GROUP BY user_id HAVING answers > 1 OR points > 500"""
+    result = loading.sql_over_view(spark, write_forum(tmp_path, answers=answers), statement=statement)
+    assert_rows(result, [(1, 2, 0), (2, 1, 501)])
 
 
 def test_posts_from_a_delimited_dump(spark, tmp_path):
