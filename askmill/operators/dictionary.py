@@ -1,14 +1,19 @@
-"""Searching texts for the terms of a table, however many it holds."""
+"""Searching texts for the terms of a table, however many it holds.
 
-from pyspark.sql import Column, DataFrame
+A pattern of the terms' first characters finds, inside each row, the few places at which a term may start. Only the
+stretches of text at those places are joined to the terms. The longer the list, the shorter the beginnings in the
+pattern, which bounds its size.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmill.functions.terms import extract_terms
+from askmill.functions.terms import term_pattern
 from askmill.operators.skew import find_hot_keys, salted_join
 from askmill.sources.scratch import Checkpoint
 
-# Up to this many characters of terms travel to the tasks as one pattern. Longer lists are joined.
-MAX_PATTERN_CHARACTERS = 500_000
+MAX_PATTERN_CHARACTERS = 300_000
+_BEGINNING_LENGTHS = (1, 2, 3, 4, 5, 6, 8, 12)
 
 
 def match_dictionary(
@@ -17,25 +22,12 @@ def match_dictionary(
     """The array ``matches`` of the terms found in each text, as by ``extract_terms``.
 
     ``terms`` has the columns ``term`` and ``term_order``; the lowest order wins where several terms start at
-    one place. Null and empty terms are ignored. Texts without a match may be left out.
+    one place. Null and empty terms are ignored. Texts without a match are left out.
     """
     terms = terms.where(F.col("term") != "").groupBy("term").agg(F.min("term_order").alias("term_order"))
-    characters, lengths = terms.agg(F.sum(F.length("term")), F.collect_set(F.length("term"))).first()
-    if (characters or 0) > max_pattern_characters:
-        return _match_by_join(texts.select(F.col(column).alias("text")), terms, lengths)
-    listed = [row.term for row in sorted(terms.collect(), key=lambda row: row.term_order)]
-    return texts.select(extract_terms(F.col(column), listed).alias("matches"))
-
-
-def _match_by_join(texts: DataFrame, terms: DataFrame, lengths: list[int]) -> DataFrame:
-    """Join every stretch of text that is as long as some term, then settle overlaps within each text."""
-    numbered = Checkpoint(texts.dropna().withColumn("text_id", F.expr("uuid()"))).frame
-    stretch = F.format_string("(?s)(?=(.{%d})).", "length")
-    stretches = numbered.withColumn("length", F.explode(F.lit(lengths))).select(
-        "text_id", F.posexplode(F.regexp_extract_all("text", stretch, 1)).alias("start", "term")
-    )
-    # Spark sizes the stretches by the texts they come from, and might wrongly think them fit to broadcast.
-    hits = salted_join(stretches, terms.hint("shuffle_hash"), find_hot_keys(stretches, "term"))
+    lengths = _lengths_by_beginning(terms, max_pattern_characters)
+    stretches = Checkpoint(_stretches(texts.select(F.col(column).alias("text")), lengths)).frame
+    hits = salted_join(stretches, terms, find_hot_keys(stretches, "term"))
     in_text_order = F.sort_array(F.collect_list(F.struct("start", "term_order", "term")))
 
     def take_if_free(taken: Column, hit: Column) -> Column:
@@ -45,6 +37,37 @@ def _match_by_join(texts: DataFrame, terms: DataFrame, lengths: list[int]) -> Da
         )
         return F.when(hit["start"] >= taken["end"], extended).otherwise(taken)
 
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("terms"))
+    nothing = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<string>").alias("terms"))
     matches = F.aggregate("hits", nothing, take_if_free)["terms"]
     return hits.groupBy("text_id").agg(in_text_order.alias("hits")).select(matches.alias("matches"))
+
+
+def _lengths_by_beginning(terms: DataFrame, max_characters: int) -> dict[str, list[int]]:
+    """The longest beginnings that fit in a pattern, each with the lengths of the terms that can start with it."""
+    counts = terms.agg(*(F.approx_count_distinct(F.substring("term", 1, n)) for n in _BEGINNING_LENGTHS)).first()
+    size = max((n for n, count in zip(_BEGINNING_LENGTHS, counts) if n * count <= max_characters), default=1)
+    own = dict(terms.groupBy(F.substring("term", 1, size)).agg(F.collect_set(F.length("term"))).collect())
+    return {
+        beginning: [*lengths, *(n for n in range(1, len(beginning)) if beginning[:n] in own)]
+        for beginning, lengths in own.items()
+    }
+
+
+def _stretches(texts: DataFrame, lengths: dict[str, list[int]]) -> DataFrame:
+    """``text_id, start, term``: every stretch that begins like some term and is as long as that."""
+    pattern = term_pattern(sorted(lengths, key=len, reverse=True))
+    longest = max(map(max, lengths.values()), default=1)
+    # Each match looks ahead from a possible start. The gaps between the starts add up to their positions.
+    aheads = F.regexp_extract_all("text", F.lit(f"(?s)(?={pattern})(?=(.{{1,{longest}}}+))."), 1)
+    gaps = F.split(F.concat(F.lit(" "), "text"), f"(?={pattern})")
+    so_far = Window.partitionBy("text_id").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = (
+        texts.select("text", F.monotonically_increasing_id().alias("text_id"))
+        .select("text_id", F.posexplode(F.arrays_zip(aheads.alias("ahead"), gaps.alias("gap"))).alias("number", "at"))
+        .select("text_id", "number", "at.ahead", F.length("at.gap").alias("gap"))
+        .where(F.col("ahead").isNotNull())
+        .withColumns({"start": F.sum("gap").over(so_far), "beginning": F.regexp_extract("ahead", pattern, 0)})
+    )
+    table = texts.sparkSession.createDataFrame(list(lengths.items()), "beginning string, lengths array<int>")
+    sized = starts.join(F.broadcast(table), "beginning").withColumn("length", F.explode("lengths"))
+    return sized.select("text_id", "start", F.left(F.col("ahead"), F.col("length")).alias("term"))

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from askmill import Forum
+from askmill.functions.terms import extract_terms
 from askmill.operators.dictionary import match_dictionary
 from askmill.operators.ordered import (
     BLOCK,
@@ -95,14 +96,12 @@ class TestWithHotKeys:
         found = with_neighbour(rows, hot, "id", "amount", "next_to", following)
         assert_rows(found, rows_of(rows.withColumn("next_to", shifted)))
 
-    def test_a_dictionary_too_long_for_a_pattern_is_joined(self, spark, awkward):
-        forum = Forum(spark, awkward)
-        by_pattern, by_join = (
-            match_dictionary(forum.questions(), "body", forum.raw("mention_terms"), limit).where("size(matches) > 0")
-            for limit in (1000, 10)
-        )
-        assert "Join" in physical_plan(by_join) and "Join" not in physical_plan(by_pattern)
-        assert_rows(by_join, rows_of(by_pattern))
+    @pytest.mark.parametrize("pattern_characters", [1000, 10])
+    def test_a_dictionary_matches_like_a_list_however_short_its_pattern(self, spark, awkward, pattern_characters):
+        questions, terms = Forum(spark, awkward).questions(), Forum(spark, awkward).raw("mention_terms")
+        listed = questions.select(extract_terms(F.col("body"), [term for _, term in sorted(rows_of(terms))]))
+        expected = [row for row in rows_of(listed) if row[0]]
+        assert_rows(match_dictionary(questions, "body", terms, pattern_characters), expected)
 
 
 def test_top_rows_are_limited_before_the_shuffle_or_else_in_shards(spark, rows):
