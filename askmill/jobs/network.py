@@ -1,7 +1,5 @@
 """The network of askers and answerers."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.plans import network
@@ -28,10 +26,10 @@ def user_core_members(spark: SparkSession, source: str | Source, *, min_neighbou
     return network.core_members(forum.questions(), forum.answers(), min_neighbours)
 
 
-def user_communities(spark: SparkSession, source: str | Source, *, sweeps: Sequence[int] = (6, 4)) -> DataFrame:
+def user_communities(spark: SparkSession, source: str | Source, *, tolerance: float = 0.003) -> DataFrame:
     """Discover communities of users who mostly ask and answer among themselves."""
     forum = Forum(spark, source)
-    return network.communities(forum.questions(), forum.answers(), sweeps)
+    return network.communities(forum.questions(), forum.answers(), tolerance)
 
 
 def mutual_answer_pairs(spark: SparkSession, source: str | Source, *, min_each_way: int = 2) -> DataFrame:

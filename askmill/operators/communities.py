@@ -4,7 +4,7 @@ Plain label propagation lets a hub's label flood the graph. Modularity charges a
 vertex only joins one to which it has more edges than chance would give.
 """
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,43 +14,53 @@ from askmill.operators.skew import find_hot_keys, salted_join
 from askmill.sources.scratch import Checkpoint
 
 _ONE_RESTS_IN = 5
-_REFINING_SWEEPS = 3
 
 
-def find_communities(edges: DataFrame, sweeps: Sequence[int]) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float) -> DataFrame:
     """``vertex, group`` for a stored graph with one ``source, target, weight`` row per edge and direction.
 
-    There is one level for each entry of ``sweeps``. Vertices move between communities that many times, and
-    the communities then become the vertices of the next level, where they can merge. In the end single
-    vertices may move again, which repairs choices made while the communities were still small.
+    Vertices move between communities, and the communities then become the vertices of the next level, where they
+    can merge. Both go on for as long as the modularity rises by more than ``tolerance``. In the end single vertices
+    may move again, which repairs choices made while the communities were still small.
     """
-    total_weight = edges.agg(F.sum("weight")).first()[0] or 1
+    total_weight = edges.agg(F.sum("weight")).first()[0]
+    if not total_weight:
+        return edges.selectExpr("source AS vertex", "source AS group").distinct()
 
     def strengths(graph: DataFrame) -> DataFrame:
         return graph.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("strength"))
 
-    def settle(graph: DataFrame, start: DataFrame, sweep_numbers: range) -> Checkpoint:
-        state = Checkpoint(start)
-        with Adjacency(graph.where("source != target")) as adjacency:
-            for sweep in sweep_numbers:
-                state.advance(_move_vertices(adjacency, state.frame, total_weight, sweep))
-        return state
+    def settle(graph: DataFrame, start: DataFrame, first_sweep: int) -> tuple[Checkpoint, float]:
+        """The best grouping reached, and its gain in modularity. A sweep measures the grouping that it starts from."""
+        with Adjacency(graph.where("source != target")) as adjacency, Checkpoint(start) as state:
+            best, scores = None, []
+            for sweep in count(first_sweep):
+                moved = Checkpoint(_move_vertices(adjacency, state, total_weight, sweep))
+                scores.append(moved.frame.agg(F.sum("fit")).first()[0] / total_weight)
+                best, beaten = (moved, best) if scores[-1] == max(scores) else (best, moved)
+                if beaten:
+                    beaten.discard()
+                if len(scores) > 1 and scores[-1] - scores[-2] <= tolerance:
+                    best.advance(best.frame.select("vertex", F.col("current").alias("group")))
+                    return best, max(scores) - scores[0]
+                state = moved.frame.select("vertex", "strength", "group")
 
     graph, levels = edges, []
-    for count in sweeps:
-        if levels:
-            merged = merge_vertices(graph, levels[-1].frame, find_hot_keys(graph, "source"))
-            graph = Checkpoint(merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))).frame
-        levels.append(settle(graph, strengths(graph).withColumn("group", F.col("vertex")), range(count)))
-    coarse = strengths(edges).join(flatten_levels(levels), "vertex")
-    return settle(edges, coarse, range(1, 1 + _REFINING_SWEEPS)).frame.select("vertex", "group")
+    while True:
+        level, gain = settle(graph, strengths(graph).withColumn("group", F.col("vertex")), first_sweep=0)
+        levels.append(level)
+        if gain <= tolerance:
+            return settle(edges, strengths(edges).join(flatten_levels(levels), "vertex"), first_sweep=1)[0].frame
+        merged = merge_vertices(graph, level.frame, find_hot_keys(graph, "source"))
+        graph = Checkpoint(merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))).frame
 
 
 def _move_vertices(adjacency: Adjacency, state: DataFrame, total_weight: float, sweep: int) -> DataFrame:
     """Move vertices to the neighbouring community that gains most.
 
     If all moved at once, neighbours would keep trading places. So a different part of them rests in each
-    sweep, and in sweep 0, when all are still alone, a vertex only joins a stronger one.
+    sweep, and in sweep 0, when all are still alone, a vertex only joins a stronger one. ``fit`` is what a vertex added
+    to the modularity in the community, ``current``, that it had before.
     """
     volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
     members = salted_join(state, volumes, find_hot_keys(state, "group")).drop("strength")
@@ -72,6 +82,6 @@ def _move_vertices(adjacency: Adjacency, state: DataFrame, total_weight: float,
     return (
         salted_join(options, own, adjacency.hubs)
         .groupBy(F.col("source").alias("vertex"), "strength", "current")
-        .agg(F.max(F.struct(gain, stays, "group", "volume")).alias("best"))
-        .select("vertex", "strength", chosen.alias("group"))
+        .agg(F.max(F.struct(gain, stays, "group", "volume")).alias("best"), F.max(F.when(stays, gain)).alias("fit"))
+        .select("vertex", "strength", chosen.alias("group"), "current", "fit")
     )

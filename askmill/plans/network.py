@@ -1,7 +1,5 @@
 """The network of who answers whom."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +67,7 @@ def core_members(questions: DataFrame, answers: DataFrame, min_neighbours: int)
     return core.toDF("user_id", "core_neighbours", "neighbours")
 
 
-def communities(questions: DataFrame, answers: DataFrame, sweeps: Sequence[int]) -> DataFrame:
+def communities(questions: DataFrame, answers: DataFrame, tolerance: float) -> DataFrame:
     """Each linked user's community, named after its lowest user.
 
     Two users are tied by the number of questions on which one answered the other. ``ties`` adds up a user's
@@ -81,7 +79,7 @@ def communities(questions: DataFrame, answers: DataFrame, sweeps: Sequence[int])
         .groupBy("source", "target")
         .agg(F.sum("questions").alias("weight"))
     ).frame
-    members = Checkpoint(name_groups(find_communities(edges, sweeps))).frame
+    members = Checkpoint(name_groups(find_communities(edges, tolerance))).frame
 
     hubs = find_hot_keys(edges, "source")
     members = members.withColumnRenamed("vertex", "source")
