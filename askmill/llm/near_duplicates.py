@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from askmill.llm.arrays import bounds_of, places_in_row, slices_by_size, tally, to_lists
 from askmill.llm.linking import PairTest, cluster_groups
-from askmill.llm.steps import checkpoint, look_up, stored, wrapped
+from askmill.llm.steps import checkpoint, look_up, only_those_in, stored, wrapped
 from askmill.llm.words import ngram_hashes, scramble, split_words
 from askmill.operators.graph import both_directions, connected_components, name_groups
 
@@ -68,8 +68,10 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
             F.min("id").alias("id"), F.any_value("values").alias("values"), F.count("*").alias("copies")
         )
     )
-    sketches = distinct_sets.select("id", "values")
-    neighbourhoods = cluster_groups(_inverted_lists(sketches, likeness), sketches, _union_sketch_test(likeness))
+    # The upper halves of the values keep their order, and tell them apart well enough for an estimate.
+    halves = F.transform("values", lambda value: F.shiftright(value, 32).cast("int")).alias("values")
+    lists = _inverted_lists(distinct_sets, likeness)
+    neighbourhoods = cluster_groups(lists, distinct_sets.select("id", halves), _union_sketch_test(likeness))
 
     originals = distinct_sets.where("copies > 1").select("fingerprint", F.col("id").alias("leader"))
     copies = look_up(linkable.select("fingerprint", "id"), originals, "fingerprint").select("leader", "id")
@@ -154,7 +156,7 @@ def _inverted_lists(sketches: DataFrame, likeness: Likeness) -> DataFrame:
 def _verified(neighbourhoods: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
     """``leader, id`` for the documents that their full sets link. Only neighbours are shingled again for that."""
     neighbours = stored(neighbourhoods.select("leader", F.explode(F.array("leader", "id")).alias("id")).distinct())
-    texts = look_up(docs, stored(neighbours.select("id").distinct()), "id", how="left_semi").distinct()
+    texts = only_those_in(docs, stored(neighbours.select("id").distinct()), "id").distinct()
     with checkpoint(_shingled(texts, likeness.shingle_words)) as sets:
         members = neighbours.join(sets.select("id", "size"), "id").select(
             F.col("leader").alias("group"), "id", "size", (F.col("id") != F.col("leader")).cast("int").alias("rank")
@@ -164,10 +166,10 @@ def _verified(neighbourhoods: DataFrame, docs: DataFrame, likeness: Likeness) ->
 
 def _union_sketch_test(likeness: Likeness) -> PairTest:
     """Whether enough of the smallest values of the union of two sketches are in both."""
-    size, min_shared, unused = likeness.sketch_size, likeness.min_shared, np.iinfo(np.int64).max
+    size, min_shared, unused = likeness.sketch_size, likeness.min_shared, np.iinfo(np.int32).max
 
     def prepare(values: np.ndarray, bounds: np.ndarray, _cells: np.ndarray):
-        sketches = np.full((len(bounds) - 1, size), unused)
+        sketches = np.full((len(bounds) - 1, size), unused, np.int32)
         sketches[np.arange(size) < np.diff(bounds)[:, None]] = values
 
         def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:

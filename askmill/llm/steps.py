@@ -15,6 +15,7 @@ from askmill.sources.scratch import Checkpoint
 ArraysOfBatch = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
 _FAN_IN = 16
+_BITMAP_WORDS = 1 << 20
 _STEP_SETTINGS = {
     # Once a result lies in the shared folder, nothing reads the shuffles that led to it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -39,6 +40,20 @@ def look_up(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner", nu
     return salted_join(rows, table, find_hot_keys(rows, *key), how, nulls_match=nulls_match)
 
 
+def only_those_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted``, for wide rows of which few are wanted.
+
+    A bitmap of the wanted keys' hashes turns most other rows away before the shuffle. It has a fixed greatest size,
+    which makes it safe to broadcast; the more keys there are, the more rows it lets through to the exact join.
+    """
+    word, bit = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS)), F.pmod(F.xxhash64(key), F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) != 0)
+    likely = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return salted_join(likely, wanted, find_hot_keys(rows, key), "left_semi")
+
+
 def wrapped(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` beside the whole ``row`` as a struct, in which no name can clash. ``row.*`` gives the row back."""
     return rows.select(F.struct("*").alias("row"), *columns)
