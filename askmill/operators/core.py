@@ -1,83 +1,82 @@
 """The k-core of a graph: its largest subgraph in which every vertex has at least k neighbours."""
 
-from collections import defaultdict
-from itertools import count
-
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.operators.graph import Adjacency
-from askmill.operators.skew import salted_join
+from askmill.operators.graph import Adjacency, connected_pieces, merge_vertices
+from askmill.operators.skew import find_hot_keys
+from askmill.session import shuffle_partitions
 from askmill.sources.scratch import Checkpoint
 
-# Most graphs settle in fewer iterations than this. One that does not has long cascades, worth following locally.
-_FOLLOW_CASCADES_EVERY = 10
-_VERTICES_PER_TASK = 200_000
+# Most graphs settle in fewer waves than this. One that does not has long cascades, worth following locally.
+_WAVES_PER_PHASE = 10
+_VERTICES_PER_PIECE = 200_000
 
 
 def k_core(edges: DataFrame, min_neighbours: int) -> DataFrame:
     """``vertex, core_degree, degree`` of the core, for integer vertices and edges in both directions.
 
-    Each iteration removes the vertices that fall short and takes one off the count of each of their neighbours,
-    until none falls short.
+    Each wave removes the vertices that fall short and takes one off the count of each of their neighbours, until
+    none falls short. After each phase of waves the edges of the removed vertices are dropped. From the second phase
+    on, every wave first follows its consequences through connected pieces of the graph.
     """
-    with Checkpoint(edges) as edges, Adjacency(edges) as adjacency:
-        degrees = edges.groupBy(F.col("source").alias("vertex")).agg(F.count("*").alias("core_degree"))
-        state = Checkpoint(degrees.withColumn("degree", F.col("core_degree")))
-        falls_short = F.col("core_degree") < min_neighbours
-        for iteration in count(1):
-            if state.frame.where(falls_short).isEmpty():
-                break
-            if iteration % _FOLLOW_CASCADES_EVERY == 0:
-                state.advance(_follow_cascades(adjacency, state.frame, min_neighbours))
-            state.advance(
-                adjacency.send(state.frame.where(falls_short).select("vertex"))
-                .select(F.col("target").alias("vertex"), F.lit(-1).alias("core_degree"))
-                .unionByName(state.frame.where(~falls_short), allowMissingColumns=True)
-                .groupBy("vertex")
-                .agg(F.sum("core_degree").alias("core_degree"), F.max("degree").alias("degree"))
-                .where(F.col("degree").isNotNull())
-            )
-    return state.frame
+    graph = Checkpoint(edges)
+    degrees = graph.frame.groupBy(F.col("source").alias("vertex")).agg(F.count("*").alias("core_degree"))
+    state = Checkpoint(degrees.withColumn("degree", F.col("core_degree")))
+    falls_short, pieces = F.col("core_degree") < min_neighbours, None
+    while True:
+        with Adjacency(graph.frame) as adjacency:
+            for _ in range(_WAVES_PER_PHASE):
+                if state.frame.where(falls_short).isEmpty():
+                    return state.frame
+                if pieces is not None:
+                    state.advance(_follow_cascades(pieces, state.frame, min_neighbours))
+                state.advance(
+                    adjacency.send(state.frame.where(falls_short).select("vertex"))
+                    .select(F.col("target").alias("vertex"), F.lit(-1).alias("core_degree"))
+                    .unionByName(state.frame.where(~falls_short), allowMissingColumns=True)
+                    .groupBy("vertex")
+                    .agg(F.sum("core_degree").alias("core_degree"), F.max("degree").alias("degree"))
+                    .where(F.col("degree").isNotNull())
+                )
+        graph.advance(_among(graph.frame, state.frame))
+        pieces = _in_pieces(_among(graph.frame, state.frame.where(F.col("core_degree") <= 2 * min_neighbours)))
 
 
-def _follow_cascades(adjacency: Adjacency, state: DataFrame, min_neighbours: int) -> DataFrame:
-    """The state with ``core_degree`` 0 for the vertices that are sure to fall short in some later iteration.
+def _among(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The edges with both ends among the vertices."""
+    return merge_vertices(edges, vertices.withColumn("group", F.col("vertex")), find_hot_keys(edges, "source"))
 
-    A chain in which each removal causes the next would cost an iteration per link. Here the vertices with
-    little to spare are dealt to tasks in runs of neighbouring ids, and each task follows the removals among its
-    own. It assumes that all other vertices stay, so it never removes one wrongly, and the loop does the rest.
-    """
-    fragile = state.where(F.col("core_degree") <= 2 * min_neighbours).select("vertex", "core_degree")
-    tasks = 1 + fragile.count() // _VERTICES_PER_TASK
 
-    def task_of(vertex: str) -> Column:
-        return F.pmod(F.hash(F.shiftright(vertex, 16)), F.lit(tasks))
+def _in_pieces(edges: DataFrame) -> DataFrame:
+    """``vertex, neighbours, task`` for a graph of low degrees. A connected piece of bounded size shares its task."""
+    with Checkpoint(edges) as edges:
+        pieces = connected_pieces(edges, _VERTICES_PER_PIECE)
+        tasks = shuffle_partitions(edges.sparkSession) + pieces.count() // _VERTICES_PER_PIECE
+        lists = edges.groupBy(F.col("source").alias("vertex")).agg(F.collect_list("target").alias("neighbours"))
+        dealt = pieces.select("vertex", F.pmod("piece", F.lit(tasks)).alias("task"))
+        return Checkpoint(lists.join(dealt, "vertex")).frame
+
+
+def _follow_cascades(pieces: DataFrame, state: DataFrame, min_neighbours: int) -> DataFrame:
+    """The state with ``core_degree`` 0 for the vertices that are sure to fall short in some later wave.
+
+    A chain in which each removal causes the next would cost a wave per link. Here each task follows the removals
+    among its own vertices. It assumes that all others stay, so it never removes one wrongly, and the waves do the rest.
+    """
 
-    def doomed_among(edges: pd.DataFrame) -> pd.DataFrame:
-        degree, neighbours = dict(zip(edges.vertex, edges.core_degree)), defaultdict(list)
-        for vertex, neighbour in zip(edges.vertex, edges.source):
-            neighbours[vertex].append(neighbour)
+    def doomed_among(own: pd.DataFrame) -> pd.DataFrame:
+        degree, neighbours = dict(zip(own.vertex, own.core_degree)), dict(zip(own.vertex, own.neighbours))
         doomed = [vertex for vertex in degree if degree[vertex] < min_neighbours]
         # The list is a work queue: it grows while it is being gone through.
         for vertex in doomed:
-            for neighbour in neighbours[vertex]:
+            for neighbour in filter(degree.__contains__, neighbours[vertex]):
                 degree[neighbour] -= 1
                 if degree[neighbour] == min_neighbours - 1:
                     doomed.append(neighbour)
         return pd.DataFrame({"vertex": doomed, "left": 0})
 
-    # Each edge is turned around, so that the hubs among its far ends can be split in the join that tests them.
-    within_task = (
-        adjacency.send(fragile)
-        .where(task_of("source") == task_of("target"))
-        .select(F.col("source").alias("vertex"), "core_degree", F.col("target").alias("source"))
-    )
-    doomed = (
-        salted_join(within_task, fragile.select(F.col("vertex").alias("source")), adjacency.hubs, "left_semi")
-        .groupBy(task_of("vertex"))
-        .applyInPandas(doomed_among, "vertex bigint, left bigint")
-    )
+    doomed = pieces.join(state, "vertex").groupBy("task").applyInPandas(doomed_among, "vertex bigint, left bigint")
     marked = state.join(doomed, "vertex", "left")
     return marked.withColumn("core_degree", F.coalesce("left", "core_degree")).drop("left")

@@ -98,6 +98,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     become the vertices of a smaller graph. The expected number of levels is logarithmic in the number of
     vertices, however long the paths are.
     """
+    return flatten_levels(_contraction_levels(edges))
+
+
+def connected_pieces(edges: DataFrame, max_size: int) -> DataFrame:
+    """``vertex, piece``: a hash of its component, or of the largest contracted part of it with ``max_size`` at most."""
+    levels = _contraction_levels(edges)
+    pieces = Checkpoint(levels[0].frame.selectExpr("vertex", "vertex AS name", "xxhash64(vertex) AS piece"))
+    for number, level in enumerate(levels):
+        onward = level.frame.select(F.col("vertex").alias("name"), "group")
+        grouped = salted_join(pieces.frame, onward, find_hot_keys(pieces.frame, "name"))
+        sized = salted_join(grouped, grouped.groupBy("group").count(), find_hot_keys(grouped, "group"))
+        piece = F.when(F.col("count") <= max_size, F.xxhash64("group", F.lit(number))).otherwise(F.col("piece"))
+        pieces.advance(sized.select("vertex", F.col("group").alias("name"), piece.alias("piece")))
+        level.discard()
+    return pieces.frame.select("vertex", "piece")
+
+
+def _contraction_levels(edges: DataFrame) -> list[Checkpoint]:
     graph = Checkpoint(edges)
     levels: list[Checkpoint] = []
 
@@ -112,7 +130,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(Checkpoint(lowest_offered(salted_join(graph.frame, one_step, hubs))))
         graph.advance(merge_vertices(graph.frame, levels[-1].frame, hubs).where("source != target").distinct())
     graph.discard()
-    return flatten_levels(levels)
+    return levels
 
 
 def merge_vertices(edges: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:

@@ -9,9 +9,11 @@ import pytest
 from askmill import Forum
 from askmill.jobs.network import user_communities, user_core_members
 from askmill.operators import core
+from askmill.operators.communities import find_communities
 from askmill.operators.graph import both_directions, connected_components, name_groups, page_rank
 from askmill.operators.pointers import follow_pointers
 from askmill.plans.network import help_links
+from askmill.sources.scratch import Checkpoint
 from tests.support import answer, assert_as_defined, assert_rows, question, rows_of, write_forum
 
 
@@ -32,10 +34,10 @@ def test_peeling_cascades_along_a_tail(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_cascade_of_thousands_is_followed_within_and_across_tasks(spark, monkeypatch):
-    monkeypatch.setattr(core, "_FOLLOW_CASCADES_EVERY", 2)
-    monkeypatch.setattr(core, "_VERTICES_PER_TASK", 500)
-    band = [(vertex, vertex + step) for vertex in range(0, 150_000, 50) for step in (50, 100, 150)]
+def test_a_cascade_of_thousands_among_shuffled_ids_is_followed_within_and_across_pieces(spark, monkeypatch):
+    monkeypatch.setattr(core, "_VERTICES_PER_PIECE", 2500)
+    ids = [0, *random.Random(0).sample(range(1, 2**31), 3000)]
+    band = [pair for step in (1, 2, 3) for pair in zip(ids, ids[step:])]
     clique = list(combinations(range(-5, 1), 2))
     members = core.k_core(both_directions(edges_of(spark, band + clique)), 5)
     assert members.dtypes[0] == ("vertex", "int")
@@ -43,7 +45,7 @@ def test_a_cascade_of_thousands_is_followed_within_and_across_tasks(spark, monke
 
 
 def test_following_cascades_removes_no_vertex_wrongly(spark, sample, monkeypatch):
-    monkeypatch.setattr(core, "_FOLLOW_CASCADES_EVERY", 1)
+    monkeypatch.setattr(core, "_WAVES_PER_PHASE", 1)
     assert assert_as_defined(user_core_members(spark, sample), "user_core_members", sample) > 0
 
 
@@ -111,6 +113,17 @@ def sequential_louvain(ties):
     return {vertex: upper[group] for vertex, group in community.items()}
 
 
+def test_large_sparse_communities_are_merged_until_nothing_is_gained(spark):
+    draw, ties = random.Random(0), Counter()
+    for user in (user for user in range(8000) for _ in range(4)):
+        other = draw.randrange(user % 4, 8000, 4) if draw.random() < 0.97 else draw.randrange(8000)
+        if other != user:
+            ties.update([(user, other), (other, user)])
+    edges = spark.createDataFrame([(*tie, n) for tie, n in ties.items()], "source int, target int, weight long")
+    found = dict(rows_of(find_communities(Checkpoint(edges.coalesce(2)).frame, tolerance=0.003)))
+    assert modularity(ties, found) > 0.95 * modularity(ties, {user: user % 4 for user in range(8000)})
+
+
 def test_communities_of_the_sample_are_nearly_as_good_as_sequential_ones(spark, sample):
     forum, ties = Forum(spark, sample), Counter()
     for asker, answerer, questions in sorted(rows_of(help_links(forum.questions(), forum.answers()))):
