@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.periods import seconds_between
-from askmill.models.texts import OPENING_WORD, fit_on_words, training_rows, word_presence
+from askmill.models.texts import OPENING_WORD, UNTIL_CONVERGED, fit_on_words, or_else, training_rows, word_presence
 from askmill.operators.skew import find_hot_keys, salted_join
 
 PREDICTION_SCHEMA = "answer_id bigint, score int, predicted_score double"
@@ -42,7 +42,11 @@ def answer_examples(answers: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, texts: DataFrame, folder: str) -> None:
-    """Learn from :func:`answer_examples` and ``question_texts``, and save the model in a new folder."""
+    """Learn from :func:`answer_examples` and ``question_texts``, and save the model in a new folder.
+
+    Without examples the model predicts 0.
+    """
+    examples = or_else(examples, {"answer_id": 0, "score": 0, "log_delay": 0.0, "delay_unknown": 1.0})
     examples = examples.withColumn("label", F.signum("score") * F.log1p(F.abs(F.col("score").cast("double"))))
     timing = VectorAssembler(inputCols=["log_delay", "delay_unknown"], outputCol="features")
     line = LinearRegression(predictionCol="timing_effect", regParam=1e-4, solver="normal")
@@ -59,10 +63,9 @@ def train(examples: DataFrame, texts: DataFrame, folder: str) -> None:
         .join(texts.select("question_id", "text"), "question_id", "left")
         .fillna({"text": OPENING_WORD})
     )
-    words = LinearRegression(
-        predictionCol="text_effect", regParam=0.02, elasticNetParam=0.5, solver="l-bfgs", maxIter=6
-    )
-    fit_on_words(unexplained, word_presence(min_share=0.005), words).save(f"{folder}/text")
+    words = LinearRegression(regParam=0.005, elasticNetParam=0.5, standardization=False, **UNTIL_CONVERGED)
+    words.setPredictionCol("text_effect")
+    fit_on_words(unexplained, word_presence(), words).save(f"{folder}/text")
 
 
 def predict(examples: DataFrame, texts: DataFrame, folder: str) -> DataFrame:

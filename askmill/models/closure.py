@@ -6,17 +6,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.models.texts import fit_on_words, word_presence
+from askmill.models.texts import OPENING_WORD, UNTIL_CONVERGED, fit_on_words, or_else, word_presence
 
 PREDICTION_SCHEMA = "question_id bigint, closed boolean, probability double"
 
 
 def train(texts: DataFrame, folder: str) -> None:
-    """Learn from ``question_texts`` and save the model in a new folder."""
+    """Learn from ``question_texts`` and save the model in a new folder. Without any, it predicts one half."""
     examples = texts.select("question_id", "text", F.col("closed").cast("double").alias("label"))
-    # Few words bear on closing. The elastic net drops the rest.
-    classifier = LogisticRegression(family="binomial", regParam=0.02, elasticNetParam=0.5, maxIter=12)
-    fit_on_words(examples, word_presence(min_share=0.005), classifier).save(folder)
+    undecided = ({"question_id": label, "text": OPENING_WORD, "label": float(label)} for label in (0, 1))
+    # Few words bear on closing. The elastic net drops the rest, and rare ones first since features are not rescaled.
+    classifier = LogisticRegression(
+        family="binomial", regParam=0.004, elasticNetParam=0.5, standardization=False, **UNTIL_CONVERGED
+    )
+    fit_on_words(or_else(examples, *undecided), word_presence(), classifier).save(folder)
 
 
 def predict(texts: DataFrame, folder: str) -> DataFrame:

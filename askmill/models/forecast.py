@@ -1,62 +1,65 @@
-"""The number of posts per day, forecast from its growth and its weekly rhythm."""
+"""The number of posts per day, forecast from its recent level, its trend and its weekly rhythm."""
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.operators.cleaning import drop_missing
-from askmill.sources.scratch import Checkpoint
 
-_HALF_LIFE_YEARS = 0.5
-# Growth seen over a shorter history than this is not carried forward.
-_MIN_DAYS_FOR_GROWTH = 56
-# The growth curve is level before this, so that a post misdated by centuries cannot make it overflow.
-_MAX_YEARS_OF_GROWTH = 5
-# A bulk import or a flood of spam counts as no more than this many busy days, and no forecast is higher.
-_SPIKE_FACTOR = 2
+_HALF_LIFE_WEEKS = 26
+# The share of a trend that carries on from one week to the next.
+_DAMPING = 0.9
+# A day is a lone spike, such as a bulk import, if it has this many times the posts of all the days that resemble it.
+_SPIKE_FACTOR = 3
 
 
 def forecast_posts(posts: DataFrame, start: date, days: int) -> DataFrame:
     """The true ``posts`` and the ``forecast`` for ``days`` days from ``start``, using only earlier posts.
 
-    The posts are counted by day in one pass. A Poisson regression on those counts, in which recent days weigh
-    more and days without posts count as 0, gives a growth rate and a factor for each weekday.
+    The posts are counted by day in one pass, so the calendar bounds what is collected. Days without posts count as 0.
+    Weekly levels are smoothed exponentially with a damped trend, and each weekday gets its usual share.
     """
-    offset = F.col("offset")
-    counts = Checkpoint(
-        drop_missing(posts, "created_on")
-        .groupBy(F.datediff("created_on", F.lit(start)).alias("offset"))
-        .agg(F.count("*").alias("posts"))
-    ).frame
-    first, busy_day = counts.where(offset < 0).agg(F.min(offset), F.percentile_approx("posts", 0.95)).first()
-    calendar = (
-        posts.sparkSession.range(first or 0, days)
-        .select(F.col("id").cast("int").alias("offset"))
-        .join(counts, "offset", "left")
-        .fillna({"posts": 0})
+    offset = F.datediff("created_on", F.lit(start))
+    counts = dict(drop_missing(posts, "created_on").groupBy(offset).count().collect())
+    history = np.array([counts.get(day, 0) for day in range(min(counts, default=0), 0)], float)
+    forecast = extrapolate(history, days) if len(history) else np.zeros(days)
+    day = F.col("id").cast("int")
+    return posts.sparkSession.range(days, numPartitions=1).select(
+        F.date_add(F.lit(start), day).alias("day"),
+        F.lit([counts.get(ahead, 0) for ahead in range(days)])[day].cast("long").alias("posts"),
+        F.lit(forecast.tolist())[day].cast("double").alias("forecast"),
     )
-    if first is None:
-        future = calendar.withColumn("forecast", F.lit(0.0))
-    else:
-        future = _extrapolate(calendar, with_growth=-first >= _MIN_DAYS_FOR_GROWTH, ceiling=_SPIKE_FACTOR * busy_day)
-    return future.select(F.date_add(F.lit(start), offset).alias("day"), "posts", "forecast").orderBy("day")
-
-
-def _extrapolate(calendar: DataFrame, with_growth: bool, ceiling: int) -> DataFrame:
-    """Fit the days with a negative ``offset``, and return the others with their ``forecast``."""
-    offset = F.col("offset")
-    growth = F.greatest(offset / 365, F.lit(-_MAX_YEARS_OF_GROWTH)) if with_growth else F.lit(0.0)
-    weekdays = ((F.pmod(offset, F.lit(7)) == weekday).cast("double") for weekday in range(7))
-    days = calendar.withColumns(
-        {
-            "features": array_to_vector(F.array(growth, *weekdays)),
-            "label": F.least("posts", F.lit(ceiling)),
-            "weight": F.pow(2.0, offset / 365 / _HALF_LIFE_YEARS),
-        }
-    )
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-4, tol=1e-3)
-    predicted = regression.fit(days.where(offset < 0)).transform(days.where(offset >= 0))
-    return predicted.withColumn("forecast", F.least("prediction", F.lit(float(ceiling))))
+
+
+def extrapolate(history: np.ndarray, days: int) -> np.ndarray:
+    """Continue a series of daily counts."""
+    padding = -len(history) % 7
+    weeks = np.pad(_without_lone_spikes(history), (padding, 0), "mean", stat_length=7).reshape(-1, 7)
+    levels = weeks.mean(axis=1)
+    recency = 0.5 ** (np.arange(len(weeks))[::-1] / _HALF_LIFE_WEEKS)
+    rhythm = recency @ (weeks / (levels[:, None] + 1)) + 1e-9
+    ahead = np.arange(days)
+    level, trend = _smooth(levels, recency)
+    future = level + trend * np.cumsum(_DAMPING ** np.arange(1, days // 7 + 2))
+    return np.maximum(future[ahead // 7], 0) * (rhythm / rhythm.mean())[ahead % 7]
+
+
+def _without_lone_spikes(counts: np.ndarray) -> np.ndarray:
+    """Level the days that dwarf both their neighbours and the same weekday before and after. A lasting rise stays."""
+    padded = np.pad(counts, 7, constant_values=-1)
+    alike = np.max([padded[7 + shift :][: len(counts)] for shift in (-7, -1, 1, 7)], axis=0)
+    return np.where((alike >= 0) & (counts > _SPIKE_FACTOR * (alike + 1)), alike, counts)
+
+
+def _smooth(levels: np.ndarray, recency: np.ndarray) -> tuple[float, float]:
+    """The last level and trend, under the smoothing rates that would have forecast the past weeks best."""
+    level_rate, trend_rate = (rates.ravel() for rates in np.meshgrid(np.linspace(0.1, 0.9, 9), (0, 0.05, 0.2)))
+    level, trend, error = np.full_like(level_rate, levels[0]), np.zeros_like(level_rate), np.zeros_like(level_rate)
+    for observed, weight in zip(levels, recency):
+        surprise = observed - level - _DAMPING * trend
+        level += _DAMPING * trend + level_rate * surprise
+        trend = _DAMPING * trend + level_rate * trend_rate * surprise
+        error += weight * np.abs(surprise)
+    return level[error.argmin()], trend[error.argmin()]

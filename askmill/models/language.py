@@ -18,9 +18,10 @@ def train(texts: DataFrame, folder: str, terms: Sequence[str] = LANGUAGES) -> No
     """Learn from the ``question_texts`` that state one language, and save the model in a new folder."""
     stated = texts.where(F.col("stated_language").isNotNull()).select("question_id", "stated_language", "text")
     labels = StringIndexer(inputCol="stated_language", outputCol="label")
-    # The complement form is not drawn towards the languages that have most questions.
-    classifier = NaiveBayes(modelType="complement")
-    fit_on_words(_without_names(stated, terms), labels, word_presence(min_share=0.0005), classifier).save(folder)
+    # The complement form is not drawn towards the languages that have most questions. Most hashed features are
+    # unused, so each gets little smoothing.
+    classifier = NaiveBayes(modelType="complement", smoothing=0.05)
+    fit_on_words(_without_names(stated, terms), labels, word_presence(), classifier).save(folder)
 
 
 def predict(texts: DataFrame, folder: str, terms: Sequence[str] = LANGUAGES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from askmill import Forum, Source
 from askmill.jobs import all_jobs, models
-from askmill.models.forecast import forecast_posts
+from askmill.models.forecast import extrapolate, forecast_posts
 from tests.support import answer, large_scale_ways, question, rows_of, side_by_side, write_forum
 
 
@@ -84,10 +84,32 @@ def test_the_forecast_learns_quiet_days_and_ignores_the_future(spark):
     assert [forecast for *_, forecast in week] == pytest.approx([10, 10, 10, 10, 10, 0, 0], abs=0.2)
 
 
-def test_planted_topics_are_recovered(spark, tmp_path):
+def test_the_forecast_follows_a_lasting_rise_and_ignores_a_lone_spike():
+    assert extrapolate(np.array([100.0] * 1050 + [1000.0] * 50), 31) == pytest.approx([1000] * 31, rel=0.1)
+    for days_since in (0, 3, 30):
+        history = np.array([100.0] * 500 + [50_000.0] + [100.0] * days_since)
+        assert extrapolate(history, 31) == pytest.approx([100] * 31)
+
+
+def test_the_forecast_of_a_busy_growing_forum_errs_far_less_than_the_mean():
+    days = np.arange(1131)
+    counts = np.random.default_rng(0).poisson((40 + days / 10) * np.where(days % 7 < 5, 1, 0.6)).astype(float)
+    history, month = counts[:-31], counts[-31:]
+    assert np.abs(extrapolate(history, 31) - month).mean() < 0.7 * np.abs(history.mean() - month).mean()
+
+
+def test_posts_are_predicted_even_without_earlier_ones(spark, tmp_path):
+    late = "2010-08-01T00:00:00Z"
+    folder = write_forum(tmp_path, questions=[question(1, created=late)], answers=[answer(2, 1, created=late, score=3)])
+    assert rows_of(models.predict_question_closure(spark, folder)) == [(1, False, pytest.approx(0.5))]
+    assert rows_of(models.predict_answer_score(spark, folder)) == [(2, 3, 0)]
+
+
+@pytest.mark.parametrize("initials", ["abcdefghij", "abcde"], ids=["rare words", "common words"])
+def test_planted_topics_are_recovered(spark, tmp_path, initials):
     # Made-up words, whose first letter tells their topic.
     draw = random.Random(0)
-    vocabularies = [[topic + first + second for first in "abcdefghij" for second in "klmnopqrst"] for topic in "xyz"]
+    vocabularies = [[topic + first + second for first in initials for second in "klmnopqrst"] for topic in "xyz"]
     bodies = [" ".join(["the", *draw.sample(vocabularies[number % 3], 12)]) for number in range(900)]
     folder = write_forum(tmp_path, questions=[question(number, body=body) for number, body in enumerate(bodies)])
     topics = models.question_topics(spark, folder, count=3).toPandas()
