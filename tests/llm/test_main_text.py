@@ -10,7 +10,9 @@ from askmill.llm.main_text import extract_main_text, main_text
 from tests.llm.corpus import table
 from tests.support import assert_rows, physical_plan
 
-SENTENCES = [f"Part {n} of the story goes on, and on, with many words, until it is long enough to count." for n in range(6)]
+SENTENCES = [
+    f"Part {n} of the story goes on, and on, with many words, until it is long enough to count." for n in range(6)
+]
 STORY = " ".join(SENTENCES)
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(30))
 CHATTER = "<p>I think, truly, that this is wrong, and I shall say why, at great length, again and again.</p>"
@@ -29,8 +31,8 @@ LAYOUTS = {
     f'{paragraphs()}</div><div class="d">{f"<div><p>Kim</p>{CHATTER}</div>" * 4}</div><div class="e">Imprint</div>',
     "nameless comments longer than the article": f"<article><h1>Title</h1>{paragraphs()}</article><div>{CHATTER * 90}",
     "layout table": f"<table><tr><td><ul>{LINKS}</ul><td><b>Title</b><br>{'<br><br>'.join(SENTENCES)}<tr><td>Imprint",
-    "split by an advert": f'<div><h1>Title</h1><div class="x">{paragraphs(SENTENCES[:5])}</div><div class="ad">Buy</div>'
-    f'<div class="x">{paragraphs(SENTENCES[5:])}</div></div><div>Imprint</div>',
+    "split by an advert": f'<div><h1>Title</h1><div class="x">{paragraphs(SENTENCES[:5])}</div>'
+    f'<div class="ad">Buy</div><div class="x">{paragraphs(SENTENCES[5:])}</div></div><div>Imprint</div>',
     "sections and lists": f"<article><header><h1>Title</h1><p>By Kim</p></header><section>{paragraphs(SENTENCES[:4])}"
     f"</section><section><ul>{paragraphs(SENTENCES[4:], 'li')}</ul></section><ul>{LINKS}</ul></article>",
     "boxes as paragraphs": f"<div>Buy now</div><div><h2>Title</h2>{paragraphs(tag='div')}</div>",
@@ -59,7 +61,7 @@ def test_markup_references_and_white_space(html, text):
     assert main_text(html) == text
 
 
-@given(st.lists(st.sampled_from("< > </ p div a li td article h1 nav script !-- = ' & x".split() + [" ", "<p>", "</p>"])))
+@given(st.lists(st.sampled_from([" ", *"< > </ p div a li td article h1 nav script !-- = ' & x <p> </p>".split()])))
 def test_any_soup_gives_tidy_text(bits):
     text = main_text("".join(bits))
     assert text == " ".join(text.split())

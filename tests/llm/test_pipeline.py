@@ -16,7 +16,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     texts = {n: f"{prose(n, 200)}\nAll rights reserved" for n in range(100)}
     # Deliberately spoiled texts, near copies, and a leak.
     texts |= {n: prose(n, 200).upper().replace(" ", "!! ") for n in range(100, 130)}
-    texts |= {130: edited(prose(1, 200), 0.005, 0), 131: prose(2, 200), 132: f"{prose(132, 99)} {item} {prose(133, 99)}"}
+    texts |= {130: edited(prose(1, 200), 0.005, 0), 131: prose(2, 200)}
+    texts |= {132: f"{prose(132, 99)} {item} {prose(133, 99)}"}
     documents = [(n, text, f"site {n % 12}") for n, text in texts.items()] + awkward_documents(1001)
     labels = [(n, int(not 100 <= n < 130)) for n in (*range(120), *range(1000, 1009))]
     folder = write_tables(spark, tmp_path, documents, labels, [(1, item), (2, None)])
