@@ -67,10 +67,10 @@ def evaluated_once(value: Column) -> Column:
 def sum_arrays(rows: DataFrame, arrays_of: ArraysOfBatch, shape: tuple[int, ...]) -> np.ndarray:
     """The sum of the arrays that all batches of ``rows`` give.
 
-    Tasks add them up in a tree, so only a few arrays are collected however many tasks there are.
+    Tasks add them up in a tree, so only one array is collected however many tasks there are.
     """
     totals, tasks = _sum_per_task(rows, arrays_of), max(shuffle_partitions(rows.sparkSession), _FAN_IN)
-    while tasks > _FAN_IN // 4:
+    while tasks > 1:
         tasks = math.ceil(tasks / _FAN_IN)
         totals = _sum_per_task(totals.repartition(tasks), _totals_in)
     return sum((np.frombuffer(row.total).reshape(shape) for row in totals.collect()), np.zeros(shape))
