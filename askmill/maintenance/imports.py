@@ -58,8 +58,8 @@ class ResumableImport:
 
     def run_batch(self, dump_files: DataFrame, size: int) -> int:
         """Finish the open batch, or import about ``size`` further files. Return the number of files left."""
-        label = f"import-{len(self.ledger.labels()) + 1}"
-        if label not in self._claims.labels():
+        label = self.ledger.next_label("import")
+        if not self._claims.has(label):
             pending = self._pending(dump_files)
             backlog = pending.count()
             if backlog == 0:

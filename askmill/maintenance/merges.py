@@ -50,7 +50,7 @@ class DailyScores:
 
     def refresh(self, changes: DataFrame) -> None:
         """Apply raw changes to answers. Those applied before, and older ones, are ignored."""
-        if self._next_label() in self._answers.labels():
+        if self._answers.has(self._next_label()):
             self._settle(self._next_label())
         label = self._next_label()
         _apply_changes(self._answers, changes, label)
@@ -62,7 +62,7 @@ class DailyScores:
         return self.totals.read().select("user_id", "day", total_score.alias("total_score"))
 
     def _next_label(self) -> str:
-        return f"refresh-{len(self.totals.labels()) + 1}"
+        return self.totals.next_label("refresh")
 
     def _settle(self, label: str) -> None:
         """Bring the totals in step with the write to the answers that has this label."""

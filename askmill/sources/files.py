@@ -1,7 +1,7 @@
 """The few file-system calls that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -46,13 +46,23 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
     return folder
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that a Spark job has finished writing."""
-    file_system, markers = hadoop_path(spark, f"{parent}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
+def names_in(spark: SparkSession, parent: str, pattern: str) -> Iterator[str]:
+    """The names in ``parent`` that match a glob pattern, in falling order."""
+    return (path.getName() for path in _matches(spark, f"{parent}/{pattern}"))
+
+
+def finished_folders(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The names of the folders in ``parent`` that a Spark job has finished writing, in falling order."""
+    return (marker.getParent().getName() for marker in _matches(spark, f"{parent}/*/_SUCCESS"))
 
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system that holds the location, and the location as its path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _matches(spark: SparkSession, pattern: str) -> Iterator:
+    """Hadoop sorts the matches, so only those that the caller takes are fetched from the JVM."""
+    file_system, path = hadoop_path(spark, pattern)
+    return (status.getPath() for status in reversed(file_system.globStatus(path) or ()))

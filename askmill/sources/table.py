@@ -3,13 +3,16 @@
 Each write goes to a new numbered folder and counts once Spark has marked it finished. Nothing is overwritten,
 so readers never see half a write, and an update costs what its own rows cost. Reading lays the updates over
 the older rows. A table takes one writer at a time.
+
+The folders are grouped in volumes, which are listed from the newest back and only as far as needed. So a long history
+of superseded writes slows neither reads nor writes.
 """
 
 import operator
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import takewhile
+from itertools import dropwhile, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from askmill.operators.skew import find_hot_keys, salted_join
-from askmill.sources.files import finished_folders, size_in_bytes
+from askmill.sources.files import exists, finished_folders, names_in, size_in_bytes, touch
 
 # After every so many writes a keyed table is rewritten as one, if they add up to a share of its size that is worth
 # it. That keeps rewriting proportional to writing. The last limit bounds the number of folders that a read lists.
 COMPACT_AFTER = 32
 _COMPACT_AT_SHARE = 0.25
 _MAX_LIVE_WRITES = 1_024
+WRITES_PER_VOLUME = 128
 # A lookup tells the Parquet reader about at most this many ranges of keys.
 _MAX_KEY_RANGES = 64
 
@@ -67,11 +71,24 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return any(self._newest_first())
+
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has finished, even if its folder has been removed since."""
+        newest = next(self._newest_first(), None)
+        return newest is not None and (newest.label == label or exists(self.spark, self._receipt(label)))
+
+    def next_label(self, series: str) -> str:
+        """The label that is due in a table whose labels are ``series-1``, ``series-2`` and so on."""
+        numbers = (int(write.label.removeprefix(f"{series}-")) for write in self._newest_first() if write.label)
+        number = next(numbers, 0) + 1
+        while self.has(f"{series}-{number}"):
+            number += 1
+        return f"{series}-{number}"
 
     def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [write.label for write in self._writes() if write.label]
+        """The labels of the finished writes, oldest first. This lists the table's whole history."""
+        return [write.label for write in self._newest_first() if write.label][::-1]
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, whether or not their keys are present. Columns that they lack are null."""
@@ -91,7 +108,8 @@ class Table:
 
     def written(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
-        return self._scan([write for write in self._writes() if write.label == label]).select(self.schema.names)
+        labelled = (write for write in self._newest_first() if write.label == label)
+        return self._scan(list(islice(labelled, 1))).select(self.schema.names)
 
     def lookup(self, keys: DataFrame, before: str = "", within: Column | None = None) -> DataFrame:
         """Like :meth:`read`, for the rows that match ``keys`` in all its columns, which are the first key columns.
@@ -112,8 +130,8 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that reads no longer use. They are left for the table's owner to archive or delete."""
-        writes = self._writes()
-        return [write.folder for write in writes[: len(writes) - len(_since_replacement(writes))]]
+        writes = list(self._newest_first())
+        return [write.folder for write in reversed(writes[len(_since_replacement(writes)) :])]
 
     def _near(self, keys: DataFrame) -> Column:
         """A filter that all the keys pass and that the reader can skip by: their sections and their ranges."""
@@ -129,8 +147,11 @@ class Table:
         nulls = first.isNull() & F.lit(any(has_null for *_, has_null in extents))
         return in_sections & reduce(operator.or_, (first.between(low, high) for low, high in ranges), nulls)
 
-    def _live_writes(self, before: str) -> list[_Write]:
-        return _since_replacement(list(takewhile(lambda write: not before or write.label != before, self._writes())))
+    def _live_writes(self, before: str = "") -> list[_Write]:
+        writes = self._newest_first()
+        if before and self.has(before):
+            writes = islice(dropwhile(lambda write: write.label != before, writes), 1, None)
+        return _since_replacement(writes)
 
     def _overlay(self, writes: list[_Write], scan: Callable[[list[_Write]], DataFrame]) -> DataFrame:
         """Each key's newest update, and the added rows that no later update has replaced."""
@@ -158,16 +179,17 @@ class Table:
     def _scan(self, writes: list[_Write]) -> DataFrame:
         schema = StructType(list(self.schema)).add("removed", "boolean").add("write", "string")
         reader = self.spark.read.schema(schema.add("section", "integer")).option("basePath", self.path)
-        rows = reader.parquet(*(write.folder for write in writes))
+        rows = reader.parquet(*(write.folder for write in writes)).drop("volume")
         return rows.withColumn("write", F.substring_index("write", ".", 1).cast("int"))
 
     def _write(self, rows: DataFrame, kind: str, label: str, remove: Column | None = None) -> None:
-        writes = self._writes()
-        if label and any(write.label == label for write in writes):
+        if label and self.has(label):
             return
-        if kind != "replace" and self.key and self._is_due_for_compaction(_since_replacement(writes)):
+        if kind != "replace" and self.key and self._is_due_for_compaction(self._live_writes()):
             self.replace(self.read())
-            writes = self._writes()
+        newest = next(self._newest_first(), None)
+        if newest and newest.label:
+            touch(self.spark, self._receipt(newest.label))
 
         removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
         rows = rows.select(*self._conform(rows.columns), removed.alias("removed"))
@@ -176,9 +198,10 @@ class Table:
         else:
             rows = rows.withColumn("section", self._section).hint("rebalance", "section")
             writer = rows.sortWithinPartitions("section", *self.key).write.partitionBy("section")
-        number = writes[-1].number + 1 if writes else 1
+        number = newest.number + 1 if newest else 1
+        volume = f"{self.path}/volume={number // WRITES_PER_VOLUME:07d}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.path}/write={number:09d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
+            f"{volume}/write={number:09d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
         )
 
     def _is_due_for_compaction(self, live: list[_Write]) -> bool:
@@ -193,12 +216,17 @@ class Table:
             for field in self.schema
         ]
 
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for name in finished_folders(self.spark, self.path):
-            number, kind, label, _ = name.removeprefix("write=").split(".")
-            writes.append(_Write(int(number), kind, label, f"{self.path}/{name}"))
-        return writes
+    def _receipt(self, label: str) -> str:
+        """An empty file that stands for a labelled write. It is made before any later write begins."""
+        return f"{self.path}/_labels/{label}"
+
+    def _newest_first(self) -> Iterator[_Write]:
+        for volume in names_in(self.spark, self.path, "*=*"):
+            if volume.startswith("write="):
+                raise ValueError(f"{self.path} has no volumes yet; move its folders write=* into volume=0000000")
+            for name in finished_folders(self.spark, f"{self.path}/{volume}"):
+                number, kind, label, _ = name.removeprefix("write=").split(".")
+                yield _Write(int(number), kind, label, f"{self.path}/{volume}/{name}")
 
 
 def _fewer_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -207,7 +235,11 @@ def _fewer_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(ranges[at][0], max(high for _, high in ranges[at : at + step])) for at in range(0, len(ranges), step)]
 
 
-def _since_replacement(writes: list[_Write]) -> list[_Write]:
-    """The writes from the last replacement on, which make up the table's rows."""
-    start = max((index for index, write in enumerate(writes) if write.kind == "replace"), default=0)
-    return writes[start:]
+def _since_replacement(newest_first: Iterable[_Write]) -> list[_Write]:
+    """The writes from the last replacement on, oldest first, which make up the table's rows."""
+    live = []
+    for write in newest_first:
+        live.append(write)
+        if write.kind == "replace":
+            break
+    return live[::-1]

@@ -20,7 +20,7 @@ class RunningTotals(StreamJob):
     totals: Table
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if label in self.totals.labels():
+        if self.totals.has(label):
             # The table has this batch already, but Spark saves its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

@@ -145,6 +145,16 @@ def physical_plan(frame):
     return printed.getvalue()
 
 
+def rows_scanned(frame):
+    """Compute a DataFrame, and return the number of rows that were read from files for it."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = frame.select("*")
+        planned.collect()
+    leaves = planned._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _collected(frame):
     return frame if isinstance(frame, pa.Table) else frame.toArrow()
 

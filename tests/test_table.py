@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from askmill.sources import table as table_module
 from askmill.sources.scratch import Checkpoint, shared_folder, tidy_scratch
 from askmill.sources.table import Table
-from tests.support import assert_rows, physical_plan, session_settings
+from tests.support import assert_rows, physical_plan, rows_scanned
 
 
 @pytest.fixture
@@ -46,7 +47,7 @@ def test_a_labelled_write_happens_once_and_can_be_looked_behind(table, rows):
 
 def test_an_unfinished_write_is_ignored_and_can_be_repeated(table, rows):
     table.append(rows("(1, 'half written')"), "batch-0")
-    next(Path(table.path).glob("*/_SUCCESS")).unlink()
+    next(Path(table.path).glob("*/*/_SUCCESS")).unlink()
     table.append(rows("(1, 'whole')"), "batch-0")
     assert_rows(table.read(), [(1, "whole")])
 
@@ -61,13 +62,11 @@ def test_a_lookup_reads_only_the_sections_of_its_keys(table, rows):
 def test_a_lookup_of_a_few_keys_reads_no_more_of_a_large_table_than_of_a_small_one(spark, table, rows):
     def rows_read(size):
         table.replace(spark.range(size).selectExpr("id * 10 AS key", "'old' AS value"))
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-            found = table.lookup(rows(f"(10, ''), ({10 * size - 10}, '')").select("key"))
-            assert len(found.collect()) == 2
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numOutputRows").value()
+        found = table.lookup(rows(f"(10, ''), ({10 * size - 10}, '')").select("key"))
+        assert len(found.collect()) == 2
+        return rows_scanned(found)
 
-    assert rows_read(1_000_000) <= rows_read(100_000) < 50_000
+    assert 0 < rows_read(1_000_000) <= rows_read(100_000) < 50_000
 
 
 def test_compaction_keeps_rows_and_labels_and_deletes_nothing(table, rows, monkeypatch):
@@ -80,6 +79,30 @@ def test_compaction_keeps_rows_and_labels_and_deletes_nothing(table, rows, monke
     assert [Path(folder).is_dir() for folder in table.superseded()] == [True, True]
 
 
+def test_a_long_history_is_not_listed_and_its_labels_outlast_it(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "WRITES_PER_VOLUME", 2)
+    for number in range(1, 8):
+        table.replace(rows(f"(1, 'v{number}'), (2, 'old')"), f"load-{number}")
+    with patch.object(table_module, "finished_folders", wraps=table_module.finished_folders) as listing:
+        table.upsert(rows("(2, 'new')"), table.next_label("load"))
+        table.append(rows("(3, 'repeat')"), "load-1")
+        assert_rows(table.read(), [(1, "v7"), (2, "new")])
+        assert_rows(table.lookup(rows("(2, '')").select("key"), before="load-8"), [(2, "old")])
+    assert {Path(call.args[1]).name for call in listing.call_args_list} == {"volume=0000003", "volume=0000004"}
+
+    assert len(table.superseded()) == 6
+    for folder in table.superseded():
+        Path(folder, "_SUCCESS").unlink()
+    assert table.has("load-1")
+    assert table.next_label("load") == "load-9"
+
+
+def test_a_table_from_before_volumes_is_not_taken_for_empty(table, rows):
+    rows("(1, 'a')").write.parquet(f"{table.path}/write=000000001.append..0")
+    with pytest.raises(ValueError, match="volume=0000000"):
+        table.exists()
+
+
 def test_small_updates_do_not_get_a_large_table_rewritten(spark, table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "COMPACT_AFTER", 2)
     table.replace(spark.range(2000).selectExpr("id * 10 AS key", "sha1(string(id)) AS value"))
