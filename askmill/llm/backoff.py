@@ -5,7 +5,8 @@ n-gram hashes and counts them, so even the commonest n-gram leaves a block only
 hash and summed into the count table, which is joined back to them. Each block then sums its documents' scores.
 
 The n-grams that one block sends to one hash partition travel as arrays in one row, and only one order is shuffled
-at a time.
+at a time. A common n-gram still has a row for every block, so blocks are dealt to *bands* of bounded size. Counts are
+summed within each band first and come back the same way, and no task meets the rows of more than one band.
 """
 
 import math
@@ -22,7 +23,11 @@ from askmill.llm.steps import stored
 from askmill.llm.words import ngram_hashes, split_words
 from askmill.session import shuffle_partitions
 
+BLOCKS_PER_BAND = 8192
+
 _WORDS_PER_PART = 500_000
+_CELL = ("part", "band")
+_COUNT_TABLE = "part long, band long, hashes array<long>, counts array<long>"
 
 
 def score_documents(
@@ -44,15 +49,17 @@ def score_documents(
     leave_out = corpus is None
     blocks = _blocks(docs, block_bytes)
     counted = blocks if leave_out else _blocks(corpus.select(F.lit(0).alias("doc_id"), "text"), block_bytes)
-    scored_words, total_words = (frame.agg(F.sum("words")).first()[0] or 0 for frame in (blocks, counted))
+    (scored_blocks, scored_words), (counted_blocks, total_words) = _extent(blocks), _extent(counted)
+    bands = max(1, math.ceil(max(scored_blocks, counted_blocks) / BLOCKS_PER_BAND))
     parts = max(4 * shuffle_partitions(docs.sparkSession), math.ceil(max(total_words, scored_words) / _WORDS_PER_PART))
 
     found = []
     for size in range(order, 0, -1):
-        ngrams = _exploded(blocks, size, parts)
+        ngrams = _exploded(blocks, size, parts, bands)
+        evidence = ngrams if leave_out else _exploded(counted, size, parts, bands)
         # An n-gram that occurs only once is unknown to the document that holds it.
-        table = _count_table(ngrams, at_least=2) if leave_out else _count_table(_exploded(counted, size, parts))
-        joined = ngrams.groupBy("part").cogroup(table.groupBy("part"))
+        table = _table_per_band(ngrams, evidence, bands, at_least=2 if leave_out else 1)
+        joined = ngrams.groupBy(*_CELL).cogroup(table.groupBy(*_CELL))
         counts = stored(joined.applyInArrow(_join_counts, "block long, part long, counts array<long>"))
         found.append(counts.withColumn("size", F.lit(size)))
 
@@ -80,8 +87,13 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return stored(gathered.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _exploded(blocks: DataFrame, size: int, parts: int) -> DataFrame:
-    """``part, block, hashes, counts``: each block's distinct n-grams in rising order, cut into ranges of hashes."""
+def _extent(blocks: DataFrame) -> tuple[int, int]:
+    count, words = blocks.agg(F.count("*"), F.sum("words")).first()
+    return count, words or 0
+
+
+def _exploded(blocks: DataFrame, size: int, parts: int, bands: int) -> DataFrame:
+    """``part, block, hashes, counts, band``: each block's distinct n-grams, sorted and cut into ranges of hashes."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,29 +112,48 @@ def _exploded(blocks: DataFrame, size: int, parts: int) -> DataFrame:
                 )
 
     schema = "part long, block long, hashes array<long>, counts array<int>"
-    return blocks.select("block", "texts").mapInArrow(explode, schema)
+    exploded = blocks.select("block", "texts").mapInArrow(explode, schema)
+    return exploded.withColumn("band", F.pmod(F.xxhash64("block"), F.lit(bands)))
+
+
+def _table_per_band(wanted: DataFrame, evidence: DataFrame, bands: int, at_least: int) -> DataFrame:
+    """For each band of ``wanted``, a count table with the totals that its n-grams have in all the ``evidence``."""
+    if bands == 1:
+        return _count_table(evidence, _CELL, at_least)
 
+    def with_totals(subtotals: pa.Table, table: pa.Table) -> pa.Table:
+        return subtotals.drop_columns("counts").append_column("counts", _counts_in(table, subtotals["hashes"]))
 
-def _count_table(ngrams: DataFrame, at_least: int = 1) -> DataFrame:
-    """``part, hashes, counts``: one row for each hash partition, with its n-grams sorted."""
+    totals = _count_table(_count_table(evidence, _CELL), ("part",), at_least)
+    joined = _count_table(wanted, _CELL).groupBy("part").cogroup(totals.groupBy("part"))
+    return joined.applyInArrow(with_totals, _COUNT_TABLE)
+
+
+def _count_table(ngrams: DataFrame, key: tuple[str, ...], at_least: int = 1) -> DataFrame:
+    """``part, band, hashes, counts``: one row for each ``key``, with its n-grams sorted and any of its bands."""
 
     def add_up(rows: pa.Table) -> pa.Table:
         hashes, which = np.unique(from_lists(rows["hashes"])[0], return_inverse=True)
         counts = np.bincount(which, from_lists(rows["counts"])[0]).astype(np.int64)
         kept = counts >= at_least
         one_list = partial(to_lists, bounds=[0, kept.sum()])
-        return pa.table({"part": rows["part"][:1], "hashes": one_list(hashes[kept]), "counts": one_list(counts[kept])})
+        cell = {name: rows[name][:1] for name in _CELL}
+        return pa.table({**cell, "hashes": one_list(hashes[kept]), "counts": one_list(counts[kept])})
 
-    return ngrams.groupBy("part").applyInArrow(add_up, "part long, hashes array<long>, counts array<long>")
+    return ngrams.groupBy(*key).applyInArrow(add_up, _COUNT_TABLE)
 
 
 def _join_counts(ngrams: pa.Table, table: pa.Table) -> pa.Table:
+    return ngrams.select(["block", "part"]).append_column("counts", _counts_in(table, ngrams["hashes"]))
+
+
+def _counts_in(table: pa.Table, ngrams: pa.ChunkedArray) -> pa.ListArray:
     """The table's count, or 0, in the place of each n-gram of one hash partition."""
-    wanted, bounds = from_lists(ngrams["hashes"])
+    wanted, bounds = from_lists(ngrams)
     hashes, counts = from_lists(table["hashes"])[0], from_lists(table["counts"])[0]
     places = np.searchsorted(hashes, wanted)
     found = np.append(counts, 0)[places] * (np.append(hashes, 0)[places] == wanted)
-    return pa.table({"block": ngrams["block"], "part": ngrams["part"], "counts": to_lists(found, bounds)})
+    return to_lists(found, bounds)
 
 
 def _score_block(

@@ -4,6 +4,9 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
+from askmill.llm import backoff
 from askmill.llm.backoff import score_documents
 from tests.llm.corpus import awkward_documents, prose, table, words_of
 from tests.support import assert_rows
@@ -46,6 +49,14 @@ def test_another_corpus_prefers_its_own_word_order(spark):
     assert expected[0][-1] < expected[1][-1] < expected[2][-1]
 
 
+@pytest.mark.parametrize("corpus", [None, [(0, prose(3, 50), "web")], []], ids=["others", "corpus", "nothing"])
+def test_counts_are_whole_when_blocks_fill_several_bands(spark, monkeypatch, corpus):
+    monkeypatch.setattr(backoff, "BLOCKS_PER_BAND", 3)
+    rows = [(n, f"{prose(n % 40, 30)} All rights reserved", "web") for n in range(60)] + [(60, None, None)]
+    scores = score_documents(table(spark, rows), None if corpus is None else table(spark, corpus), 2, block_bytes=1000)
+    assert_rows(scores, expected_scores(rows, 2, corpus))
+
+
 def test_no_rows_and_no_words(spark):
     assert score_documents(table(spark, []), order=1).isEmpty()
     assert_rows(score_documents(table(spark, [(1, None, None)]), order=2), [(1, 0, 0, 0.0, None)])
