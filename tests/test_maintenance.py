@@ -160,7 +160,7 @@ def test_a_refresh_writes_only_touched_totals_and_follows_a_growing_feed(spark,
     deliver(folder, "answer_changes", [moved_to(2, 3)])
     refreshed = upkeep.refresh_daily_user_score(spark, folder, output=f"{folder}/totals")
     assert_rows(refreshed, [(1, date(2007, 1, 1), 0), (2, date(2008, 6, 3), 3)])
-    rewritten = spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/totals/*upsert*")
+    rewritten = spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/totals/volume=*/*upsert*")
     assert_rows(rewritten.select("user_id", "day").distinct(), [(2, date(2008, 6, day)) for day in (1, 2, 3)])
 
 
