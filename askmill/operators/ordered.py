@@ -42,27 +42,29 @@ def totals_before(
 
     The first row gets 0. Rows that tie in ``order`` precede one another in some fixed sequence.
     """
-
-    def sums(window: WindowSpec, values: Mapping[str, Column]) -> dict[str, Column]:
-        preceding = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: F.coalesce(F.sum(value).over(preceding), F.lit(0)) for name, value in values.items()}
-
-    whole = sums(Window.partitionBy(*hot.key).orderBy(*order), amounts)
+    whole = _sums_before(Window.partitionBy(*hot.key).orderBy(*order), amounts)
     if not hot:
         return rows.withColumns(whole)
+    split = totals_before_in_blocks(rows.where(hot.is_hot), hot.key, order, amounts)
+    return rows.where(~hot.is_hot).withColumns(whole).unionByName(split)
 
-    block_key = [*hot.key, BLOCK]
-    blocks = cut_into_blocks(rows.where(hot.is_hot), hot.key, order)
+
+def totals_before_in_blocks(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Like :func:`totals_before`, for rows that all belong to a few hot keys."""
+    block_key = [*key, BLOCK]
+    blocks = cut_into_blocks(rows, key, order)
     offsets = (
         blocks.groupBy(block_key)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .withColumns(sums(Window.partitionBy(*hot.key).orderBy(BLOCK), {n: F.col(n) for n in amounts}))
+        .withColumns(_sums_before(Window.partitionBy(*key).orderBy(BLOCK), {n: F.col(n) for n in amounts}))
     )
-    inside = sums(Window.partitionBy(*block_key).orderBy(*order), amounts)
+    inside = _sums_before(Window.partitionBy(*block_key).orderBy(*order), amounts)
     split = _attach(blocks, offsets, block_key, F.struct(*amounts)).withColumns(
         {name: F.col("_carried")[name] + total for name, total in inside.items()}
     )
-    return rows.where(~hot.is_hot).withColumns(whole).unionByName(split.drop(BLOCK, "_carried"))
+    return split.drop(BLOCK, "_carried")
 
 
 def totals_strictly_before(
@@ -118,6 +120,11 @@ def cut_into_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[Column
         return Checkpoint(ranges.withColumn(BLOCK, F.spark_partition_id()).drop("_row")).frame
 
 
+def _sums_before(window: WindowSpec, amounts: Mapping[str, Column]) -> dict[str, Column]:
+    preceding = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: F.coalesce(F.sum(amount).over(preceding), F.lit(0)) for name, amount in amounts.items()}
+
+
 def _attach(blocks: DataFrame, summary: DataFrame, block_key: list[str], carried: Column) -> DataFrame:
     """Give each row, as ``_carried``, a value computed on its block's row of ``summary``."""
     per_block = summary.select(F.struct(*block_key).alias("_block_key"), carried.alias("_carried"))
