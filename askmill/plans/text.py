@@ -33,7 +33,13 @@ def extractor_counts(questions: DataFrame, extractor: Extractor) -> DataFrame:
 
 
 def preview(questions: DataFrame, top: int, width: int) -> DataFrame:
-    """The highest-scoring question rows, with title and body cut to ``width`` characters for display."""
+    """The highest-scoring question rows, with title and body cut to ``width`` characters for display.
+
+    The scores alone are read first. The lowest that is shown lets the scan skip the pages that have none as high.
+    """
+    scored, lowest = questions.orderBy(F.desc("score")).limit(top).agg(F.count("score"), F.min("score")).first()
+    if scored == top:
+        questions = questions.where(F.col("score") >= lowest)
     ties = (F.asc_nulls_last(name) for name in ("question_id", "title", "body"))
     # Each task hands in its own best rows, bodies included, so a scan of very many files is gathered first.
     rows = questions.select("question_id", "score", "title", "body").coalesce(_MAX_PREVIEW_TASKS)

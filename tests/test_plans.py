@@ -5,7 +5,7 @@ import re
 import pytest
 
 from askmill.jobs import all_jobs
-from tests.support import physical_plan, session_settings
+from tests.support import assert_rows, physical_plan, question, session_settings, write_forum
 
 JOBS = all_jobs()
 
@@ -58,3 +58,11 @@ def test_dates_and_users_are_pushed_down_as_text(spark, sample):
     pushed = physical_plan(JOBS["user_score_lookup"](spark, sample)).partition("PushedFilters")[2]
     assert "GreaterThanOrEqual(creationdate,2008-01-01T00:00:00Z)" in pushed
     assert "StringContains(owneruserid,1580)" in pushed
+
+
+def test_a_preview_skips_lower_scores_but_loses_no_ties_or_nulls(spark, tmp_path):
+    folder = write_forum(tmp_path, questions=[question(n, score=s) for n, s in enumerate([None, 7, 9, 7, -1])])
+    assert "GreaterThanOrEqual(score,7)" in physical_plan(JOBS["preview_questions"](spark, folder, top=2))
+    for top in (0, 2, 4, 5, 6):
+        shown = JOBS["preview_questions"](spark, folder, top=top).toArrow().select(["question_id"])
+        assert_rows(shown, [(2,), (1,), (3,), (4,), (0,)][:top], ordered=True)
