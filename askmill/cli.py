@@ -6,7 +6,7 @@ import inspect
 import pkgutil
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,6 @@ _SHOWN_FIRST = {scores.daily_user_score: scores.union_post_scores}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     options = build_parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session(f"askmill {options.command}", dict(options.conf))
     source = Source(
         folder=options.source,
         locations=dict(options.table),
@@ -33,6 +32,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         location_option=options.location_option,
         drop_anonymous=options.drop_anonymous,
     )
+    run_command(options, source)
+
+
+def run_command(options: argparse.Namespace, source: str | Source) -> None:
+    """Run on ``source`` the job that a :func:`parser_for` has chosen, and print or save its result."""
+    spark = SparkSession.getActiveSession() or build_session(f"askmill {options.command}", dict(options.conf))
     with tidy_scratch(spark):
         try:
             result = options.job(spark, source, **_job_arguments(options.job, options))
@@ -50,13 +55,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="askmill", description="Load, maintain and analyse forum posts.")
+    return parser_for("askmill", "Load, maintain and analyse forum posts.", all_jobs(), _input_options())
+
+
+def parser_for(
+    program: str, summary: str, jobs: Mapping[str, Callable[..., DataFrame]], inputs: argparse.ArgumentParser
+) -> argparse.ArgumentParser:
+    """A parser with a command for each job. Each takes the options of ``inputs``, those for its result, and its own."""
+    parser = argparse.ArgumentParser(prog=program, description=summary)
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
-    shared = _shared_options()
-    for name, job in all_jobs().items():
+    shared = [inputs, _result_options()]
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            name.replace("_", "-"), parents=[shared], help=description.splitlines()[0], description=description
+            name.replace("_", "-"), parents=shared, help=description.splitlines()[0], description=description
         )
         command.set_defaults(job=job)
         own = command.add_argument_group("parameters of this job")
@@ -65,25 +77,33 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _shared_options() -> argparse.ArgumentParser:
+def _input_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    pairs = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
     reading = shared.add_argument_group("input")
     reading.add_argument("--source", metavar="FOLDER", help="folder with questions.parquet, answers.parquet, ...")
-    reading.add_argument("--table", **pairs, help="location of a table that lies elsewhere")
+    _add_pairs(reading, "--table", "location of a table that lies elsewhere")
     reading.add_argument("--format", default="parquet", help="of posts: parquet, json, csv, tsv, store, a connector")
-    reading.add_argument("--option", **pairs, help="option for the reader of posts")
+    _add_pairs(reading, "--option", "option for the reader of posts")
     reading.add_argument("--location-option", default="path", help="a connector's option for a collection's name")
     reading.add_argument("--drop-anonymous", action="store_true", help="leave ownerless posts out of the analysis")
+    return shared
+
+
+def _result_options() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
     result = shared.add_argument_group("result")
     result.add_argument("--rows", type=int, help=f"rows to print (default: {_ROWS}, or --top if that is more)")
     result.add_argument("--cell-width", type=int, default=60, help="characters to print of a cell, 0 for all")
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder instead")
     result.add_argument("--save-format", default="parquet", help="format for --save (default: parquet)")
-    shared.add_argument("--conf", **pairs, help="Spark setting")
+    _add_pairs(shared, "--conf", "Spark setting")
     return shared
 
 
+def _add_pairs(group, option: str, meaning: str) -> None:
+    group.add_argument(option, action="append", default=[], type=_name_and_value, metavar="NAME=VALUE", help=meaning)
+
+
 def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.kind is inspect.Parameter.KEYWORD_ONLY]
 
