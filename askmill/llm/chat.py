@@ -5,16 +5,19 @@ A formatted conversation looks like this, without the line break::
     <s><|role|>user<|content|>What is this? <|image_1|></s>
     <|role|>assistant<|content|>A cat.</s>
 
-Only Spark's own functions are used, and the turns are shuffled once.
+Only Spark's own functions are used. The turns are shuffled once, but for those of a conversation too large for a task.
 """
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.llm.steps import evaluated_once
+from askmill.operators.ordered import totals_before_in_blocks
+from askmill.operators.skew import find_hot_keys
 
 PART_TYPE = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 BEGIN, ROLE, CONTENT, END = "<s>", "<|role|>", "<|content|>", "</s>"
@@ -83,8 +86,9 @@ def format_conversations(
     ``start`` (from 0) and ``length``, in code points, of each text part of ``loss_role``. Markers and placeholders
     carry no loss. ``n_tokens`` counts markers and roles as one token each.
 
-    A row is built by one task. Where conversations can be too long for that, ``turns_per_segment`` cuts them by
-    turn number into parts that are formatted apart and told by a further column, ``segment``.
+    A row is built by one task. Where conversations can be too long for that, ``turns_per_segment`` cuts them into
+    runs of that many turns, which are formatted apart and numbered from 0 in a further column, ``segment``. The work
+    on a huge conversation is then shared by all tasks, even if its turn numbers have gaps, tie or are null.
 
     Turns are ordered by ``turn`` with null last, and ties by role and parts. A repeated row is a turn of its own.
     A null role, text, part or list of parts is empty. Rows without ``conv_id`` form one conversation. Texts of any
@@ -96,31 +100,15 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         F.when(F.size("parts") > 0, F.col("parts")).otherwise(text_parts(F.lit(""))).alias("parts"),
     )
-    key = ["conv_id"]
-    if turns_per_segment:
-        rows, key = rows.withColumn("segment", F.floor(F.col("turn") / turns_per_segment)), [*key, "segment"]
-    in_turn = Window.partitionBy(key).orderBy(F.asc_nulls_last("turn"), "role", "parts")
-    parts = (
-        rows.withColumns({"turn": F.row_number().over(in_turn), "last": F.size("parts") - 1})
-        .select(*key, "turn", "role", "last", F.posexplode_outer("parts").alias("place", "part"))
-        .select("*", "part.uri", F.inline_outer(F.array(visitor.visit(F.col("part")))))
-        .drop("part")
-    )
-
-    def in_order(condition: Column, *fields: Column | str) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct("start", *fields))))
-
-    is_text, n_turns = F.col("kind") == "text", F.max("turn").cast("long")
-    carries_loss = is_text & (F.col("role") == loss_role) & (F.col("body") != "")
-    pieces = in_order(F.lit(True), "place", F.concat("head", "body", "tail").alias("piece"))["piece"]
-    conversations = _rendered(parts, key).groupBy(key)
-    return conversations.agg(
-        F.array_join(pieces, "").alias("text"),
-        n_turns.alias("n_turns"),
-        (1 + 4 * n_turns + F.sum("tokens")).alias("n_tokens"),
-        in_order(carries_loss, F.length("body").alias("length")).alias("loss_spans"),
-        in_order(~is_text, "kind", "uri", "tokens").alias("attachments"),
-    )
+    order = [F.asc_nulls_last("turn"), "role", "parts"]
+    earlier = F.row_number().over(Window.partitionBy("conv_id").orderBy(order)) - 1
+    formatted = partial(_formatted, visitor=visitor, loss_role=loss_role, turns_per_segment=turns_per_segment)
+    hot = find_hot_keys(rows, "conv_id") if turns_per_segment else None
+    if not hot:
+        return formatted(rows.withColumn("earlier", earlier))
+    usual = rows.where(~hot.is_hot).withColumn("earlier", earlier)
+    huge = totals_before_in_blocks(rows.where(hot.is_hot), hot.key, order, {"earlier": F.lit(1)})
+    return formatted(usual).union(formatted(huge))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -166,6 +154,35 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def _formatted(turns: DataFrame, visitor: PartVisitor, loss_role: str, turns_per_segment: int | None) -> DataFrame:
+    """Format turns that know how many ``earlier`` ones their conversation has."""
+    key, earlier = ["conv_id"], F.col("earlier")
+    if turns_per_segment:
+        turns = turns.withColumn("segment", F.floor(earlier / turns_per_segment))
+        key, earlier = [*key, "segment"], earlier % turns_per_segment
+    parts = (
+        turns.withColumns({"turn": earlier + 1, "last": F.size("parts") - 1})
+        .select(*key, "turn", "role", "last", F.posexplode_outer("parts").alias("place", "part"))
+        .select("*", "part.uri", F.inline_outer(F.array(visitor.visit(F.col("part")))))
+        .drop("part")
+    )
+
+    def in_order(condition: Column, *fields: Column | str) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.struct("start", *fields))))
+
+    is_text, n_turns = F.col("kind") == "text", F.max("turn").cast("long")
+    carries_loss = is_text & (F.col("role") == loss_role) & (F.col("body") != "")
+    pieces = in_order(F.lit(True), "place", F.concat("head", "body", "tail").alias("piece"))["piece"]
+    conversations = _rendered(parts, key).groupBy(key)
+    return conversations.agg(
+        F.array_join(pieces, "").alias("text"),
+        n_turns.alias("n_turns"),
+        (1 + 4 * n_turns + F.sum("tokens")).alias("n_tokens"),
+        in_order(carries_loss, F.length("body").alias("length")).alias("loss_spans"),
+        in_order(~is_text, "kind", "uri", "tokens").alias("attachments"),
+    )
+
+
 def _rendered(parts: DataFrame, key: list[str]) -> DataFrame:
     """Render each part as ``head``, ``body`` and ``tail``, and find the ``start`` of its body in the whole text."""
     so_far = Window.partitionBy(key).orderBy("turn", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -23,6 +23,7 @@ from askmill.sources.scratch import new_folder
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_BUDGET = 1.5
+TURNS_PER_SEGMENT = 4096
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,8 +41,8 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~is_held_out())
 
 
-def formatted_chats(spark: SparkSession, folder: str, *, turns_per_segment: int | None = None) -> DataFrame:
-    """Format conversations as training texts, with the spans that carry loss."""
+def formatted_chats(spark: SparkSession, folder: str, *, turns_per_segment: int = TURNS_PER_SEGMENT) -> DataFrame:
+    """Format conversations as training texts, with the spans that carry loss. A long one gives several texts."""
     turns = read_table(spark, folder, "conversations").withColumn("parts", text_parts(F.col("text")))
     return format_conversations(turns, turns_per_segment=turns_per_segment)
 

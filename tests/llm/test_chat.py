@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from askmill.llm.chat import CONTROL_STRINGS, END, PART_TYPE, ROLE, format_conversations, read_back, text_parts
+from askmill.llm.chat import BEGIN, CONTROL_STRINGS, END, PART_TYPE, ROLE, format_conversations, read_back, text_parts
 from tests.llm.corpus import table
 from tests.support import physical_plan
 
@@ -78,6 +78,25 @@ def test_segments_split_a_long_conversation_without_loss(spark):
     assert "".join(segment.loss_text for segment in segments) == "".join(f"{n}," for n in range(250))
 
 
+def test_a_huge_conversation_is_cut_evenly_whatever_its_turn_numbers(spark, as_if_large):
+    huge = [(1, turn, "assistant", f"{n % 50:02},") for turn in (-5, 7, 10**15, None) for n in range(70)]
+    others = [(2, 0, "assistant", "a"), (2, 10**9, "assistant", "b"), (None, 3, "assistant", "c")]
+    formatted = format_conversations(plain_turns(spark, huge + others), turns_per_segment=50)
+    assert "_block" in physical_plan(formatted)
+    segments = read_back(formatted).orderBy("conv_id", "segment").collect()
+    sizes = [(None, 0, 1), *((1, n, 50) for n in range(5)), (1, 5, 30), (2, 0, 2)]
+    assert [(segment.conv_id, segment.segment, segment.n_turns) for segment in segments] == sizes
+    one_turn_number = "".join(sorted(text for *_, text in huge[:70]))
+    assert "".join(segment.loss_text for segment in segments) == f"c{one_turn_number * 4}ab"
+    assert all(segment.text.count(BEGIN) == 1 for segment in segments)
+
+
+def test_segments_of_usual_conversations_take_no_further_shuffle(spark):
+    turns = plain_turns(spark, [(1, 0, "user", "hi")] * 9)
+    assert physical_plan(format_conversations(turns, turns_per_segment=2)).count("Exchange") == 1
+    assert format_conversations(plain_turns(spark, []), turns_per_segment=2).isEmpty()
+
+
 def test_one_shuffle_no_python_and_no_rows_from_none(spark):
     plan = physical_plan(read_back(format_conversations(plain_turns(spark, [(1, 0, "user", "hi")] * 9))))
     assert plan.count("Exchange") == 1 and "Python" not in plan
