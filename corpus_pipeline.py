@@ -4,15 +4,19 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 ``labels`` and ``benchmark``. All stages but the last return the columns of the documents.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.llm.boilerplate import drop_boilerplate
+from askmill.llm.cli import main
 from askmill.llm.decontamination import drop_leaks
 from askmill.llm.jobs import MIX_BUDGET, SOURCE_WEIGHTS, read_table, training_labels
 from askmill.llm.mixing import mix_sources
 from askmill.llm.near_duplicates import drop_near_duplicates
 from askmill.llm.quality import drop_low_quality, train_quality_model
-from askmill.llm.steps import stored
+from askmill.llm.steps import checkpoint
+from askmill.sources.files import write_once
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +65,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet and read from there by the next stage.
+
+    With ``output``, every result stays in that folder under its stage's name, and a run that is started again goes on
+    after the last finished stage; so other tables need another folder. Without it, results lie in the shared folder,
+    and each is removed as soon as the next is written.
+    """
+    docs, written = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        if output:
+            docs = _applied_once(stage, docs, sf_dir, f"{output}/{name}")
+        else:
+            written, superseded = checkpoint(stage(spark, docs, sf_dir)), written
+            docs = written.frame
+            if superseded:
+                superseded.discard()
     return docs
+
+
+def _applied_once(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
+    spark = docs.sparkSession
+
+    def write(location: str) -> None:
+        stage(spark, docs, sf_dir).write.parquet(location, compression="zstd")
+
+    return spark.read.parquet(write_once(spark, folder, write))
+
+
+if __name__ == "__main__":
+    main(program="corpus_pipeline.py", offered=[run])
