@@ -1,7 +1,12 @@
 """The pipeline on a corpus in which every stage has something to remove."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import corpus_pipeline
+from tests.crashes import restart_until_done
 from tests.llm.corpus import awkward_documents, edited, prose, table
+from tests.support import assert_rows
 
 
 def write_tables(spark, folder, documents, labels, benchmark):
@@ -40,3 +45,34 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).isEmpty()
+
+
+def test_a_restart_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def stage(_spark, docs, _folder):
+            started.append(doc_id)
+            # The second stage fails in the middle of its first write, on purpose.
+            crash = "raise_error('made-up crash') IS NULL" if started == [0, 1] else "true"
+            return docs.where(f"doc_id != {doc_id} AND IF(doc_id = 4, {crash}, true)")
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(n) for n in range(3)])
+    folder = write_tables(spark, tmp_path, [(n, "text", "web") for n in range(5)], [], [])
+    result, crashes = restart_until_done(lambda: corpus_pipeline.run(spark, folder, output=f"{folder}/stages"))
+    assert (started, crashes) == ([0, 1, 1, 2], 1)
+    assert_rows(result.select("doc_id"), [(3,), (4,)])
+
+
+def test_only_the_input_and_the_last_result_outlast_a_run(spark, tmp_path, monkeypatch):
+    read = []
+
+    def stage(_spark, docs, _folder):
+        read.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 3)
+    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, "text", "web")], [], [])).count() == 1
+    assert [file.exists() for file in read] == [True, False, False]
