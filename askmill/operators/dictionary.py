@@ -43,14 +43,10 @@ def match_dictionary(
 
 
 def _lengths_by_beginning(terms: DataFrame, max_characters: int) -> dict[str, list[int]]:
-    """The longest beginnings that fit in a pattern, each with the lengths of the terms that can start with it."""
+    """The longest beginnings that fit in a pattern, each with the lengths of the terms that it stands for."""
     counts = terms.agg(*(F.approx_count_distinct(F.substring("term", 1, n)) for n in _BEGINNING_LENGTHS)).first()
     size = max((n for n, count in zip(_BEGINNING_LENGTHS, counts) if n * count <= max_characters), default=1)
-    own = dict(terms.groupBy(F.substring("term", 1, size)).agg(F.collect_set(F.length("term"))).collect())
-    return {
-        beginning: [*lengths, *(n for n in range(1, len(beginning)) if beginning[:n] in own)]
-        for beginning, lengths in own.items()
-    }
+    return dict(terms.groupBy(F.substring("term", 1, size)).agg(F.collect_set(F.length("term"))).collect())
 
 
 def _stretches(texts: DataFrame, lengths: dict[str, list[int]]) -> DataFrame:
@@ -59,14 +55,16 @@ def _stretches(texts: DataFrame, lengths: dict[str, list[int]]) -> DataFrame:
     longest = max(map(max, lengths.values()), default=1)
     # Each match looks ahead from a possible start. The gaps between the starts add up to their positions.
     aheads = F.regexp_extract_all("text", F.lit(f"(?s)(?={pattern})(?=(.{{1,{longest}}}+))."), 1)
-    gaps = F.split(F.concat(F.lit(" "), "text"), f"(?={pattern})")
+    # ``split`` would give the gaps too, but it compiles its pattern anew for every row.
+    gaps = F.regexp_extract_all("text", F.lit(rf"(?s)\G.*?(?={pattern})."), 0)
+    beginnings = [F.substring("ahead", 1, size) for size in sorted(set(map(len, lengths)) or {1})]
     so_far = Window.partitionBy("text_id").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = (
         texts.select("text", F.monotonically_increasing_id().alias("text_id"))
         .select("text_id", F.posexplode(F.arrays_zip(aheads.alias("ahead"), gaps.alias("gap"))).alias("number", "at"))
         .select("text_id", "number", "at.ahead", F.length("at.gap").alias("gap"))
-        .where(F.col("ahead").isNotNull())
-        .withColumns({"start": F.sum("gap").over(so_far), "beginning": F.regexp_extract("ahead", pattern, 0)})
+        .withColumn("start", F.sum("gap").over(so_far))
+        .withColumn("beginning", F.explode(F.array(beginnings)))
     )
     table = texts.sparkSession.createDataFrame(list(lengths.items()), "beginning string, lengths array<int>")
     sized = starts.join(F.broadcast(table), "beginning").withColumn("length", F.explode("lengths"))
