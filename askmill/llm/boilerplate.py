@@ -3,6 +3,7 @@
 How often a line occurs says little, since one site may repeat its own content at will. What counts is its spread.
 Every line hash gets a HyperLogLog sketch of its sites. Sketches merge before the shuffle and stay small, so a line
 that is on every site costs no more than any other. Only lines estimated near the threshold are counted exactly.
+The different texts that hold a widespread line are then counted the same way, as copying a text makes no boilerplate.
 """
 
 import math
@@ -25,7 +26,8 @@ def remove_boilerplate(
 ) -> DataFrame:
     """``doc_id, text, n_lines, removed_lines`` for each row of ``doc_id, text`` and the column named by ``site``.
 
-    A line goes, wherever it stands, if at least ``min_sites`` distinct sites have it. Lines end at line feeds and are
+    A line goes, wherever it stands, if at least ``min_sites`` distinct sites and as many different texts have it. So
+    identical texts count once, however many sites they were copied to. Lines end at line feeds and are
     compared without the white space around them. Blank lines stay, and so does everything else, unchanged and in order.
 
     A null text stays null and has no lines. All rows without a site count as one site. Ids may be null or repeated,
@@ -73,7 +75,11 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> Da
         .select(*_DOCUMENT, "site", "place", F.xxhash64(content).alias("line"))
     )
     with checkpoint(hashed) as lines:
-        unwanted = look_up(lines, stored(widespread_lines(lines, min_sites, sketch_bits)), "line", how="left_semi")
+        widespread = stored(widespread_lines(lines, min_sites, sketch_bits))
+        suspects = checkpoint(look_up(lines, widespread, "line", how="left_semi"))
+    with suspects as lines:
+        by_text = lines.select("line", F.col("text_hash").alias("site"))
+        unwanted = look_up(lines, stored(widespread_lines(by_text, min_sites, sketch_bits)), "line", how="left_semi")
         cuts = stored(unwanted.groupBy(_DOCUMENT).agg(F.collect_set("place").alias("cut")))
 
     marked = wrapped(docs, *identity).join(cuts, _DOCUMENT, "left")

@@ -1,11 +1,16 @@
 WITH numbered AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_id, doc_id, source, string_split(text, chr(10)) AS all_lines FROM documents
+    SELECT row_number() OVER () AS row_id, doc_id, source, string_split(text, chr(10)) AS all_lines,
+        dense_rank() OVER (ORDER BY text) AS text_id
+    FROM documents
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
-    FROM (SELECT row_id, source, generate_subscripts(all_lines, 1) AS place, unnest(all_lines) AS line FROM numbered)
+    FROM (
+        SELECT row_id, text_id, source, generate_subscripts(all_lines, 1) AS place, unnest(all_lines) AS line
+        FROM numbered
+    )
 ), spread AS (
-    SELECT content, content <> '' AND count(*) >= 10 AS widespread
-    FROM (SELECT DISTINCT content, source FROM lines) GROUP BY content
+    SELECT content, content <> '' AND least(count(DISTINCT [source]), count(DISTINCT text_id)) >= 10 AS widespread
+    FROM lines GROUP BY content
 )
 SELECT doc_id,
     CASE WHEN count(place) > 0

@@ -29,6 +29,13 @@ def test_lines_go_by_their_spread_and_not_their_frequency(spark, as_if_large):
     assert_rows(remove_boilerplate(table(spark, rows)), expected_texts(rows, 10))
 
 
+def test_a_text_copied_to_every_site_loses_only_its_boilerplate(spark):
+    text = f"{prose('first', 20)}\n{prose('second', 20)}"
+    texts = {n: text if n < 40 else prose(n, 20) for n in range(60)}
+    rows = [(n, f"{own}\nAccept cookies", f"site {n % 20}") for n, own in texts.items()]
+    assert_rows(remove_boilerplate(table(spark, rows)), [(n, own, 3 if n < 40 else 2, 1) for n, own in texts.items()])
+
+
 def test_exact_counts_mend_the_errors_of_coarse_sketches(spark):
     lines = spark.range(150, 250).selectExpr("id AS line", "explode(sequence(id * 1000, id * 1001 - 1)) AS site")
     assert_rows(widespread_lines(lines, min_sites=200, sketch_bits=6), [(n,) for n in range(200, 250)])

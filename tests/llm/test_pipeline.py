@@ -43,6 +43,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert not any("rights" in piece.text for piece in pieces)
 
 
+def test_a_text_copied_to_all_sources_leaves_as_one_document(spark, tmp_path):
+    text = f"{prose('first', 60)}\n{prose('second', 60)}"
+    documents = [(n, text if n < 20 else prose(n, 120), f"site {n % 20}") for n in range(40)]
+    pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents, [], [])).collect()
+    assert {piece.doc_id for piece in pieces if piece.doc_id < 20} == {0}
+    assert text in {piece.text for piece in pieces}
+
+
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).isEmpty()
 
