@@ -4,6 +4,7 @@ How often a line occurs says little, since one site may repeat its own content a
 Every line hash gets a HyperLogLog sketch of its sites. Sketches merge before the shuffle and stay small, so a line
 that is on every site costs no more than any other. Only lines estimated near the threshold are counted exactly.
 The different texts that hold a widespread line are then counted the same way, as copying a text makes no boilerplate.
+Nor does editing the copies a little, so these texts are first grouped by :mod:`askmill.llm.near_duplicates`.
 """
 
 import math
@@ -11,14 +12,16 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.steps import checkpoint, evaluated_once, look_up, stored, wrapped
+from askmill.llm.near_duplicates import Likeness, group_near_duplicates
+from askmill.llm.steps import checkpoint, evaluated_once, look_up, only_those_in, stored, wrapped
 
-MIN_SITES = 10
+MIN_SITES = 3
 SKETCH_BITS = 12
 
 _MARGIN_IN_STANDARD_ERRORS = 6
 _WHITE_SPACE = " \t\x0b\x0c\r"
 _DOCUMENT = ["id_hash", "text_hash"]
+_COPIES = Likeness(shingle_words=2, percent=80)
 
 
 def remove_boilerplate(
@@ -26,9 +29,10 @@ def remove_boilerplate(
 ) -> DataFrame:
     """``doc_id, text, n_lines, removed_lines`` for each row of ``doc_id, text`` and the column named by ``site``.
 
-    A line goes, wherever it stands, if at least ``min_sites`` distinct sites and as many different texts have it. So
-    identical texts count once, however many sites they were copied to. Lines end at line feeds and are
-    compared without the white space around them. Blank lines stay, and so does everything else, unchanged and in order.
+    A line goes, wherever it stands, if at least ``min_sites`` distinct sites and as many different texts have it.
+    Copies count as one text, however many sites have them, and so do near copies, which share 80% of their word pairs.
+    Lines end at line feeds and are compared without the white space around them. Blank lines stay, and so does
+    everything else, unchanged and in order.
 
     A null text stays null and has no lines. All rows without a site count as one site. Ids may be null or repeated,
     and a repeated row adds no site. Texts of any length are read whole, and no rows give no rows.
@@ -65,7 +69,7 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
 
 
 def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> DataFrame:
-    """``row, text, n_lines, removed_lines``. Only hashes of lines are shuffled; the texts move once at most."""
+    """``row, text, n_lines, removed_lines``. Lines are counted and looked up as hashes, without their texts."""
     identity = (F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"))
     content = F.btrim("content", F.lit(_WHITE_SPACE))
     hashed = (
@@ -75,11 +79,12 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> Da
         .select(*_DOCUMENT, "site", "place", F.xxhash64(content).alias("line"))
     )
     with checkpoint(hashed) as lines:
-        widespread = stored(widespread_lines(lines, min_sites, sketch_bits))
-        suspects = checkpoint(look_up(lines, widespread, "line", how="left_semi"))
-    with suspects as lines:
-        by_text = lines.select("line", F.col("text_hash").alias("site"))
-        unwanted = look_up(lines, stored(widespread_lines(by_text, min_sites, sketch_bits)), "line", how="left_semi")
+        on_many_sites = checkpoint(_spread_over(lines, "site", min_sites, sketch_bits))
+    with on_many_sites as lines:
+        in_many_texts = checkpoint(_spread_over(lines, "text_hash", min_sites, sketch_bits))
+    with in_many_texts as lines:
+        grouped = look_up(lines, _copy_groups(docs.select(*identity, "text"), lines), "text_hash")
+        unwanted = _spread_over(stored(grouped), "copy_group", min_sites, sketch_bits)
         cuts = stored(unwanted.groupBy(_DOCUMENT).agg(F.collect_set("place").alias("cut")))
 
     marked = wrapped(docs, *identity).join(cuts, _DOCUMENT, "left")
@@ -92,3 +97,19 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> Da
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("cut"), F.lit(0)).cast("long").alias("removed_lines"),
     )
+
+
+def _spread_over(lines: DataFrame, column: str, min_sites: int, sketch_bits: int) -> DataFrame:
+    """The rows of ``lines`` whose line occurs with at least ``min_sites`` distinct values of ``column``."""
+    widespread = widespread_lines(lines.select("line", F.col(column).alias("site")), min_sites, sketch_bits)
+    return look_up(lines, stored(widespread), "line", how="left_semi")
+
+
+def _copy_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``text_hash, copy_group`` for each text that holds one of ``lines``. Near copies among them share a group."""
+    document = F.xxhash64(*_DOCUMENT).alias("document")
+    holders = stored(lines.groupBy("text_hash").agg(F.min("id_hash").alias("id_hash")).select(document))
+    held = only_those_in(docs.select(document, "text_hash", "text"), holders, "document")
+    with checkpoint(held.selectExpr("text_hash AS doc_id", "text")) as texts:
+        groups = group_near_duplicates(texts, _COPIES)
+        return stored(groups.selectExpr("doc_id AS text_hash", "component_id AS copy_group").distinct())

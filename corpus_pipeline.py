@@ -30,7 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that held nothing else.
 
-    Null and empty texts and repeated rows stay. Null counts as one source, and identical texts count once.
+    Null and empty texts and repeated rows stay. Null counts as one source, and copies and near copies count once.
     """
     return drop_boilerplate(docs)
 

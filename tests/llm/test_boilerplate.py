@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from askmill.llm.boilerplate import drop_boilerplate, remove_boilerplate, widespread_lines
 from tests.llm.corpus import CLASHING, awkward_documents, prose, table
 from tests.support import assert_rows
@@ -18,7 +20,8 @@ def expected_texts(rows, min_sites):
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def test_lines_go_by_their_spread_and_not_their_frequency(spark, as_if_large):
+@pytest.mark.parametrize(("options", "min_sites"), [({}, 3), ({"min_sites": 10}, 10)])
+def test_lines_go_by_their_spread_and_not_their_frequency(spark, as_if_large, options, min_sites):
     rows = []
     for n in range(300):
         site = n % 30 if n % 3 else 0
@@ -26,7 +29,7 @@ def test_lines_go_by_their_spread_and_not_their_frequency(spark, as_if_large):
         lines = [" Accept cookies\r", prose(n, 8), "", *shared, f"motto of site {site}", "Accept cookies"]
         rows.append((n % 290, "\n".join(lines), f"site {site}" if site else None))
     rows += [*awkward_documents(1000), (None, "Accept cookies\nmine\n" * 20_000, "odd")]
-    assert_rows(remove_boilerplate(table(spark, rows)), expected_texts(rows, 10))
+    assert_rows(remove_boilerplate(table(spark, rows), **options), expected_texts(rows, min_sites))
 
 
 def test_a_text_copied_to_every_site_loses_only_its_boilerplate(spark):
@@ -36,6 +39,16 @@ def test_a_text_copied_to_every_site_loses_only_its_boilerplate(spark):
     assert_rows(remove_boilerplate(table(spark, rows)), [(n, own, 3 if n < 40 else 2, 1) for n, own in texts.items()])
 
 
+def test_a_line_on_three_sites_goes_but_near_copies_keep_their_lines(spark):
+    article = "\n".join(prose(f"paragraph {n}", 40) for n in range(5))
+    kept = [(n, f"{article} version {n}", f"site {n}") for n in range(20)]
+    kept += [(n, f"{prose(n, 20)}\nOn two sites", f"site {n % 2}") for n in range(20, 30)]
+    licensed = [(n, f"{prose(n, 20)}\nAll rights reserved.", f"site {n % 3}") for n in range(30, 33)]
+    expected = [(n, text, text.count("\n") + 1, 0) for n, text, _ in kept]
+    expected += [(n, prose(n, 20), 2, 1) for n, *_ in licensed]
+    assert_rows(remove_boilerplate(table(spark, kept + licensed)), expected)
+
+
 def test_exact_counts_mend_the_errors_of_coarse_sketches(spark):
     lines = spark.range(150, 250).selectExpr("id AS line", "explode(sequence(id * 1000, id * 1001 - 1)) AS site")
     assert_rows(widespread_lines(lines, min_sites=200, sketch_bits=6), [(n,) for n in range(200, 250)])
