@@ -1,6 +1,7 @@
 """Benchmark decontamination: find the documents that hold a benchmark item, verbatim or reworded.
 
-Every passage of every document is compared with the benchmark's passages by cosine in a latent semantic space. Each
+Every passage of every document is compared with the benchmark's passages by cosine in a latent semantic space. A short
+excerpt hardly moves a cosine, so every run of words of an excerpt's length is also looked up by its hash. Each
 candidate is then checked on its words: by the longest common subsequence with the item, and by the item's answer.
 The corpus is read three times, for the IDF, the SVD and the search, and is never shuffled.
 """
@@ -8,12 +9,14 @@ The corpus is read three times, for the IDF, the SVD and the search, and is neve
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askmill.llm.arrays import places_in_row, row_numbers
 from askmill.llm.latent import (
     STRIP,
     Passages,
@@ -26,6 +29,7 @@ from askmill.llm.latent import (
     vocabulary_of,
 )
 from askmill.llm.steps import checkpoint, wrapped
+from askmill.llm.words import ngram_hashes
 
 _MATCHES = "array<struct<item_id:long,overlap:double,kind:string>>"
 _ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "overlap": pa.float64(), "kind": pa.string()}))
@@ -42,7 +46,8 @@ class LeakRules:
     order. Otherwise it is an ``excerpt`` if ``excerpt_words`` words in a row are the item's.
 
     Items with fewer than ``min_item_words`` words cannot be told from chance and match nothing. ``rank`` and
-    ``min_cosine`` steer the search: a lower cosine finds looser paraphrases and shorter excerpts, for more checks.
+    ``min_cosine`` steer the search: a lower cosine finds looser paraphrases, for more checks. Excerpts are found
+    whatever their cosine.
     """
 
     copy_overlap: float = 0.8
@@ -118,6 +123,7 @@ class _Search:
         retained = np.maximum((vectors**2).sum(axis=1), 1e-9)
         filled = np.minimum((np.diff(self._items.bounds)[self._items.owners] - self._items.offsets) / (2 * STRIP), 1)
         self._probes = (vectors.T / (retained * np.sqrt(filled))).astype(np.float32)
+        self._runs = _Runs(self._items, max(rules.excerpt_words, 1), len(vocabulary.idf))
 
     def matches_in(self, text: Column) -> Column:
         """The best match of each item that the text holds."""
@@ -130,7 +136,7 @@ class _Search:
 
     def _matches(self, passages: Passages) -> list[list[tuple]]:
         best: list[dict[int, tuple[float, str]]] = [{} for _ in passages.bounds[1:]]
-        for text, item, start in self._candidates(passages):
+        for text, item, start in chain(self._candidates(passages), self._runs.candidates(passages)):
             words = self._items.words(item)
             slack = 2 * STRIP + len(words) // 4
             verdict = self._check(item, passages.words(text)[max(start - slack, 0) : start + len(words) + slack])
@@ -173,6 +179,36 @@ class _Search:
         return weights @ present / weights.sum()
 
 
+class _Runs:
+    """The items' runs of ``length`` words, sorted by hash. A run that an item repeats is listed once for it."""
+
+    def __init__(self, items: Passages, length: int, terms: int):
+        self._length = length
+        owners, places = row_numbers(items.bounds), places_in_row(items.bounds)
+        ends = np.flatnonzero(places >= length - 1)
+        hashes = ngram_hashes(items.hashes, length)
+        pairs = np.column_stack((hashes[ends], owners[ends].astype(np.uint64)))
+        ends = ends[np.unique(pairs, axis=0, return_index=True)[1]]
+        self._hashes, self._owners, self._places = hashes[ends], owners[ends], places[ends]
+        # Most runs of a text are turned away by this table, which is faster than searching for them.
+        self._is_possible = np.zeros(terms, bool)
+        self._is_possible[terms_of(self._hashes)] = True
+
+    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
+        """Each text and item with a run in common, and the word of the text at which the item would begin."""
+        hashes = ngram_hashes(passages.hashes, self._length)
+        ends = np.flatnonzero(self._is_possible[terms_of(hashes)])
+        lows, highs = (np.searchsorted(self._hashes, hashes[ends], side) for side in ("left", "right"))
+        texts = np.searchsorted(passages.bounds, ends, "right") - 1
+        places = ends - passages.bounds[texts]
+        hits = np.column_stack((texts, places, lows, highs))[(lows < highs) & (places >= self._length - 1)]
+        for text, own_hits in groupby(hits.tolist(), key=lambda hit: hit[0]):
+            found = set()
+            for _, place, low, high in own_hits:
+                found.update(zip(self._owners[low:high].tolist(), (place - self._places[low:high]).tolist()))
+            yield from ((text, item, start) for item, start in found)
+
+
 def _among(words: np.ndarray, others: set[int]) -> np.ndarray:
     return np.array([word in others for word in words.tolist()])
 

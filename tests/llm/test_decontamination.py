@@ -1,5 +1,8 @@
 """Decontamination on planted leaks, and its linear algebra against dense matrices."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -56,6 +59,24 @@ def test_edits_and_excerpts_are_found(matches):
     assert matches[3003] == [(501, "excerpt")]
 
 
+def test_the_shortest_excerpts_are_all_found_and_shorter_ones_are_not(spark):
+    # Made-up excerpts of everyday words amid rare ones, so that they add next to nothing to a cosine.
+    everyday = [word for word, _ in Counter(prose("everyday", 5000).split()).most_common(25)]
+
+    def amid_rare_words(words, stem, before):
+        rare = [f"{stem}x{n}" for n in range(60)]
+        return " ".join(rare[:before] + words + rare[before:])
+
+    docs, items, expected = [(-n, prose(n, 400), "web") for n in range(1, 50)], [], []
+    for n in range(100):
+        words, length = random.Random(n).sample(everyday, 16), 12 + n % 5
+        items.append((n, amid_rare_words(words, f"item{n}", 30), None))
+        docs.append((n, amid_rare_words(words[:length], f"text{n}", n % 61), "web"))
+        expected += [(n, n, "excerpt")] * (length >= 13)
+    found = find_leaks(table(spark, docs), table(spark, items, BENCHMARK))
+    assert_rows(found.selectExpr("doc_id", "inline(matches)").drop("overlap"), expected)
+
+
 def test_a_paraphrase_counts_only_with_the_answer(matches):
     assert (matches[3001], matches[3002]) == ([(500, "paraphrase")], [])
 
