@@ -3,9 +3,12 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from askmill import Forum, Source
@@ -117,6 +120,20 @@ def test_planted_topics_are_recovered(spark, tmp_path, initials):
     assert set(topics.questions) == {300}
 
 
+def test_words_that_share_a_feature_are_each_listed_in_their_own_topic(spark, tmp_path):
+    # Made-up words. Each topic has one that all its questions hold, and these two are hashed alike.
+    hashing, seen = HashingTF(numFeatures=2**14), {}
+    for rarer in map("".join, product("abcdefghij", repeat=4)):
+        if (commoner := seen.setdefault(hashing.indexOf(rarer), rarer)) != rarer:
+            break
+    bodies = [f"{commoner} xa xb xc xd"] * 60 + [f"{rarer} ya yb yc yd"] * 40 + ["za zb zc zd ze"] * 100
+    folder = write_forum(tmp_path, questions=[question(number, body=body) for number, body in enumerate(bodies)])
+    topics = models.question_topics(spark, folder, output=str(tmp_path / "model"), count=3, words=5).toPandas()
+    assert PipelineModel.load(str(tmp_path / "model")).stages[1].getNumFeatures() == hashing.getNumFeatures()
+    listed = {size: set(words) for size, words in topics.groupby("questions").word}
+    assert listed == {size: set(body.split()) for body, size in Counter(bodies).items()}
+
+
 @pytest.fixture(scope="class")
 def on_awkward(request, spark, awkward):
     with large_scale_ways(spark):
