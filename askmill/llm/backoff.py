@@ -10,7 +10,7 @@ summed within each band first and come back the same way, and no task meets the
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -21,13 +21,21 @@ from pyspark.sql import functions as F
 from askmill.llm.arrays import from_lists, places_in_row, row_numbers, run_bounds, slices_by_size, tally, to_lists
 from askmill.llm.steps import stored
 from askmill.llm.words import ngram_hashes, split_words
-from askmill.session import shuffle_partitions
+from askmill.session import fallback_settings, shuffle_partitions
 
 BLOCKS_PER_BAND = 8192
 
 _WORDS_PER_PART = 500_000
+# An n-gram that occurs only once is unknown to the document that holds it.
+_KNOWN_TO_OTHERS = 2
 _CELL = ("part", "band")
 _COUNT_TABLE = "part long, band long, hashes array<long>, counts array<long>"
+# By itself Parquet gathers 100 rows before it looks at their size, and its writer and reader hold them all at once.
+_WIDE_ROWS = {
+    "parquet.block.size": str(1 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
 
 
 def score_documents(
@@ -56,17 +64,14 @@ def score_documents(
     found = []
     for size in range(order, 0, -1):
         ngrams = _exploded(blocks, size, parts, bands)
-        evidence = ngrams if leave_out else _exploded(counted, size, parts, bands)
-        # An n-gram that occurs only once is unknown to the document that holds it.
-        table = _table_per_band(ngrams, evidence, bands, at_least=2 if leave_out else 1)
-        joined = ngrams.groupBy(*_CELL).cogroup(table.groupBy(*_CELL))
-        counts = stored(joined.applyInArrow(_join_counts, "block long, part long, counts array<long>"))
-        found.append(counts.withColumn("size", F.lit(size)))
+        evidence = None if leave_out else _exploded(counted, size, parts, bands)
+        found.append(stored(_totals(ngrams, evidence, bands)).withColumn("size", F.lit(size)))
 
     def score_block(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(block, counts, order, backoff, total_words, leave_out)
 
-    by_block = blocks.groupBy("block").cogroup(reduce(DataFrame.union, found).groupBy("block"))
+    texts = blocks.select("block", F.inline(F.arrays_zip("doc_ids", "texts"))).toDF("block", "doc_id", "text")
+    by_block = texts.groupBy("block").cogroup(reduce(DataFrame.union, found).groupBy("block"))
     scores = by_block.applyInArrow(score_block, "doc_id long, n_words long, backoffs long, log10_score double")
     return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), F.col("n_words"))))
 
@@ -79,12 +84,13 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
             for rows in slices_by_size(batch["text"], block_bytes):
                 ids, texts = batch["doc_id"][rows], batch["text"][rows]
                 one_list = partial(pa.ListArray.from_arrays, [0, len(ids)])
-                words = len(split_words(texts).starts)
+                words = sum(len(split_words(texts[some]).starts) for some in slices_by_size(texts))
                 yield pa.record_batch({"doc_ids": one_list(ids), "texts": one_list(texts), "words": [words]})
 
     schema = "doc_ids array<long>, texts array<string>, words long"
     gathered = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(gather, schema)
-    return stored(gathered.withColumn("block", F.monotonically_increasing_id()))
+    with fallback_settings(docs.sparkSession, _WIDE_ROWS):
+        return stored(gathered.withColumn("block", F.monotonically_increasing_id()))
 
 
 def _extent(blocks: DataFrame) -> tuple[int, int]:
@@ -98,8 +104,7 @@ def _exploded(blocks: DataFrame, size: int, parts: int, bands: int) -> DataFrame
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in zip(batch["block"], batch["texts"]):
-                words = split_words(texts.values)
-                hashes, counts = tally(ngram_hashes(words.hashes(), size)[places_in_row(words.bounds) >= size - 1])
+                hashes, counts = _tally_ngrams(_hashed_slices(texts.values), size)
                 part = ((hashes >> 32) * parts >> 32).view(np.int64)
                 bounds = run_bounds(part)
                 yield pa.record_batch(
@@ -116,6 +121,39 @@ def _exploded(blocks: DataFrame, size: int, parts: int, bands: int) -> DataFrame
     return exploded.withColumn("band", F.pmod(F.xxhash64("block"), F.lit(bands)))
 
 
+def _hashed_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word hashes of a few texts at a time, with the bounds of each text."""
+    for rows in slices_by_size(texts):
+        words = split_words(texts[rows])
+        yield words.hashes(), words.bounds
+
+
+def _tally_ngrams(slices: Iterable[tuple[np.ndarray, np.ndarray]], size: int) -> tuple[np.ndarray, np.ndarray]:
+    ngrams = (ngram_hashes(hashes, size)[places_in_row(bounds) >= size - 1] for hashes, bounds in slices)
+    return tally(np.concatenate(list(ngrams)))
+
+
+def _totals(ngrams: DataFrame, evidence: DataFrame | None, bands: int) -> DataFrame:
+    """``block, part, counts``: the total of each n-gram in the ``evidence``, or else among the ``ngrams``."""
+    schema = "block long, part long, counts array<long>"
+    if evidence is not None:
+        table = _table_per_band(ngrams, evidence, bands, at_least=1)
+    elif bands > 1:
+        table = _table_per_band(ngrams, ngrams, bands, _KNOWN_TO_OTHERS)
+    else:
+        return ngrams.groupBy(*_CELL).applyInArrow(_own_totals, schema)
+    return ngrams.groupBy(*_CELL).cogroup(table.groupBy(*_CELL)).applyInArrow(_join_counts, schema)
+
+
+def _own_totals(ngrams: pa.Table) -> pa.Table:
+    """Count a hash partition and join the counts back in one go, where all its rows are at hand."""
+    hashes, bounds = from_lists(ngrams["hashes"])
+    which = np.unique(hashes, return_inverse=True)[1]
+    counts = np.bincount(which, from_lists(ngrams["counts"])[0]).astype(np.int64)
+    counts[counts < _KNOWN_TO_OTHERS] = 0
+    return ngrams.select(["block", "part"]).append_column("counts", to_lists(counts[which], bounds))
+
+
 def _table_per_band(wanted: DataFrame, evidence: DataFrame, bands: int, at_least: int) -> DataFrame:
     """For each band of ``wanted``, a count table with the totals that its n-grams have in all the ``evidence``."""
     if bands == 1:
@@ -160,18 +198,26 @@ def _score_block(
     block: pa.Table, found: pa.Table, order: int, backoff: float, total_words: int, leave_out: bool
 ) -> pa.Table:
     """Sum the scores of a block's documents. The counts come back in the order in which the n-grams were sent."""
-    words = split_words(block["texts"][0].values)
-    hashes, lengths = words.hashes(), np.diff(words.bounds)
-    document, place = row_numbers(words.bounds), places_in_row(words.bounds)
-    unread = from_lists(found.sort_by([("size", "ascending"), ("part", "ascending")])["counts"])[0]
+    slices, tables = list(_hashed_slices(block["text"])), []
+    for size in range(1, order + 1):
+        counts = found.filter(np.asarray(found["size"]) == size).sort_by("part")["counts"]
+        tables.append((_tally_ngrams(slices, size)[0], from_lists(counts)[0]))
+    scores = (_score_slice(hashes, bounds, tables, backoff, total_words, leave_out) for hashes, bounds in slices)
+    return pa.concat_tables(scores).add_column(0, "doc_id", block["doc_id"])
 
+
+def _score_slice(
+    hashes: np.ndarray, bounds: np.ndarray, tables: list[tuple], backoff: float, total_words: int, leave_out: bool
+) -> pa.Table:
+    """Score a few texts. For each order, ``tables`` has their block's sorted n-grams and the totals of these."""
+    lengths, document, place = np.diff(bounds), row_numbers(bounds), places_in_row(bounds)
     context = np.maximum(total_words - leave_out * lengths, 1)[document]
     frequency, backoffs = 1 / context, np.zeros(len(hashes), np.int16)
-    for size in range(1, order + 1):
+    for size, (ngrams, totals) in enumerate(tables, start=1):
         fits = place >= size - 1
         distinct, which = np.unique(ngram_hashes(hashes, size)[fits], return_inverse=True)
         counts = np.zeros(len(hashes), np.int64)
-        counts[fits], unread = unread[which], unread[len(distinct) :]
+        counts[fits] = totals[np.searchsorted(ngrams, distinct)][which]
         if leave_out:
             _, pair, own = np.unique(document[fits] * len(distinct) + which, return_inverse=True, return_counts=True)
             counts[fits] -= own[pair]
@@ -185,7 +231,6 @@ def _score_block(
 
     return pa.table(
         {
-            "doc_id": block["doc_ids"][0].values,
             "n_words": lengths,
             "backoffs": per_document(backoffs).astype(np.int64),
             "log10_score": per_document(np.log10(frequency) + backoffs * math.log10(backoff)),

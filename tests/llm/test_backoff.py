@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from askmill.llm import backoff
@@ -57,6 +58,20 @@ def test_counts_are_whole_when_blocks_fill_several_bands(spark, monkeypatch, cor
     assert_rows(scores, expected_scores(rows, 2, corpus))
 
 
+def test_the_blocks_of_a_large_partition_are_not_held_all_at_once(spark):
+    # Made-up texts of random digits, 20 MB in one partition.
+    text = "array_join(transform(sequence(1, 60), n -> md5(concat(id, ' ', n))), ' ') AS text"
+    blocks = backoff._blocks(spark.range(10_000, numPartitions=1).selectExpr("id AS doc_id", text), 2 << 20)
+    files = [pq.read_metadata(name.removeprefix("file://")) for name in blocks.inputFiles()]
+    sizes = [file.row_group(n).total_byte_size for file in files for n in range(file.num_row_groups)]
+    assert sum(sizes) > 18 << 20 and max(sizes) < 5 << 20
+
+
+def test_a_block_that_is_scored_in_slices_gives_the_same_scores(spark):
+    rows = [(n, prose(n % 30, 20 + n) + " " * 40_000, "web") for n in range(60)] + [(60, None, None)]
+    assert_rows(score_documents(table(spark, rows).coalesce(1)), expected_scores(rows, 3))
+
+
 def test_no_rows_and_no_words(spark):
     assert score_documents(table(spark, []), order=1).isEmpty()
     assert_rows(score_documents(table(spark, [(1, None, None)]), order=2), [(1, 0, 0, 0.0, None)])
