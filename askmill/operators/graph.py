@@ -35,9 +35,12 @@ class Adjacency:
         self._edges = self._edges.repartition(tasks, *self._key).sortWithinPartitions(*self._key)
 
     def send(self, values: DataFrame) -> DataFrame:
-        """Each edge that leaves a ``vertex`` of ``values``, with that row's other columns."""
+        """Each edge that leaves a ``vertex`` of ``values``, with that row's other columns.
+
+        The values are shuffled to the edges. A broadcast would gather those of all vertices in every iteration.
+        """
         values = values.withColumnRenamed("vertex", "source")
-        return self._edges.join(self.hubs.replicate(values) if self.hubs else values, self._key)
+        return self._edges.join((self.hubs.replicate(values) if self.hubs else values).hint("merge"), self._key)
 
     def __enter__(self) -> "Adjacency":
         self._edges.persist()

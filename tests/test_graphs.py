@@ -10,11 +10,11 @@ from askmill import Forum
 from askmill.jobs.network import user_communities, user_core_members
 from askmill.operators import core
 from askmill.operators.communities import find_communities
-from askmill.operators.graph import both_directions, connected_components, name_groups, page_rank
+from askmill.operators.graph import Adjacency, both_directions, connected_components, name_groups, page_rank
 from askmill.operators.pointers import follow_pointers
 from askmill.plans.network import help_links
 from askmill.sources.scratch import Checkpoint
-from tests.support import answer, assert_as_defined, assert_rows, question, rows_of, write_forum
+from tests.support import answer, assert_as_defined, assert_rows, physical_plan, question, rows_of, write_forum
 
 
 def edges_of(spark, pairs):
@@ -54,6 +54,15 @@ def test_a_vertex_without_outgoing_edges_shares_its_rank_with_all(spark):
     assert_rows(ranks, [(1, 0.40625, 0), (2, 0.59375, 1)])
 
 
+def test_the_values_of_all_vertices_reach_their_edges_without_a_broadcast(spark):
+    edges = Checkpoint(edges_of(spark, [(1, 2), (1, 3), (2, 3)])).frame
+    values = Checkpoint(spark.createDataFrame([(1, 0.5), (2, 0.25)], "vertex int, mass double")).frame
+    with Adjacency(edges) as adjacency:
+        sent = adjacency.send(values)
+        assert sorted(sent.collect()) == [(1, 2, 0.5), (1, 3, 0.5), (2, 3, 0.25)]
+        assert "Broadcast" not in physical_plan(sent)
+
+
 def test_pointers_along_a_long_chain_and_into_loops(spark):
     chain = [(node, node + 1) for node in range(300)]
     loops = [(1000, 1000), (2000, 2001), (2001, 2002), (2002, 2001)]
