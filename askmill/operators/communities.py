@@ -2,22 +2,43 @@
 
 Plain label propagation lets a hub's label flood the graph. Modularity charges a community for its size, so a
 vertex only joins one to which it has more edges than chance would give.
+
+Vertices are dealt to blocks of a bounded number of edges. In a sweep, each block offers the communities of its vertices
+to their neighbours, and the offers from one block to another travel as one row. A hub belongs to every block: its edges
+are dealt by their other end, and the offers to it by their community.
 """
 
-from itertools import count
+import math
+from functools import partial
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.operators.graph import Adjacency, flatten_levels, merge_vertices
+from askmill.operators.graph import flatten_levels, merge_vertices
 from askmill.operators.skew import find_hot_keys, salted_join
+from askmill.session import shuffle_partitions
 from askmill.sources.scratch import Checkpoint
 
 _ONE_RESTS_IN = 5
+_MIN_EDGES_PER_TASK = 400_000
+_EDGES_PER_BLOCK = 500_000
+# Several blocks share a task, so that it matters little when their hashes fall unevenly.
+_BLOCKS_PER_TASK = 4
+_EVERY_BLOCK = -1
+_EDGE = np.dtype([("source", "i8"), ("target", "i8"), ("weight", "f8"), ("home", "i8")])
+_OFFER = np.dtype([("vertex", "i8"), ("group", "i8"), ("volume", "f8"), ("weight", "f8")])
+_PACKED = "block long, records binary"
+_OPTIONS = (
+    "vertex long, strength double, current long, gain double, stays boolean, group long, volume double, fit double"
+)
 
 
 def find_communities(edges: DataFrame, tolerance: float) -> DataFrame:
-    """``vertex, group`` for a stored graph with one ``source, target, weight`` row per edge and direction.
+    """``vertex, group`` for a stored graph of integers, with a ``source, target, weight`` row per edge and direction.
 
     Vertices move between communities, and the communities then become the vertices of the next level, where they
     can merge. Both go on for as long as the modularity rises by more than ``tolerance``. In the end single vertices
@@ -32,10 +53,10 @@ def find_communities(edges: DataFrame, tolerance: float) -> DataFrame:
 
     def settle(graph: DataFrame, start: DataFrame, first_sweep: int) -> tuple[Checkpoint, float]:
         """The best grouping reached, and its gain in modularity. A sweep measures the grouping that it starts from."""
-        with Adjacency(graph.where("source != target")) as adjacency, Checkpoint(start) as state:
+        with _Blocks(graph.where("source != target")) as blocks, Checkpoint(start) as state:
             best, scores = None, []
             for sweep in count(first_sweep):
-                moved = Checkpoint(_move_vertices(adjacency, state, total_weight, sweep))
+                moved = Checkpoint(_move_vertices(blocks, state, total_weight, sweep))
                 scores.append(moved.frame.agg(F.sum("fit")).first()[0] / total_weight)
                 best, beaten = (moved, best) if scores[-1] == max(scores) else (best, moved)
                 if beaten:
@@ -55,7 +76,55 @@ def find_communities(edges: DataFrame, tolerance: float) -> DataFrame:
         graph = Checkpoint(merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))).frame
 
 
-def _move_vertices(adjacency: Adjacency, state: DataFrame, total_weight: float, sweep: int) -> DataFrame:
+class _Blocks:
+    """Edges that are packed and partitioned once for all sweeps."""
+
+    def __init__(self, edges: DataFrame):
+        size = edges.count()
+        self._tasks = min(shuffle_partitions(edges.sparkSession), 1 + size // _MIN_EDGES_PER_TASK)
+        self._count = max(_BLOCKS_PER_TASK * self._tasks, math.ceil(size / _EDGES_PER_BLOCK))
+        self.hubs = find_hot_keys(edges, "source")
+        # Every edge is there in both directions, so turning them all around changes nothing.
+        turned = edges.select("target", "source", "weight", self._home(F.lit(_EVERY_BLOCK))).toDF(*_EDGE.names)
+        dealt = turned.withColumn("block", self._home(self._block_of("target")))
+        self._edges = self._by_block(dealt.groupBy("block").applyInArrow(_pack_edges, _PACKED))
+
+    def best_options(self, members: DataFrame, total_weight: float) -> DataFrame:
+        """The best community for each of ``vertex, strength, group, volume``. A hub gets the best of each block."""
+        homes = F.when(self.hubs.is_hot, F.sequence(F.lit(0), F.lit(self._count - 1)))
+        placed = members.withColumnRenamed("vertex", "source").select(
+            F.explode(homes.otherwise(F.array(self._block_of("source")))).alias("block"),
+            self.hubs.is_hot.alias("is_hub"),
+            *(F.col(name).cast("long") for name in ("source", "group")),
+            *(F.col(name).cast("double") for name in ("strength", "volume")),
+        )
+        placed, blocks = self._by_block(placed), self._count
+
+        def beside_members(packed: DataFrame):
+            return packed.groupBy("block").cogroup(placed.toDF(*placed.columns).groupBy("block"))
+
+        offers = beside_members(self._edges).applyInArrow(partial(_offer, blocks=blocks), _PACKED)
+        choose = partial(_choose, blocks=blocks, total_weight=float(total_weight))
+        return beside_members(self._by_block(offers)).applyInArrow(choose, _OPTIONS)
+
+    def _block_of(self, vertex: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(vertex).cast("long")), F.lit(self._count))
+
+    def _home(self, of_hub: Column) -> Column:
+        return F.when(self.hubs.is_hot, of_hub).otherwise(self._block_of("source"))
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._tasks, "block").sortWithinPartitions("block")
+
+    def __enter__(self) -> "_Blocks":
+        self._edges.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._edges.unpersist()
+
+
+def _move_vertices(blocks: _Blocks, state: DataFrame, total_weight: float, sweep: int) -> DataFrame:
     """Move vertices to the neighbouring community that gains most.
 
     If all moved at once, neighbours would keep trading places. So a different part of them rests in each
@@ -63,25 +132,86 @@ def _move_vertices(adjacency: Adjacency, state: DataFrame, total_weight: float,
     to the modularity in the community, ``current``, that it had before.
     """
     volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
-    members = salted_join(state, volumes, find_hot_keys(state, "group")).drop("strength")
-    offers = adjacency.send(members).select(F.col("target").alias("vertex"), "group", "volume", "weight")
-    options = (
-        offers.unionByName(members.withColumn("weight", F.lit(0)))
-        .groupBy(F.col("vertex").alias("source"), "group", "volume")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    own = state.select(F.col("vertex").alias("source"), "strength", F.col("group").alias("current"))
+    options = blocks.best_options(salted_join(state, volumes, find_hot_keys(state, "group")), total_weight)
+    id_type = state.schema["vertex"].dataType
+    options = options.withColumns({name: F.col(name).cast(id_type) for name in ("vertex", "current", "group")})
+    own = ["vertex", "strength", "current"]
+    best = options.select(*own, F.struct("gain", "stays", "group", "volume").alias("best"), "fit")
+    if blocks.hubs:
+        best = best.groupBy(own).agg(F.max("best").alias("best"), F.sum("fit").alias("fit"))
 
-    stays = F.col("group") == F.col("current")
-    others_volume = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * (others_volume / total_weight)
     may_move = F.pmod(F.xxhash64("vertex", F.lit(sweep)), F.lit(_ONE_RESTS_IN)) != 0
     if sweep == 0:
         may_move &= F.struct("best.volume", "best.group") > F.struct("strength", "vertex")
     chosen = F.when(may_move, F.col("best.group")).otherwise(F.col("current"))
-    return (
-        salted_join(options, own, adjacency.hubs)
-        .groupBy(F.col("source").alias("vertex"), "strength", "current")
-        .agg(F.max(F.struct(gain, stays, "group", "volume")).alias("best"), F.max(F.when(stays, gain)).alias("fit"))
-        .select("vertex", "strength", chosen.alias("group"), "current", "fit")
+    return best.select("vertex", "strength", chosen.alias("group"), "current", "fit")
+
+
+def _pack_edges(edges: pa.Table) -> pa.Table:
+    edges = edges.sort_by("source")
+    records = np.rec.fromarrays([np.asarray(edges[name]) for name in _EDGE.names], _EDGE)
+    pieces = np.array_split(records, math.ceil(records.nbytes / (1 << 18)))
+    return pa.table({"block": edges["block"][: len(pieces)], "records": [piece.tobytes() for piece in pieces]})
+
+
+def _offer(packed: pa.Table, members: pa.Table, *, blocks: int) -> pa.Table:
+    """Offer the community of each edge's source to its target, in one row for each block that receives any."""
+    edges, members = _unpacked(packed, _EDGE), members.sort_by("source")
+    senders = np.searchsorted(np.asarray(members["source"]), edges["source"])
+    groups, volumes = (np.asarray(members[name])[senders] for name in ("group", "volume"))
+    homes = np.where(edges["home"] == _EVERY_BLOCK, _dealt(groups, blocks), edges["home"])
+    order = np.argsort(homes.astype(np.min_scalar_type(blocks)), kind="stable")
+    offers = np.rec.fromarrays([part[order] for part in (edges["target"], groups, volumes, edges["weight"])], _OFFER)
+    starts, data = _run_starts(homes[order]), offers.tobytes()
+    records = [data[start:end] for start, end in pairwise([*(starts * _OFFER.itemsize), len(data)])]
+    return pa.table({"block": homes[order[starts]], "records": pa.array(records, pa.binary())})
+
+
+def _choose(packed: pa.Table, members: pa.Table, *, blocks: int, total_weight: float) -> pa.Table:
+    """Each vertex's option of the highest gain. Of equal ones it prefers to stay, and then the highest group."""
+    members = members.sort_by("source")
+    names = ("source", "strength", "group", "volume", "is_hub", "block")
+    vertices, strengths, current, volumes, is_hub, block = (np.asarray(members[name]) for name in names)
+    staying = np.rec.fromarrays([vertices, current, volumes, np.zeros(len(vertices))], _OFFER)
+    staying, received = staying[~is_hub | (_dealt(current, blocks) == block)], _unpacked(packed, _OFFER)
+    vertex, group, volume, weight = (np.concatenate((received[name], staying[name])) for name in _OFFER.names)
+
+    owner = np.asarray(pc.index_in(vertex, pa.array(vertices)), np.int64)
+    option = owner * len(group) + np.unique(group, return_inverse=True)[1]
+    order = np.argsort(option)
+    starts = _run_starts(option[order])
+    weight = np.add.reduceat(weight[order], starts)
+    owner, group, volume = (part[order[starts]] for part in (owner, group, volume))
+
+    stays, strength = group == current[owner], strengths[owner]
+    gain = weight - strength * ((volume - stays * strength) / total_weight)
+    starts = _run_starts(owner)
+    is_highest = gain == np.repeat(np.maximum.reduceat(gain, starts), np.diff(starts, append=len(gain)))
+    preference = np.where(is_highest, np.arange(len(gain)) + stays * len(gain), -1)
+    best = np.maximum.reduceat(preference, starts) % len(gain)
+    return pa.table(
+        {
+            "vertex": vertices[owner[best]],
+            "strength": strength[best],
+            "current": current[owner[best]],
+            "gain": gain[best],
+            "stays": stays[best],
+            "group": group[best],
+            "volume": volume[best],
+            "fit": np.add.reduceat(gain * stays, starts),
+        }
     )
+
+
+def _unpacked(packed: pa.Table, layout: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(packed["records"].to_pylist()), layout)
+
+
+def _dealt(groups: np.ndarray, blocks: int) -> np.ndarray:
+    """A block for each group, by a multiplicative hash."""
+    return (groups.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).view(np.int64) % blocks
+
+
+def _run_starts(numbers: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers begins. None may be negative."""
+    return np.flatnonzero(np.diff(numbers, prepend=-1))
