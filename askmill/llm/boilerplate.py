@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.llm.near_duplicates import Likeness, group_near_duplicates
-from askmill.llm.steps import checkpoint, evaluated_once, look_up, only_those_in, stored, wrapped
+from askmill.llm.steps import attach_to_few, checkpoint, evaluated_once, look_up, only_those_in, stored, wrapped
 
 MIN_SITES = 3
 SKETCH_BITS = 12
@@ -87,7 +87,7 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> Da
         unwanted = _spread_over(stored(grouped), "copy_group", min_sites, sketch_bits)
         cuts = stored(unwanted.groupBy(_DOCUMENT).agg(F.collect_set("place").alias("cut")))
 
-    marked = wrapped(docs, *identity).join(cuts, _DOCUMENT, "left")
+    marked = attach_to_few(wrapped(docs, *identity), cuts, _DOCUMENT)
     split = marked.select("row", "cut", evaluated_once(F.split("row.text", "\n")).alias("lines"))
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
     remaining = F.array_join(F.transform(places, lambda place: F.col("lines")[place]), "\n")

@@ -46,12 +46,25 @@ def only_those_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     A bitmap of the wanted keys' hashes turns most other rows away before the shuffle. It has a fixed greatest size,
     which makes it safe to broadcast; the more keys there are, the more rows it lets through to the exact join.
     """
-    word, bit = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS)), F.pmod(F.xxhash64(key), F.lit(64))
+    likely = _by_bitmap(rows, wanted, [key], "left_semi")
+    return salted_join(likely, wanted, find_hot_keys(rows, key), "left_semi")
+
+
+def attach_to_few(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """Left join of wide ``rows`` to a stored ``table``, in which most rows without a match are not shuffled.
+
+    The rows are read twice, and told apart by the bitmap of :func:`only_those_in`.
+    """
+    likely, others = (_by_bitmap(rows, table, key, how) for how in ("left_semi", "left_anti"))
+    return likely.join(table, key, "left").unionByName(others, allowMissingColumns=True)
+
+
+def _by_bitmap(rows: DataFrame, wanted: DataFrame, key: list[str], how: str) -> DataFrame:
+    word, bit = F.pmod(F.shiftright(F.xxhash64(*key), 6), F.lit(_BITMAP_WORDS)), F.pmod(F.xxhash64(*key), F.lit(64))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
     bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
     is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) != 0)
-    likely = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
-    return salted_join(likely, wanted, find_hot_keys(rows, key), "left_semi")
+    return rows.join(F.broadcast(bitmap), is_marked, how)
 
 
 def wrapped(rows: DataFrame, *columns: Column | str) -> DataFrame:

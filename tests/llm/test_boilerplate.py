@@ -6,7 +6,7 @@ import pytest
 
 from askmill.llm.boilerplate import drop_boilerplate, remove_boilerplate, widespread_lines
 from tests.llm.corpus import CLASHING, awkward_documents, prose, table
-from tests.support import assert_rows
+from tests.support import assert_rows, session_settings
 
 
 def expected_texts(rows, min_sites):
@@ -62,5 +62,18 @@ def test_documents_keep_their_columns_and_go_only_if_emptied(spark):
     assert_rows(result, [(*row, *CLASHING) for row in [(1, "hé", "a", 2), *rows[2:]]])
 
 
+def test_texts_that_lose_no_line_are_not_shuffled(spark, as_if_large):
+    rows = [(n, prose(n, 20) + "\nAccept cookies" * (n < 10), f"site {n % 5}") for n in range(500)]
+    cleaned = remove_boilerplate(table(spark, rows))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert sorted(cleaned.collect()) == [(n, prose(n, 20), 1 + (n < 10), int(n < 10)) for n in range(500)]
+
+    def shuffled(step):
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(shuffled(step.children().apply(n)) for n in range(step.children().size()))
+
+    assert shuffled(cleaned._jdf.queryExecution().executedPlan()) < 50
+
+
 def test_no_rows(spark):
     assert remove_boilerplate(table(spark, [])).isEmpty()
