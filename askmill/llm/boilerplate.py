@@ -3,7 +3,7 @@
 How often a line occurs says little, since one site may repeat its own content at will. What counts is its spread.
 Every line hash gets a HyperLogLog sketch of its sites. Sketches merge before the shuffle and stay small, so a line
 that is on every site costs no more than any other. Only lines estimated near the threshold are counted exactly.
-The different texts that hold a widespread line are then counted the same way, as copying a text makes no boilerplate.
+The different texts that hold a widespread line are then counted exactly, as copying a text makes no boilerplate.
 Nor does editing the copies a little, so these texts are first grouped by :mod:`askmill.llm.near_duplicates`.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from askmill.llm.near_duplicates import Likeness, group_near_duplicates
 from askmill.llm.steps import attach_to_few, checkpoint, evaluated_once, look_up, only_those_in, stored, wrapped
+from askmill.operators.skew import HotKeys, find_hot_keys, salted_join
 
 MIN_SITES = 3
 SKETCH_BITS = 12
@@ -57,13 +58,19 @@ def drop_boilerplate(
     return cleaned.where(~changed | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
-def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """Each ``line`` that rows of ``line, site`` show on at least ``min_sites`` sites. Both columns are hashes."""
+def widespread_lines(
+    lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS, hot: HotKeys | None = None
+) -> DataFrame:
+    """Each ``line`` that rows of ``line, site`` show on at least ``min_sites`` sites. Both columns are hashes.
+
+    ``hot`` has the lines that are too frequent for one task, if they are known.
+    """
+    hot = find_hot_keys(lines, "line") if hot is None else hot
     margin = 1 + min_sites * _MARGIN_IN_STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
     estimates = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"))
     possible = stored(estimates.where(F.col("sites") >= min_sites - margin))
     is_certain = F.col("sites") >= min_sites + margin
-    doubtful = look_up(lines.select("line", "site"), possible.where(~is_certain), "line", how="left_semi")
+    doubtful = salted_join(lines.select("line", "site"), possible.where(~is_certain), hot, "left_semi")
     confirmed = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites)
     return possible.where(is_certain).union(confirmed).select("line")
 
@@ -79,12 +86,15 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> Da
         .select(*_DOCUMENT, "site", "place", F.xxhash64(content).alias("line"))
     )
     with checkpoint(hashed) as lines:
-        on_many_sites = checkpoint(_spread_over(lines, "site", min_sites, sketch_bits))
+        hot = find_hot_keys(lines, "line")
+        widespread = stored(widespread_lines(lines, min_sites, sketch_bits, hot))
+        on_many_sites = checkpoint(salted_join(lines, widespread, hot, "left_semi"))
     with on_many_sites as lines:
-        in_many_texts = checkpoint(_spread_over(lines, "text_hash", min_sites, sketch_bits))
+        in_many_texts = checkpoint(_spread_over(lines, "text_hash", min_sites))
     with in_many_texts as lines:
-        grouped = look_up(lines, _copy_groups(docs.select(*identity, "text"), lines), "text_hash")
-        unwanted = _spread_over(stored(grouped), "copy_group", min_sites, sketch_bits)
+        holders = stored(lines.groupBy("text_hash").agg(F.min("id_hash").alias("id_hash"), F.count("*").alias("count")))
+        grouped = look_up(lines, _copy_groups(docs.select(*identity, "text"), holders), "text_hash", counts=holders)
+        unwanted = _spread_over(stored(grouped), "copy_group", min_sites)
         cuts = stored(unwanted.groupBy(_DOCUMENT).agg(F.collect_set("place").alias("cut")))
 
     marked = attach_to_few(wrapped(docs, *identity), cuts, _DOCUMENT)
@@ -99,17 +109,16 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> Da
     )
 
 
-def _spread_over(lines: DataFrame, column: str, min_sites: int, sketch_bits: int) -> DataFrame:
-    """The rows of ``lines`` whose line occurs with at least ``min_sites`` distinct values of ``column``."""
-    widespread = widespread_lines(lines.select("line", F.col(column).alias("site")), min_sites, sketch_bits)
-    return look_up(lines, stored(widespread), "line", how="left_semi")
+def _spread_over(lines: DataFrame, column: str, min_values: int) -> DataFrame:
+    """The rows of ``lines`` whose line occurs with at least ``min_values`` distinct values of ``column``."""
+    counts = stored(lines.groupBy("line").agg(F.count_distinct(column).alias("spread"), F.count("*").alias("count")))
+    return look_up(lines, counts.where(F.col("spread") >= min_values), "line", how="left_semi", counts=counts)
 
 
-def _copy_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``text_hash, copy_group`` for each text that holds one of ``lines``. Near copies among them share a group."""
+def _copy_groups(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """``text_hash, copy_group`` for the documents that ``holders`` names. Near copies among them share a group."""
     document = F.xxhash64(*_DOCUMENT).alias("document")
-    holders = stored(lines.groupBy("text_hash").agg(F.min("id_hash").alias("id_hash")).select(document))
-    held = only_those_in(docs.select(document, "text_hash", "text"), holders, "document")
+    held = only_those_in(docs.select(document, "text_hash", "text"), holders.select(document), "document")
     with checkpoint(held.selectExpr("text_hash AS doc_id", "text")) as texts:
         groups = group_near_duplicates(texts, _COPIES)
         return stored(groups.selectExpr("doc_id AS text_hash", "component_id AS copy_group").distinct())

@@ -35,11 +35,12 @@ def cluster_groups(members: DataFrame, contents: DataFrame, make_test: PairTest)
     groups = members.groupBy("group").agg(
         F.min_by("id", F.struct("rank", "id")).alias("pivot"),
         _chunks(F.lit(True)).alias("chunks"),
-        F.count("*").alias("members"),
+        F.count("*").alias("count"),
     )
+    groups = stored(groups.where("count > 1"))
     is_pivot = F.col("id") == F.col("pivot")
     cells = F.when(is_pivot, _below(F.col("chunks"))).otherwise(F.array(_dealt("chunks")))
-    chunked = look_up(members, stored(groups.where("members > 1")), "group").withColumns(
+    chunked = look_up(members, groups, "group", counts=groups).withColumns(
         {"anchored": is_pivot, "split": F.col("chunks") > 1, "cell": F.explode(cells)}
     )
     first = stored(_cluster_cells(chunked, contents, make_test))
@@ -55,10 +56,11 @@ def cluster_groups(members: DataFrame, contents: DataFrame, make_test: PairTest)
 def _in_tiles(members: DataFrame) -> DataFrame:
     """Copy members to cells in which each chunk of loose members meets every other chunk of its group."""
     anchored = F.col("anchored")
-    counts = members.groupBy("group").agg(_chunks(~anchored).alias("loose"), _chunks(anchored).alias("firm"))
+    chunks = (_chunks(~anchored).alias("loose"), _chunks(anchored).alias("firm"))
+    counts = stored(members.groupBy("group").agg(*chunks, F.count("*").alias("count")))
     own = F.when(anchored, F.col("loose") + _dealt("firm")).otherwise(_dealt("loose"))
     others = _below(F.when(anchored, F.col("loose")).otherwise(F.col("loose") + F.col("firm")))
-    tiled = look_up(members, stored(counts.where("loose > 0")), "group").withColumn("other", F.explode(others))
+    tiled = look_up(members, counts.where("loose > 0"), "group", counts=counts).withColumn("other", F.explode(others))
     cell = F.shiftleft(F.least(own, "other"), 32) + F.greatest(own, "other")
     return tiled.where(own != F.col("other")).withColumns({"cell": cell, "split": F.lit(False)})
 

@@ -27,6 +27,7 @@ from askmill.llm.linking import PairTest, cluster_groups
 from askmill.llm.steps import checkpoint, look_up, only_those_in, stored, wrapped
 from askmill.llm.words import ngram_hashes, scramble, split_words
 from askmill.operators.graph import both_directions, connected_components, name_groups
+from askmill.operators.skew import HotKeys, find_hot_keys, salted_join
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     linkable = sketched.where("id IS NOT NULL AND size > 0")
     distinct_sets = stored(
         linkable.groupBy("fingerprint").agg(
-            F.min("id").alias("id"), F.any_value("values").alias("values"), F.count("*").alias("copies")
+            F.min("id").alias("id"), F.any_value("values").alias("values"), F.count("*").alias("count")
         )
     )
     # The upper halves of the values keep their order, and tell them apart well enough for an estimate.
@@ -73,11 +74,13 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     lists = _inverted_lists(distinct_sets, likeness)
     neighbourhoods = cluster_groups(lists, distinct_sets.select("id", halves), _union_sketch_test(likeness))
 
-    originals = distinct_sets.where("copies > 1").select("fingerprint", F.col("id").alias("leader"))
-    copies = look_up(linkable.select("fingerprint", "id"), originals, "fingerprint").select("leader", "id")
-    links = _verified(neighbourhoods, docs, likeness).union(copies).where("id != leader")
+    originals = distinct_sets.where("count > 1").select("fingerprint", F.col("id").alias("leader"))
+    copies = look_up(linkable.select("fingerprint", "id"), originals, "fingerprint", counts=distinct_sets)
+    sizes, hot_ids = sketched.select("id", "size"), find_hot_keys(docs, "id")
+    verified = _verified(neighbourhoods, docs, hot_ids, likeness)
+    links = verified.union(copies.select("leader", "id")).where("id != leader")
     components = name_groups(connected_components(both_directions(links.toDF("source", "target"))))
-    grouped = look_up(sketched.select("id", "size"), components.selectExpr("vertex AS id", "group"), "id", how="left")
+    grouped = salted_join(sizes, components.selectExpr("vertex AS id", "group"), hot_ids, "left")
     component = F.coalesce("group", "id")
     return grouped.select(
         F.col("id").alias("doc_id"),
@@ -146,17 +149,18 @@ def _inverted_lists(sketches: DataFrame, likeness: Likeness) -> DataFrame:
     )
     with checkpoint(postings.groupBy("value").count().where("count > 1")) as shared_values:
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-        shared = look_up(postings, shared_values, "value").groupBy("id", "size").agg(rarest_first.alias("shared"))
+        counted = look_up(postings, shared_values, "value", counts=shared_values)
+        shared = counted.groupBy("id", "size").agg(rarest_first.alias("shared"))
         needed = F.ceil(F.col("size") * likeness.min_shared / likeness.sketch_size)
         listed = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
         rank = F.col("size") - F.size("shared")
         return stored(shared.select(F.explode(listed).alias("group"), "id", "size", rank.alias("rank")))
 
 
-def _verified(neighbourhoods: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
+def _verified(neighbourhoods: DataFrame, docs: DataFrame, hot_ids: HotKeys, likeness: Likeness) -> DataFrame:
     """``leader, id`` for the documents that their full sets link. Only neighbours are shingled again for that."""
     neighbours = stored(neighbourhoods.select("leader", F.explode(F.array("leader", "id")).alias("id")).distinct())
-    texts = only_those_in(docs, stored(neighbours.select("id").distinct()), "id").distinct()
+    texts = only_those_in(docs, neighbours.select("id"), "id", hot_ids).distinct()
     with checkpoint(_shingled(texts, likeness.shingle_words)) as sets:
         members = neighbours.join(sets.select("id", "size"), "id").select(
             F.col("leader").alias("group"), "id", "size", (F.col("id") != F.col("leader")).cast("int").alias("rank")
